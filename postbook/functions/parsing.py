@@ -36,7 +36,7 @@ def line_number(c: Column) -> Column:
 def posting_date(c: Column) -> Column:
     """Posting date written yyyy/MM/dd or yyyy-MM-dd, naming a real day."""
     t = _blank_trimmed(c)
-    return F.when(t.rlike(_DATE), F.try_to_date(F.translate(t, "/", "-"), F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_DATE), F.try_to_date(F.translate(t, "/", "-"), "yyyy-MM-dd"))
 
 
 def money(c: Column) -> Column:

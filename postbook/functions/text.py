@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def one_line(c: Column) -> Column:
     """Every line break (CR LF, LF or CR) becomes the two characters backslash and n."""
-    return F.regexp_replace(c, r"\r\n|\n|\r", r"\\\\n")
+    return F.regexp_replace(c, r"\r\n|\n|\r", r"\\n")
 
 
 def posting_note(posting_note_col: Column, xact_note_col: Column) -> Column:

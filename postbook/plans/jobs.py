@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postbook.operators import audit, calendar, reports, timetravel
+from postbook.operators import audit, calendar, reports, snapshots, timetravel, typing
+from postbook.session import scratch_path
+from postbook.sources import journal, register
 from postbook.sources.warehouse import Warehouse
 
 # Load time used when a job registers sources or creates versions.
@@ -159,3 +161,90 @@ def posting_provenance(spark: SparkSession, root: str) -> DataFrame:
 def version_provenance(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return audit.version_provenance(w.ledger_versions, w.ledger_sources, w.ledger_metadata)
+
+
+# -- snapshots waiting to be loaded ----------------------------------------
+
+def _inputs(spark: SparkSession, root: str) -> snapshots.Inputs:
+    return snapshots.Inputs.from_warehouse(_wh(spark, root))
+
+
+def read_register(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return register.read_register(w.register_rows, w.export_manifests)
+
+
+def type_postings(spark: SparkSession, root: str) -> DataFrame:
+    return typing.type_postings(read_register(spark, root))
+
+
+def quarantine_bad_values(spark: SparkSession, root: str) -> DataFrame:
+    return typing.quarantine_bad_values(read_register(spark, root))
+
+
+def number_entries(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.number_entries(read_register(spark, root)).select(
+        "ledger_label", "snapshot_seq", "export_file", "file_row", "ledger_entry"
+    )
+
+
+def flatten_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return journal.flatten_transactions(_wh(spark, root).journal_xacts)
+
+
+def pending_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.pending_snapshots(_inputs(spark, root))
+
+
+def batch_profile(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.batch_profile(snapshots.snapshot_postings(_inputs(spark, root)))
+
+
+def approx_batch_profile(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.approx_batch_profile(snapshots.snapshot_postings(_inputs(spark, root)))
+
+
+def debit_credit_totals(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.debit_credit_totals(snapshots.snapshot_postings(_inputs(spark, root)))
+
+
+def unbalanced_transactions(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    postings = snapshots.snapshot_postings(snapshots.Inputs.from_warehouse(w))
+    return snapshots.unbalanced_transactions(postings, w.ledger_content, w.ledger_sources)
+
+
+def register_sources(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.register_sources(_inputs(spark, root), _utc(DEFAULT_LOAD_TIME))
+
+
+def resolve_source_ids(spark: SparkSession, root: str) -> DataFrame:
+    inputs = _inputs(spark, root)
+    sources = snapshots.register_sources(inputs, _utc(DEFAULT_LOAD_TIME))
+    postings = snapshots.snapshot_postings(inputs)
+    return snapshots.resolve_source_ids(postings, sources).select("ledger_label", "snapshot_seq", "ledger_entry", "source_id")
+
+
+def source_status(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return snapshots.source_status(snapshots.Inputs.from_warehouse(w), w.ledger_versions, w.ledger_content)
+
+
+def register_file_stats(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return register.register_file_stats(w.register_rows, w.export_manifests)
+
+
+def write_register_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Render every register row as CSV and write one file per export file to a new scratch folder."""
+    rows = _wh(spark, root).register_rows
+    register.write_register_csv(rows, scratch_path(spark, "register-csv"))
+    return register.register_csv_lines(rows)
+
+
+def register_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write every export file as CSV, read the files back, and return the records read."""
+    rows = _wh(spark, root).register_rows
+    path = scratch_path(spark, "register-round-trip")
+    register.write_register_csv(rows, path)
+    return register.read_register_csv(spark, path)

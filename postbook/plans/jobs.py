@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postbook.operators import audit, calendar, reports, snapshots, timetravel, typing
+from postbook.operators import audit, calendar, diff, reports, snapshots, timetravel, typing
 from postbook.session import scratch_path
 from postbook.sources import journal, register
 from postbook.sources.warehouse import Warehouse
@@ -248,3 +248,58 @@ def register_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "register-round-trip")
     register.write_register_csv(rows, path)
     return register.read_register_csv(spark, path)
+
+
+# -- comparing the next snapshot with the live history ---------------------
+
+def next_batch_and_live(inputs: snapshots.Inputs, content: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Postings of each label's next snapshot, and the live rows of those labels."""
+    nxt = snapshots.next_snapshots(inputs)
+    batch = snapshots.snapshot_postings(inputs, nxt)
+    live = (
+        content.filter(F.col("version_to").isNull())
+        .join(inputs.sources.select("source_id", "ledger_label"), "source_id")
+        .join(nxt.select("ledger_label", "snapshot_seq"), "ledger_label")
+        .select(*diff.LIVE_SIDE)
+    )
+    return batch, live
+
+
+def _next(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    w = _wh(spark, root)
+    return next_batch_and_live(snapshots.Inputs.from_warehouse(w), w.ledger_content)
+
+
+def diff_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    batch, live = _next(spark, root)
+    return diff.paired_changes(batch, live).select(*diff.DIFF_COLUMNS)
+
+
+def change_counts(spark: SparkSession, root: str) -> DataFrame:
+    return diff.change_counts(diff_snapshots(spark, root))
+
+
+def changed_sources(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    changed = (
+        diff_snapshots(spark, root).filter(F.col("change") != "unmodified").select("ledger_label", "snapshot_seq").distinct()
+    )
+    return changed.join(w.ledger_sources.select("ledger_label", "source_id"), "ledger_label", "left").select(
+        "ledger_label", "source_id", "snapshot_seq"
+    )
+
+
+def unmodified_postings(spark: SparkSession, root: str) -> DataFrame:
+    return diff.unmodified_postings(*_next(spark, root))
+
+
+def moved_postings(spark: SparkSession, root: str) -> DataFrame:
+    return diff.moved_postings(*_next(spark, root))
+
+
+def new_postings(spark: SparkSession, root: str) -> DataFrame:
+    return diff.new_postings(*_next(spark, root))
+
+
+def removed_postings(spark: SparkSession, root: str) -> DataFrame:
+    return diff.removed_postings(*_next(spark, root))

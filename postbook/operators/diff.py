@@ -43,10 +43,13 @@ def _match(keys: list[str], null_safe: bool = True) -> Column:
     return cond
 
 
-def _pair(batch: DataFrame, live: DataFrame, group: list[str], batch_order: list[str], live_order: list[str], hot_rows: int) -> DataFrame:
+def _pair(
+    batch: DataFrame, live: DataFrame, group: list[str], batch_order: list[str], live_order: list[str], hot_rows: int,
+    sizes: tuple[int | None, int | None],
+) -> DataFrame:
     """Full outer join of the i-th batch row with the i-th live row within each group."""
-    b = sequence_within(batch, group, batch_order, "_copy", hot_rows=hot_rows)
-    l = sequence_within(live, group, live_order, "_copy", hot_rows=hot_rows)
+    b = sequence_within(batch, group, batch_order, "_copy", hot_rows=hot_rows, max_rows=sizes[0])
+    l = sequence_within(live, group, live_order, "_copy", hot_rows=hot_rows, max_rows=sizes[1])
     b = _prefixed(b, "b_", BATCH_SIDE + ["_copy"])
     l = _prefixed(l, "l_", LIVE_SIDE + ["_copy"])
     return b.join(l, _match(group) & (F.col("b__copy") == F.col("l__copy")), "full_outer")
@@ -56,7 +59,9 @@ def _side(paired: DataFrame, prefix: str, cols: list[str]) -> DataFrame:
     return paired.select(*[F.col(prefix + c).alias(c) for c in cols])
 
 
-def paired_changes(batch: DataFrame, live: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def paired_changes(
+    batch: DataFrame, live: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, sizes: tuple[int | None, int | None] = (None, None)
+) -> DataFrame:
     """Classify batch and live rows, pairing duplicates one to one.
 
     `batch` has BATCH_SIDE columns (the next snapshot of each label); `live`
@@ -65,7 +70,7 @@ def paired_changes(batch: DataFrame, live: DataFrame, hot_rows: int = DEFAULT_HO
     when present, else live side).
     """
     group1 = ["ledger_label", "ledger_line"] + CONTENT
-    first = _pair(batch, live, group1, ["ledger_entry"], ["version_from", "ledger_entry"], hot_rows)
+    first = _pair(batch, live, group1, ["ledger_entry"], ["version_from", "ledger_entry"], hot_rows, sizes)
     b_in, l_in = F.col("b_ledger_label").isNotNull(), F.col("l_ledger_label").isNotNull()
     unmodified = first.filter(b_in & l_in)
     batch_left = _side(first.filter(~l_in), "b_", BATCH_SIDE)
@@ -75,6 +80,7 @@ def paired_changes(batch: DataFrame, live: DataFrame, hot_rows: int = DEFAULT_HO
     second = _pair(
         batch_left, live_left, group2, ["ledger_line", "ledger_entry"], ["ledger_line", "version_from", "ledger_entry"],
         hot_rows,
+        sizes,
     )
     b2, l2 = F.col("b_ledger_label").isNotNull(), F.col("l_ledger_label").isNotNull()
 

@@ -9,8 +9,8 @@ with a range-partitioned global numbering:
 
 1. range-partition the hot rows on (group, order) so that a hot group is
    split over many partitions, and sort within each partition;
-2. take each row's position inside its partition and checkpoint, which fixes
-   positions against recomputation;
+2. take each row's position inside its partition and write the rows out,
+   which fixes positions against recomputation;
 3. add the row counts of all earlier partitions (one row per partition, so
    the offset table is bounded by the partition count) to get a global
    position, and subtract the group's first global position.
@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postbook.session import materialize
+
 # Groups with more rows than this are numbered without a per-group window.
 DEFAULT_HOT_ROWS = 1 << 20
 
@@ -50,14 +52,19 @@ def sequence_within(
     order: Sequence[str | Column],
     name: str,
     hot_rows: int = DEFAULT_HOT_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Add column `name` numbering the rows of each `group` 1..n in `order`.
 
     `order` must be unique within a group so that numbers are deterministic.
-    Group columns compare with NULL equal to NULL.
+    Group columns compare with NULL equal to NULL.  `max_rows`, when known,
+    bounds the rows of `df`; at or below `hot_rows` no group can be hot and
+    the size check is skipped.
     """
     group = list(group)
     order_cols = _order_cols(order)
+    if max_rows is not None and max_rows <= hot_rows:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order_cols)).cast("bigint"))
     sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_group_rows"))
     hot = sizes.filter(F.col("_group_rows") > hot_rows).cache()
     stats = hot.agg(F.count(F.lit(1)).alias("groups"), F.sum("_group_rows").alias("rows")).first()
@@ -77,8 +84,8 @@ def sequence_within(
         .sortWithinPartitions(*[F.col(g) for g in group], *order_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _POSITION_BITS))
-        .checkpoint(eager=True)
     )
+    ranged = materialize(ranged, "sequence")
     per_part = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = per_part.select(
         "_part",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from postbook.functions.stats import stat_value
 from postbook.operators.sequence import DEFAULT_HOT_ROWS, sequence_within
+from postbook.session import materialize
 from postbook.operators.typing import READ_REGISTER_SQL, TYPE_POSTINGS_SQL, type_postings
 from postbook.schemas import BATCH_COLUMNS, TOTAL
 from postbook.sources.journal import flatten_transactions
@@ -29,6 +30,7 @@ class Inputs:
     register_rows: DataFrame
     journal_xacts: DataFrame
     sources: DataFrame
+    ok: DataFrame | None = None
 
     @classmethod
     def from_warehouse(cls, w) -> "Inputs":
@@ -89,11 +91,15 @@ def pending_snapshots(inputs: Inputs) -> DataFrame:
 
 
 def ok_snapshots(inputs: Inputs) -> DataFrame:
-    """Snapshots that can be loaded, with their manifest details (one row per snapshot)."""
-    snaps = announced_snapshots(inputs.manifests).select(
-        "snapshot_dir", "hostname", "user_name", "journal_file"
-    )
-    return pending_snapshots(inputs).filter(F.col("status") == "ok").join(snaps, "snapshot_dir")
+    """Snapshots that can be loaded, with their manifest details (one row per snapshot).
+
+    The table has one row per snapshot and feeds several later steps, so it is
+    computed once and written to the shared folder.
+    """
+    if inputs.ok is None:
+        snaps = announced_snapshots(inputs.manifests).select("snapshot_dir", "hostname", "user_name", "journal_file")
+        inputs.ok = materialize(pending_snapshots(inputs).filter(F.col("status") == "ok").join(snaps, "snapshot_dir"))
+    return inputs.ok
 
 
 def snapshot_postings(inputs: Inputs, snapshots: DataFrame | None = None, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:

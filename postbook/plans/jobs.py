@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postbook.operators import audit, calendar, diff, reports, snapshots, timetravel, typing
-from postbook.session import scratch_path
+from postbook.plans import load
+from postbook.session import materialize, scratch_path
 from postbook.sources import journal, register
 from postbook.sources.warehouse import Warehouse
 
@@ -255,7 +256,7 @@ def register_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def next_batch_and_live(inputs: snapshots.Inputs, content: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Postings of each label's next snapshot, and the live rows of those labels."""
     nxt = snapshots.next_snapshots(inputs)
-    batch = snapshots.snapshot_postings(inputs, nxt)
+    batch = materialize(snapshots.snapshot_postings(inputs, nxt))
     live = (
         content.filter(F.col("version_to").isNull())
         .join(inputs.sources.select("source_id", "ledger_label"), "source_id")
@@ -303,3 +304,21 @@ def new_postings(spark: SparkSession, root: str) -> DataFrame:
 
 def removed_postings(spark: SparkSession, root: str) -> DataFrame:
     return diff.removed_postings(*_next(spark, root))
+
+
+# -- loading ---------------------------------------------------------------
+
+def _run_load(spark: SparkSession, root: str, **options) -> DataFrame:
+    store = load.new_store(spark, root, scratch_path(spark, "store"))
+    load.load_snapshots(spark, snapshots.Inputs.from_warehouse(_wh(spark, root)), store, _utc(DEFAULT_LOAD_TIME), **options)
+    return load.history_table(store)
+
+
+def load_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every waiting snapshot to a copy-on-write store over `root`; the full history after it."""
+    return _run_load(spark, root)
+
+
+def load_snapshots_literal(spark: SparkSession, root: str) -> DataFrame:
+    """The same load with the original set semantics (close by line, moved rows not reinserted)."""
+    return _run_load(spark, root, literal=True)

@@ -49,3 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/postbook/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str = "stage"):
+    """Compute `df` once, write it as Parquet in the shared folder, and read it back.
+
+    Used where a result feeds several later steps or driver-side decisions:
+    it is neither recomputed nor, with nondeterministic parts, recomputed
+    differently, its lineage is cut, and Spark sees its real size when
+    choosing join strategies.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

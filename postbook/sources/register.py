@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postbook.functions.text import csv_record
 from postbook.schemas import RAW_FIELDS, RAW_REGISTER
@@ -115,7 +116,7 @@ def read_register_csv(spark: SparkSession, path: str) -> DataFrame:
     its export file and its 1-based position in that file.  Files are read
     whole (records may span lines), so positions follow the file order.
     """
-    schema = RAW_REGISTER.add("export_file", "string")
+    schema = T.StructType(list(RAW_REGISTER.fields) + [T.StructField("export_file", T.StringType())])
     records = (
         spark.read.schema(schema)
         .option("basePath", path)

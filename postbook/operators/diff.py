@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postbook.operators.sequence import DEFAULT_HOT_ROWS, sequence_within
-from postbook.operators.snapshots import OK_POSTINGS_SQL, PENDING_SNAPSHOTS_SQL
+from postbook.operators.snapshots import OK_POSTINGS_SQL, PENDING_SNAPSHOTS_SQL, REGISTER_SOURCES_SQL
 from postbook.schemas import CONTENT
 
 DIFF_COLUMNS = [
@@ -261,3 +261,46 @@ WITH b AS ({NEXT_BATCH_SQL}), l AS ({NEXT_LIVE_SQL})
 SELECT l.ledger_label, l.version_from, l.ledger_line, l.ledger_entry FROM l
 WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.ledger_label = l.ledger_label AND {_same("b", "l", CONTENT, null_safe=False)})
 """
+
+_VERSIONS_SQL = f"""
+WITH ch AS (SELECT DISTINCT ledger_label FROM ({DIFF_SNAPSHOTS_SQL}) d WHERE change <> 'unmodified'),
+ src AS ({REGISTER_SOURCES_SQL})
+SELECT src.source_id, ch.ledger_label, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS created_on,
+       CAST((SELECT coalesce(max(ledger_version), 0) FROM ledger_versions) + row_number() OVER (ORDER BY src.source_id)
+            AS BIGINT) AS ledger_version
+FROM ch JOIN src ON src.ledger_label = ch.ledger_label
+"""
+
+CREATE_VERSIONS_SQL = _VERSIONS_SQL
+
+CLOSE_POSTINGS_SQL = f"""
+WITH d AS ({DIFF_SNAPSHOTS_SQL}), v AS ({_VERSIONS_SQL})
+SELECT c.source_id, c.version_from, v.ledger_version AS version_to, c.ledger_line, c.ledger_entry,
+       {", ".join("c." + c for c in CONTENT)}
+FROM d JOIN v ON v.ledger_label = d.ledger_label
+JOIN ledger_content c ON c.source_id = v.source_id AND c.version_from = d.live_version_from
+ AND c.ledger_line = d.live_line AND c.ledger_entry = d.live_entry
+WHERE d.change IN ('removed', 'moved') AND c.version_to IS NULL
+"""
+
+INSERT_POSTINGS_SQL = f"""
+WITH d AS ({DIFF_SNAPSHOTS_SQL}), v AS ({_VERSIONS_SQL}), b AS ({NEXT_BATCH_SQL})
+SELECT v.source_id, v.ledger_version AS version_from, CAST(NULL AS BIGINT) AS version_to, b.ledger_line, b.ledger_entry,
+       {", ".join("b." + c for c in CONTENT)}
+FROM d JOIN v ON v.ledger_label = d.ledger_label
+JOIN b ON b.ledger_label = d.ledger_label AND b.ledger_entry = d.batch_entry
+WHERE d.change IN ('new', 'moved')
+"""
+
+LOAD_METADATA_SQL = f"""
+WITH v AS ({_VERSIONS_SQL}),
+ nxt AS (SELECT ledger_label, min(snapshot_seq) AS snapshot_seq FROM ({PENDING_SNAPSHOTS_SQL}) p
+         WHERE status = 'ok' GROUP BY ledger_label),
+ m AS (SELECT e.ledger_label, min(hostname) AS hostname, min(user_name) AS user_name, min(journal_file) AS journal_file
+       FROM export_manifests e JOIN nxt ON nxt.ledger_label = e.ledger_label AND nxt.snapshot_seq = e.snapshot_seq
+       GROUP BY e.ledger_label)
+SELECT v.source_id, v.ledger_version, x.metadata_label, x.metadata_value
+FROM v JOIN m ON m.ledger_label = v.ledger_label,
+LATERAL (VALUES ('hostname', m.hostname), ('user', m.user_name), ('load date', '2026-01-01 00:00:00 +0000'),
+                ('filename', m.journal_file), ('label', v.ledger_label)) x(metadata_label, metadata_value)
+"""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postbook.operators import audit, calendar, diff, reports, snapshots, timetravel, typing
+from postbook.operators import audit, calendar, diff, history, reports, snapshots, timetravel, typing
 from postbook.plans import load
 from postbook.session import materialize, scratch_path
 from postbook.sources import journal, register
@@ -322,3 +322,74 @@ def load_snapshots(spark: SparkSession, root: str) -> DataFrame:
 def load_snapshots_literal(spark: SparkSession, root: str) -> DataFrame:
     """The same load with the original set semantics (close by line, moved rows not reinserted)."""
     return _run_load(spark, root, literal=True)
+
+
+# -- one load step on each label's next snapshot ---------------------------
+
+def _next_load(spark: SparkSession, root: str):
+    """Pieces of applying each label's next snapshot: sources after registration, diff, versions."""
+    w = _wh(spark, root)
+    inputs = snapshots.Inputs.from_warehouse(w)
+    t = _utc(DEFAULT_LOAD_TIME)
+    sources = materialize(snapshots.register_sources(inputs, t), "sources")
+    batch, live = next_batch_and_live(inputs, w.ledger_content)
+    changes = materialize(diff.paired_changes(batch, live), "changes")
+    top = w.ledger_versions.agg(F.max("ledger_version")).first()[0] or 0
+    versions = materialize(
+        history.create_versions(history.changed_labels(changes).select("ledger_label"), sources, top, t), "versions"
+    )
+    return w, inputs, sources, batch, changes, versions, t
+
+
+def create_versions(spark: SparkSession, root: str) -> DataFrame:
+    versions = _next_load(spark, root)[5]
+    return versions.select("source_id", "ledger_label", "created_on", "ledger_version")
+
+
+def close_postings(spark: SparkSession, root: str) -> DataFrame:
+    _, _, _, _, changes, versions, _ = _next_load(spark, root)
+    return history.close_rows(changes, versions)
+
+
+def insert_postings(spark: SparkSession, root: str) -> DataFrame:
+    _, _, _, _, changes, versions, _ = _next_load(spark, root)
+    return history.open_rows(changes, versions)
+
+
+def load_metadata(spark: SparkSession, root: str) -> DataFrame:
+    _, inputs, _, _, _, versions, t = _next_load(spark, root)
+    return history.load_metadata(versions, snapshots.next_snapshots(inputs), t)
+
+
+def load_stats(spark: SparkSession, root: str) -> DataFrame:
+    w, inputs, _, batch, changes, versions, _ = _next_load(spark, root)
+    nxt = snapshots.next_snapshots(inputs).select("ledger_label", "snapshot_seq")
+    files = (
+        register.register_file_stats(w.register_rows, w.export_manifests)
+        .join(nxt, ["ledger_label", "snapshot_seq"])
+        .groupBy("ledger_label")
+        .agg(F.sum("lines").alias("file_lines"), F.sum("bytes").alias("file_bytes"))
+    )
+    closed = history.close_rows(changes, versions)
+    opened = history.open_rows(changes, versions)
+    live_before = (
+        w.ledger_content.filter(F.col("version_to").isNull()).groupBy("source_id").agg(F.count(F.lit(1)).alias("_live"))
+    )
+    n_closed = closed.groupBy("source_id").agg(F.count(F.lit(1)).alias("closed"))
+    n_opened = opened.groupBy("source_id").agg(F.count(F.lit(1)).alias("_opened"))
+    hist = (
+        versions.select("source_id", "ledger_label")
+        .join(live_before, "source_id", "left")
+        .join(n_closed, "source_id", "left")
+        .join(n_opened, "source_id", "left")
+        .na.fill(0, ["_live", "closed", "_opened"])
+        .select("ledger_label", (F.col("_live") - F.col("closed") + F.col("_opened")).alias("live_after"), "closed")
+    )
+    return history.load_stats(
+        versions,
+        files,
+        snapshots.batch_profile(batch).drop("snapshot_seq"),
+        diff.change_counts(changes).drop("snapshot_seq"),
+        snapshots.debit_credit_totals(batch).select("ledger_label", "sum_debits", "sum_credits"),
+        hist,
+    )

@@ -13,7 +13,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postbook.operators import audit, calendar, diff, history, reports, snapshots, timetravel, typing
+from postbook.operators import (
+    audit,
+    calendar,
+    consolidation,
+    diff,
+    history,
+    reports,
+    snapshots,
+    timetravel,
+    transfers,
+    typing,
+)
 from postbook.plans import load
 from postbook.session import materialize, scratch_path
 from postbook.sources import journal, register
@@ -393,3 +404,49 @@ def load_stats(spark: SparkSession, root: str) -> DataFrame:
         snapshots.debit_credit_totals(batch).select("ledger_label", "sum_debits", "sum_credits"),
         hist,
     )
+
+
+# -- across sources --------------------------------------------------------
+
+def _latest_keyed(w: Warehouse) -> DataFrame:
+    return _latest(w, keep=("version_from",))
+
+
+def find_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    return consolidation.find_overlaps(_latest(_wh(spark, root)))
+
+
+def consolidate_sources(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return consolidation.consolidate_sources(_latest_keyed(w), w.ledger_sources)
+
+
+def consolidated_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    return consolidation.consolidated_monthly_summary(consolidate_sources(spark, root))
+
+
+def source_overlap_similarity(spark: SparkSession, root: str) -> DataFrame:
+    return consolidation.source_overlap_similarity(_latest(_wh(spark, root)))
+
+
+def approx_source_similarity(spark: SparkSession, root: str) -> DataFrame:
+    return consolidation.approx_source_similarity(_latest_keyed(_wh(spark, root)))
+
+
+def duplicate_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return consolidation.duplicate_transactions(_latest(_wh(spark, root)))
+
+
+def match_transfers(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return transfers.match_transfers(_latest_keyed(w), w.org_links)
+
+
+def unmatched_transfers(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return transfers.unmatched_transfers(_latest_keyed(w), w.org_links)
+
+
+def eliminate_transfers(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return transfers.eliminate_transfers(_latest_keyed(w), w.org_links)

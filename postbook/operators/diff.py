@@ -16,7 +16,7 @@ nothing, and multiplicity is ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postbook.operators.sequence import DEFAULT_HOT_ROWS, sequence_within
@@ -60,7 +60,11 @@ def _side(paired: DataFrame, prefix: str, cols: list[str]) -> DataFrame:
 
 
 def paired_changes(
-    batch: DataFrame, live: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, sizes: tuple[int | None, int | None] = (None, None)
+    batch: DataFrame,
+    live: DataFrame,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    sizes: tuple[int | None, int | None] = (None, None),
+    by: tuple[str, ...] = ("ledger_label",),
 ) -> DataFrame:
     """Classify batch and live rows, pairing duplicates one to one.
 
@@ -69,14 +73,14 @@ def paired_changes(
     sequence.  Returns DIFF_COLUMNS plus the posting's CONTENT (batch side
     when present, else live side).
     """
-    group1 = ["ledger_label", "ledger_line"] + CONTENT
+    group1 = [*by, "ledger_line"] + CONTENT
     first = _pair(batch, live, group1, ["ledger_entry"], ["version_from", "ledger_entry"], hot_rows, sizes)
     b_in, l_in = F.col("b_ledger_label").isNotNull(), F.col("l_ledger_label").isNotNull()
     unmodified = first.filter(b_in & l_in)
     batch_left = _side(first.filter(~l_in), "b_", BATCH_SIDE)
     live_left = _side(first.filter(~b_in), "l_", LIVE_SIDE)
 
-    group2 = ["ledger_label"] + CONTENT
+    group2 = [*by] + CONTENT
     second = _pair(
         batch_left, live_left, group2, ["ledger_line", "ledger_entry"], ["ledger_line", "version_from", "ledger_entry"],
         hot_rows,
@@ -106,6 +110,38 @@ def paired_changes(
     )
 
 
+def consecutive_changes(postings: DataFrame, live: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Change counts of every snapshot against its predecessor, all snapshots at once.
+
+    `postings` holds the postings (BATCH_SIDE) of every snapshot to compare,
+    `live` the live rows (LIVE_SIDE without snapshot_seq) of their labels.
+    The first snapshot of a label is compared with its live rows, each later
+    one with the previous snapshot, whose rows stand in for the live side with
+    one common version.  Returns one row per snapshot with previous_seq.
+    """
+    order = Window.partitionBy("ledger_label").orderBy("snapshot_seq")
+    seqs = postings.select("ledger_label", "snapshot_seq").distinct().withColumn(
+        "previous_seq", F.lag("snapshot_seq").over(order)
+    )
+    firsts = seqs.filter(F.col("previous_seq").isNull()).select("ledger_label", "snapshot_seq")
+    from_history = live.join(firsts, "ledger_label").select(*LIVE_SIDE)
+    from_previous = (
+        postings.withColumnRenamed("snapshot_seq", "previous_seq")
+        .join(seqs.filter(F.col("previous_seq").isNotNull()), ["ledger_label", "previous_seq"])
+        .select(
+            "ledger_label", "snapshot_seq", F.lit(0).cast("bigint").alias("version_from"), "ledger_line", "ledger_entry",
+            *CONTENT,
+        )
+    )
+    changes = paired_changes(
+        postings.select(*BATCH_SIDE), from_history.unionByName(from_previous), hot_rows,
+        by=("ledger_label", "snapshot_seq"),
+    )
+    return change_counts(changes).join(seqs, ["ledger_label", "snapshot_seq"]).select(
+        "ledger_label", "snapshot_seq", "previous_seq", "unmodified", "moved", "new", "removed"
+    )
+
+
 def change_counts(changes: DataFrame) -> DataFrame:
     """Unmodified, moved, new and removed counts per label and snapshot."""
     c = F.col("change")

@@ -356,3 +356,11 @@ FROM labels LEFT JOIN ledger_sources s ON s.ledger_label = labels.ledger_label
 LEFT JOIN v ON v.source_id = s.source_id LEFT JOIN l ON l.source_id = s.source_id
 LEFT JOIN p ON p.ledger_label = labels.ledger_label
 """
+
+STREAM_MANIFEST_DEDUP_SQL = f"""
+WITH a AS ({ANNOUNCED_SQL})
+SELECT snapshot_dir, ledger_label, snapshot_seq, first_arrived, CAST(announcements AS BIGINT) AS announcements,
+       coalesce((SELECT min(b.first_arrived) FROM a b WHERE b.ledger_label = a.ledger_label
+                 AND b.snapshot_seq > a.snapshot_seq) < first_arrived, false) AS arrived_late
+FROM a
+"""

@@ -25,9 +25,10 @@ from postbook.operators import (
     transfers,
     typing,
 )
-from postbook.plans import load
+from postbook.plans import load, refresh
 from postbook.session import materialize, scratch_path
 from postbook.sources import journal, register
+from postbook.streaming import manifests
 from postbook.sources.warehouse import Warehouse
 
 # Load time used when a job registers sources or creates versions.
@@ -450,3 +451,96 @@ def unmatched_transfers(spark: SparkSession, root: str) -> DataFrame:
 def eliminate_transfers(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return transfers.eliminate_transfers(_latest_keyed(w), w.org_links)
+
+
+def diff_consecutive_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    inputs = snapshots.Inputs.from_warehouse(w)
+    postings = materialize(snapshots.snapshot_postings(inputs), "postings")
+    live = (
+        w.ledger_content.filter(F.col("version_to").isNull())
+        .join(w.ledger_sources.select("source_id", "ledger_label"), "source_id")
+        .select(*[c for c in diff.LIVE_SIDE if c != "snapshot_seq"])
+    )
+    return diff.consecutive_changes(postings, live)
+
+
+# -- store maintenance -----------------------------------------------------
+
+def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute the four reports from the store at `root` into a new scratch folder."""
+    return refresh.refresh_reports(spark, _wh(spark, root).store(), scratch_path(spark, "reports"))
+
+
+def _write_store(spark: SparkSession, tables) -> DataFrame:
+    """Write reduced store tables to a new folder and return its history rows."""
+    out = scratch_path(spark, "store-copy")
+    for name, df in tables.as_dict().items():
+        df.write.parquet(f"{out}/{name}.parquet")
+    return Warehouse(spark, out).ledger_content
+
+
+def delete_source(spark: SparkSession, root: str) -> DataFrame:
+    """Remove the default source and all that depends on it, writing the reduced store."""
+    return _write_store(spark, audit.delete_source(_wh(spark, root).store(), DEFAULT_DELETE_LABEL))
+
+
+def delete_version(spark: SparkSession, root: str) -> DataFrame:
+    """Remove the newest version of the default source and every row it opened or closed."""
+    w = _wh(spark, root)
+    ids = w.ledger_sources.filter(F.col("ledger_label") == DEFAULT_DELETE_LABEL).select("source_id")
+    newest = w.ledger_versions.join(ids, "source_id").agg(F.max("ledger_version")).first()[0]
+    store = w.store()
+    if newest is None:
+        return _write_store(spark, store)
+    return _write_store(spark, audit.delete_version(store, newest))
+
+
+def resume_interrupted_load(spark: SparkSession, root: str) -> DataFrame:
+    """Stop a load just before it commits its last round, then run it again to completion."""
+    store = load.new_store(spark, root, scratch_path(spark, "store"))
+    inputs = snapshots.Inputs.from_warehouse(_wh(spark, root))
+    t = _utc(DEFAULT_LOAD_TIME)
+    rounds = load._top(load.waiting_snapshots(snapshots.Inputs(
+        inputs.manifests, inputs.register_rows, inputs.journal_xacts, store.tables().sources), store), "load_round")
+    if rounds:
+        load.load_snapshots(spark, inputs, store, t, stop_at=(rounds, "commits"))
+    load.load_snapshots(spark, inputs, store, t)
+    return load.history_table(store)
+
+
+# -- streaming -------------------------------------------------------------
+
+def stream_manifest_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Run the announcement stream over the manifests of `root` to completion; its final table."""
+    base = scratch_path(spark, "announcements")
+    stream = manifests.manifest_stream(spark, root, "export_manifests.parquet")
+    for q in manifests.start_announcements(stream, f"{base}/out", f"{base}/checkpoint"):
+        q.awaitTermination()
+    return manifests.announcements(spark, f"{base}/out")
+
+
+def stream_snapshot_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Run the load stream over the manifests of `root` to completion; the history it leaves."""
+    w = _wh(spark, root)
+    base = scratch_path(spark, "stream-loads")
+    store = load.new_store(spark, root, f"{base}/store")
+    stream = manifests.manifest_stream(spark, root, "export_manifests.parquet")
+    q = manifests.start_loads(
+        stream, w.register_rows, w.journal_xacts, store, _utc(DEFAULT_LOAD_TIME), f"{base}/checkpoint"
+    )
+    q.awaitTermination()
+    return load.history_table(store)
+
+
+def stream_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Run the load stream over `root`; the monthly summary its loads kept current."""
+    w = _wh(spark, root)
+    base = scratch_path(spark, "stream-summary")
+    store = load.new_store(spark, root, f"{base}/store")
+    stream = manifests.manifest_stream(spark, root, "export_manifests.parquet")
+    q = manifests.start_loads(
+        stream, w.register_rows, w.journal_xacts, store, _utc(DEFAULT_LOAD_TIME), f"{base}/checkpoint"
+    )
+    q.awaitTermination()
+    return store.monthly_summary()

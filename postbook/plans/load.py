@@ -142,6 +142,7 @@ def load_snapshots(
         .agg(F.sum("lines").alias("file_lines"), F.sum("bytes").alias("file_bytes")),
         "file-stats",
     )
+    versioned = tables.versions.filter(F.col("source_id").isNotNull()).select("source_id").distinct()
     applied = versions_made = 0
     for r in range(1, rounds + 1):
         load_id = store.new_load_id()
@@ -223,7 +224,9 @@ def load_snapshots(
             "applied": snaps.join(versions.select("ledger_label", "ledger_version"), "ledger_label", "left").select(
                 "ledger_label", "snapshot_seq", "snapshot_dir", "ledger_version"
             ),
+            "summary": _summary_delta(versions, versioned, opened, closed, live),
         }
+        versioned = materialize(versioned.unionByName(versions.select("source_id")).distinct(), "versioned")
         stop = stop_at[1] if stop_at is not None and stop_at[0] == r else None
         store.write_load(load_id, parts, stop_before=stop)
         if stop is not None:
@@ -238,6 +241,32 @@ def load_snapshots(
     return LoadReport(rounds=rounds, applied=applied, versions=versions_made)
 
 
+def _summary_delta(versions: DataFrame, versioned: DataFrame, opened: DataFrame, closed: DataFrame, live: DataFrame) -> DataFrame:
+    """Change of the monthly summary made by one load.
+
+    For sources that already had a version: opened rows add, closed rows
+    subtract.  A source getting its first version enters the latest ledger
+    with all its live rows.
+    """
+    labels = versions.select("source_id", "ledger_label")
+    old = labels.join(versioned, "source_id", "left_semi")
+    first = labels.join(versioned, "source_id", "left_anti")
+    signed = (
+        opened.join(old, "source_id").select("ledger_label", *CONTENT, F.lit(1).alias("_sign"))
+        .unionByName(closed.join(old, "source_id").select("ledger_label", *CONTENT, F.lit(-1).alias("_sign")))
+        .unionByName(live.join(first, ["source_id", "ledger_label"]).select("ledger_label", *CONTENT, F.lit(1).alias("_sign")))
+    )
+    amount = F.col("_sign") * F.col("ledger_amount")
+    return signed.groupBy(
+        "ledger_label", F.trunc("ledger_date", "month").alias("ledger_month"), "ledger_account", "ledger_commodity",
+        "ledger_cleared", "ledger_virtual",
+    ).agg(
+        F.sum(amount).cast("decimal(38,2)").alias("amount"),
+        F.sum("_sign").cast("bigint").alias("rows"),
+        F.sum(F.when(F.col("ledger_amount").isNotNull(), F.col("_sign")).otherwise(0)).cast("bigint").alias("amounts"),
+    )
+
+
 def history_table(store: LedgerStore) -> DataFrame:
     """Every history row of the store, old rows included, with the label instead of the source id."""
     t = store.tables()

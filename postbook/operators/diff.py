@@ -73,6 +73,9 @@ def paired_changes(
     sequence.  Returns DIFF_COLUMNS plus the posting's CONTENT (batch side
     when present, else live side).
     """
+    if sizes[0] is None or sizes[1] is None:
+        # Round 2 works on subsets of round 1's inputs, so these bounds serve all four numberings.
+        sizes = (batch.count(), live.count())
     group1 = [*by, "ledger_line"] + CONTENT
     first = _pair(batch, live, group1, ["ledger_entry"], ["version_from", "ledger_entry"], hot_rows, sizes)
     b_in, l_in = F.col("b_ledger_label").isNotNull(), F.col("l_ledger_label").isNotNull()

@@ -37,10 +37,11 @@ class Inputs:
         return cls(w.export_manifests, w.register_rows, w.journal_xacts, w.ledger_sources)
 
 
-def number_entries(raw: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def number_entries(raw: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, max_rows: int | None = None) -> DataFrame:
     """Entry numbers 1..n per register snapshot in file order, across all of its files."""
     return sequence_within(
-        raw, ["ledger_label", "snapshot_seq"], ["export_file", "file_row"], "ledger_entry", hot_rows=hot_rows
+        raw, ["ledger_label", "snapshot_seq"], ["export_file", "file_row"], "ledger_entry", hot_rows=hot_rows,
+        max_rows=max_rows,
     )
 
 
@@ -102,22 +103,28 @@ def ok_snapshots(inputs: Inputs) -> DataFrame:
     return inputs.ok
 
 
-def snapshot_postings(inputs: Inputs, snapshots: DataFrame | None = None, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def snapshot_postings(
+    inputs: Inputs, snapshots: DataFrame | None = None, hot_rows: int = DEFAULT_HOT_ROWS, max_rows: int | None = None
+) -> DataFrame:
     """Typed postings (BATCH_COLUMNS) of the given snapshots, by default of every 'ok' snapshot.
 
     `snapshots` needs columns ledger_label, snapshot_seq and kind.  Register
     rows are numbered in file order; journal postings by line and position.
+    `max_rows` bounds the rows of any one snapshot when known (see
+    `sequence_within`).
     """
     if snapshots is None:
         snapshots = ok_snapshots(inputs)
+    if max_rows is None and "row_count" in snapshots.columns:
+        max_rows = snapshots.agg(F.max("row_count")).first()[0] or 0
     keys = snapshots.select("ledger_label", "snapshot_seq", "kind").distinct()
     reg_keys = keys.filter(F.col("kind") == "register").drop("kind")
     jrn_keys = keys.filter(F.col("kind") == "journal").drop("kind")
     reg = read_register(inputs.register_rows, inputs.manifests).join(reg_keys, ["ledger_label", "snapshot_seq"])
     typed = type_postings(reg)
-    numbered = number_entries(typed, hot_rows=hot_rows).select(*BATCH_COLUMNS)
+    numbered = number_entries(typed, hot_rows=hot_rows, max_rows=max_rows).select(*BATCH_COLUMNS)
     journal = flatten_transactions(
-        inputs.journal_xacts.join(jrn_keys, ["ledger_label", "snapshot_seq"]), hot_rows=hot_rows
+        inputs.journal_xacts.join(jrn_keys, ["ledger_label", "snapshot_seq"]), hot_rows=hot_rows, max_rows=max_rows
     )
     return numbered.unionByName(journal)
 

@@ -5,7 +5,8 @@ advance together: round r applies the r-th waiting snapshot of every label
 that has one, so the number of rounds is the largest number of snapshots
 waiting for one label, not the number of snapshots.  Per round:
 
-1. type and number the round's postings and write them to the shared folder;
+1. take the round's postings, typed and numbered for all rounds in one pass
+   and stored by round;
 2. register labels the store does not know yet;
 3. classify the postings against the live rows of their labels
    (paired diff by default, the original set semantics with ``literal``);
@@ -47,6 +48,15 @@ def _top(df: DataFrame, col: str) -> int:
     return df.agg(F.max(col)).first()[0] or 0
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """A per-round table with at most one row per label (versions, new sources), computed once.
+
+    Its rows are fetched and rebuilt as a local relation, which later joins
+    broadcast; the size is bounded by the number of labels, not by postings.
+    """
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def waiting_snapshots(inputs: snapshots.Inputs, store: LedgerStore, superseded: bool = False) -> DataFrame:
     """'ok' snapshots newer than what the store applied for their label, with their round number.
 
@@ -121,8 +131,18 @@ def load_snapshots(
     tables = store.tables()
     inputs = snapshots.Inputs(inputs.manifests, inputs.register_rows, inputs.journal_xacts, tables.sources)
     todo = materialize(waiting_snapshots(inputs, store, superseded), "waiting")
-    per_round = {r["load_round"]: r["n"] for r in todo.groupBy("load_round").agg(F.count(F.lit(1)).alias("n")).collect()}
+    plan = todo.groupBy("load_round").agg(F.count(F.lit(1)).alias("n"), F.max("row_count").alias("rows")).collect()
+    per_round = {r["load_round"]: r["n"] for r in plan}
     rounds = max(per_round, default=0)
+    largest = max((r["rows"] for r in plan), default=0)
+    # All rounds' postings are typed and numbered in one pass, stored by round.
+    all_postings = materialize(
+        snapshots.snapshot_postings(inputs, todo, max_rows=largest).join(
+            todo.select("ledger_label", "snapshot_seq", "load_round"), ["ledger_label", "snapshot_seq"]
+        ),
+        "postings",
+        partition_by=("load_round",),
+    )
     recorded = store.applied().select("snapshot_dir").unionByName(store.rejected().select("snapshot_dir"))
     rejected = (
         snapshots.pending_snapshots(inputs)
@@ -142,16 +162,16 @@ def load_snapshots(
         .agg(F.sum("lines").alias("file_lines"), F.sum("bytes").alias("file_bytes")),
         "file-stats",
     )
-    versioned = tables.versions.filter(F.col("source_id").isNotNull()).select("source_id").distinct()
+    versioned = _small(tables.versions.filter(F.col("source_id").isNotNull()).select("source_id").distinct())
     applied = versions_made = 0
     for r in range(1, rounds + 1):
         load_id = store.new_load_id()
         snaps = todo.filter(F.col("load_round") == r)
-        batch = materialize(snapshots.snapshot_postings(inputs, snaps), "batch")
+        batch = all_postings.filter(F.col("load_round") == r).drop("load_round")
         batch_rows = batch.count()
         new_sources = None
         if r == 1:
-            new_sources = materialize(_register_new(sources, snaps, load_time), "new-sources")
+            new_sources = _small(_register_new(sources, snaps, load_time))
             sources = sources.unionByName(new_sources)
         live_r = live.join(snaps.select("ledger_label", "snapshot_seq"), "ledger_label")
 
@@ -166,7 +186,7 @@ def load_snapshots(
             counts = diff.change_counts(changes)
             changed = history.changed_labels(changes).select("ledger_label")
 
-        versions = materialize(history.create_versions(changed, sources, top_version, load_time), "versions")
+        versions = _small(history.create_versions(changed, sources, top_version, load_time))
         n_versions = versions.count()
         top_version += n_versions
         versions_made += n_versions
@@ -226,7 +246,7 @@ def load_snapshots(
             ),
             "summary": _summary_delta(versions, versioned, opened, closed, live),
         }
-        versioned = materialize(versioned.unionByName(versions.select("source_id")).distinct(), "versioned")
+        versioned = _small(versioned.unionByName(versions.select("source_id")).distinct())
         stop = stop_at[1] if stop_at is not None and stop_at[0] == r else None
         store.write_load(load_id, parts, stop_before=stop)
         if stop is not None:

@@ -51,15 +51,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/postbook/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df, name: str = "stage"):
+def materialize(df, name: str = "stage", partition_by: tuple[str, ...] = ()):
     """Compute `df` once, write it as Parquet in the shared folder, and read it back.
 
     Used where a result feeds several later steps or driver-side decisions:
     it is neither recomputed nor, with nondeterministic parts, recomputed
     differently, its lineage is cut, and Spark sees its real size when
-    choosing join strategies.
+    choosing join strategies.  With `partition_by`, readers filtering on those
+    columns read only the matching folders.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path)

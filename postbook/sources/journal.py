@@ -10,7 +10,7 @@ from postbook.operators.sequence import DEFAULT_HOT_ROWS, sequence_within
 from postbook.schemas import BATCH_COLUMNS
 
 
-def flatten_transactions(xacts: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def flatten_transactions(xacts: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, max_rows: int | None = None) -> DataFrame:
     """One typed posting row per element of each transaction's postings array.
 
     Entries number a snapshot's postings 1..n by transaction line, then by the
@@ -38,6 +38,7 @@ def flatten_transactions(xacts: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) ->
         F.coalesce(F.col("code"), F.lit("")).alias("ledger_code"),
     )
     numbered = sequence_within(
-        postings, ["ledger_label", "snapshot_seq"], ["ledger_line", "_pos"], "ledger_entry", hot_rows=hot_rows
+        postings, ["ledger_label", "snapshot_seq"], ["ledger_line", "_pos"], "ledger_entry", hot_rows=hot_rows,
+        max_rows=max_rows,
     )
     return numbered.select(*BATCH_COLUMNS)

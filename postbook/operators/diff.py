@@ -343,3 +343,43 @@ FROM v JOIN m ON m.ledger_label = v.ledger_label,
 LATERAL (VALUES ('hostname', m.hostname), ('user', m.user_name), ('load date', '2026-01-01 00:00:00 +0000'),
                 ('filename', m.journal_file), ('label', v.ledger_label)) x(metadata_label, metadata_value)
 """
+
+_COALESCED = ", ".join(f"coalesce(b.{c}, l.{c}) AS {c}" for c in CONTENT)
+
+# Counts only depend on multiplicities: per (line, CONTENT) min(batch, live) rows stay unmodified;
+# the leftovers of equal CONTENT pair as moved; the rest are new or removed.
+DIFF_CONSECUTIVE_SNAPSHOTS_SQL = f"""
+WITH p AS ({OK_POSTINGS_SQL}),
+ s AS (SELECT ledger_label, snapshot_seq,
+              lag(snapshot_seq) OVER (PARTITION BY ledger_label ORDER BY snapshot_seq) AS previous_seq
+       FROM (SELECT DISTINCT ledger_label, snapshot_seq FROM p) x),
+ b AS (SELECT ledger_label, snapshot_seq, ledger_line, {_CONTENT_LIST}, count(*) AS n FROM p
+       GROUP BY ledger_label, snapshot_seq, ledger_line, {_CONTENT_LIST}),
+ l AS (
+   SELECT s.ledger_label, s.snapshot_seq, c.ledger_line, {", ".join("c." + c for c in CONTENT)}, count(*) AS n
+   FROM s JOIN ledger_sources src ON src.ledger_label = s.ledger_label
+   JOIN ledger_content c ON c.source_id = src.source_id AND c.version_to IS NULL
+   WHERE s.previous_seq IS NULL
+   GROUP BY s.ledger_label, s.snapshot_seq, c.ledger_line, {", ".join("c." + c for c in CONTENT)}
+   UNION ALL
+   SELECT s.ledger_label, s.snapshot_seq, q.ledger_line, {", ".join("q." + c for c in CONTENT)}, count(*) AS n
+   FROM s JOIN p q ON q.ledger_label = s.ledger_label AND q.snapshot_seq = s.previous_seq
+   GROUP BY s.ledger_label, s.snapshot_seq, q.ledger_line, {", ".join("q." + c for c in CONTENT)}
+ ),
+ j AS (
+   SELECT coalesce(b.ledger_label, l.ledger_label) AS ledger_label, coalesce(b.snapshot_seq, l.snapshot_seq) AS snapshot_seq,
+          {_COALESCED}, coalesce(b.n, 0) AS nb, coalesce(l.n, 0) AS nl
+   FROM b FULL JOIN l ON b.ledger_label = l.ledger_label AND b.snapshot_seq = l.snapshot_seq
+    AND b.ledger_line = l.ledger_line AND {_same("b", "l", CONTENT)}
+ ),
+ u AS (
+   SELECT ledger_label, snapshot_seq, sum(least(nb, nl)) AS um, sum(nb - least(nb, nl)) AS lb,
+          sum(nl - least(nb, nl)) AS ll
+   FROM j GROUP BY ledger_label, snapshot_seq, {_CONTENT_LIST}
+ )
+SELECT s.ledger_label, s.snapshot_seq, s.previous_seq, CAST(sum(um) AS BIGINT) AS unmodified,
+       CAST(sum(least(lb, ll)) AS BIGINT) AS moved, CAST(sum(lb) - sum(least(lb, ll)) AS BIGINT) AS new,
+       CAST(sum(ll) - sum(least(lb, ll)) AS BIGINT) AS removed
+FROM u JOIN s ON s.ledger_label = u.ledger_label AND s.snapshot_seq = u.snapshot_seq
+GROUP BY s.ledger_label, s.snapshot_seq, s.previous_seq
+"""

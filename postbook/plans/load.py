@@ -176,7 +176,7 @@ def load_snapshots(
         live_r = live.join(snaps.select("ledger_label", "snapshot_seq"), "ledger_label")
 
         if literal:
-            inserts, counts, to_close = _literal_changes(batch, live_r.select(*diff.LIVE_SIDE))
+            inserts, counts, to_close = _literal_changes(batch, live_r.select(*diff.LIVE_SIDE, "source_id"))
             counts = materialize(counts, "counts")
             changed = counts.filter((F.col("moved") + F.col("new") + F.col("removed")) > 0).select("ledger_label")
         else:
@@ -205,23 +205,16 @@ def load_snapshots(
         after = changed_live.join(closed.select(*KEY), KEY, "left_anti").unionByName(
             opened.join(versions.select("source_id", "ledger_label"), "source_id").select(*live.columns)
         )
-        live = materialize(
-            live.join(versions.select("ledger_label"), "ledger_label", "left_anti").unionByName(after), "live"
-        )
-        live_rows = live.count()
+        live_before = live_r.groupBy("ledger_label").agg(F.count(F.lit(1)).alias("_before"))
+        n_closed = closed.groupBy("source_id").agg(F.count(F.lit(1)).alias("closed"))
+        n_opened = opened.groupBy("source_id").agg(F.count(F.lit(1)).alias("_opened"))
         hist = (
-            versions.select("ledger_label")
-            .join(
-                live.groupBy("ledger_label").agg(F.count(F.lit(1)).alias("live_after")), "ledger_label", "left"
-            )
-            .join(
-                closed.groupBy("source_id").agg(F.count(F.lit(1)).alias("closed"))
-                .join(versions.select("source_id", "ledger_label"), "source_id")
-                .drop("source_id"),
-                "ledger_label",
-                "left",
-            )
-            .na.fill(0, ["live_after", "closed"])
+            versions.select("source_id", "ledger_label")
+            .join(live_before, "ledger_label", "left")
+            .join(n_closed, "source_id", "left")
+            .join(n_opened, "source_id", "left")
+            .na.fill(0, ["_before", "closed", "_opened"])
+            .select("ledger_label", (F.col("_before") - F.col("closed") + F.col("_opened")).alias("live_after"), "closed")
         )
         stats = history.load_stats(
             versions,
@@ -244,7 +237,7 @@ def load_snapshots(
             "applied": snaps.join(versions.select("ledger_label", "ledger_version"), "ledger_label", "left").select(
                 "ledger_label", "snapshot_seq", "snapshot_dir", "ledger_version"
             ),
-            "summary": _summary_delta(versions, versioned, opened, closed, live),
+            "summary": _summary_delta(versions, versioned, opened, closed, after),
         }
         versioned = _small(versioned.unionByName(versions.select("source_id")).distinct())
         stop = stop_at[1] if stop_at is not None and stop_at[0] == r else None
@@ -253,9 +246,11 @@ def load_snapshots(
             return LoadReport(rounds=r, applied=applied, versions=versions_made)
         applied += per_round[r]
         if r < rounds:
-            live = live.join(
-                todo.filter(F.col("load_round") > r).select("ledger_label").distinct(), "ledger_label", "left_semi"
-            )
+            # Only labels with another waiting snapshot go on; write just their live rows.
+            going_on = todo.filter(F.col("load_round") == r + 1).select("ledger_label")
+            unchanged = live_r.select(*live.columns).join(versions.select("ledger_label"), "ledger_label", "left_anti")
+            live = materialize(unchanged.unionByName(after).join(going_on, "ledger_label", "left_semi"), "live")
+            live_rows = live.count()
     if rounds == 0:
         store.write_load(store.new_load_id(), {"rejected": rejected})
     return LoadReport(rounds=rounds, applied=applied, versions=versions_made)

@@ -63,4 +63,4 @@ def materialize(df, name: str = "stage", partition_by: tuple[str, ...] = ()):
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -109,12 +109,12 @@ def test_reloading_changes_nothing_and_stop_is_invisible(spark, tmp_path):
 
     whole = load.new_store(spark, root, str(tmp_path / "whole"))
     load.load_snapshots(spark, inputs, whole, t0)
-    before = load.history_table(whole).collect()
+    before = sorted(map(tuple, load.history_table(whole).collect()), key=repr)
     report = load.load_snapshots(spark, inputs, whole, t0)
-    assert report.applied == 0 and sorted(load.history_table(whole).collect()) == sorted(before)
+    assert report.applied == 0 and sorted(map(tuple, load.history_table(whole).collect()), key=repr) == before
 
     stopped = load.new_store(spark, root, str(tmp_path / "stopped"))
     load.load_snapshots(spark, inputs, stopped, t0, stop_at=(2, "applied"))
     assert stopped.tables().versions.count() == 1
     load.load_snapshots(spark, inputs, stopped, t0)
-    assert sorted(load.history_table(stopped).collect()) == sorted(before)
+    assert sorted(map(tuple, load.history_table(stopped).collect()), key=repr) == before

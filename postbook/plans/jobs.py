@@ -514,7 +514,7 @@ def resume_interrupted_load(spark: SparkSession, root: str) -> DataFrame:
 def stream_manifest_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Run the announcement stream over the manifests of `root` to completion; its final table."""
     base = scratch_path(spark, "announcements")
-    stream = manifests.manifest_stream(spark, root, "export_manifests.parquet")
+    stream = manifests.manifest_table_stream(spark, f"{root}/export_manifests.parquet")
     for q in manifests.start_announcements(stream, f"{base}/out", f"{base}/checkpoint"):
         q.awaitTermination()
     return manifests.announcements(spark, f"{base}/out")
@@ -525,7 +525,7 @@ def stream_snapshot_loads(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     base = scratch_path(spark, "stream-loads")
     store = load.new_store(spark, root, f"{base}/store")
-    stream = manifests.manifest_stream(spark, root, "export_manifests.parquet")
+    stream = manifests.manifest_table_stream(spark, f"{root}/export_manifests.parquet")
     q = manifests.start_loads(
         stream, w.register_rows, w.journal_xacts, store, _utc(DEFAULT_LOAD_TIME), f"{base}/checkpoint"
     )
@@ -538,7 +538,7 @@ def stream_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     base = scratch_path(spark, "stream-summary")
     store = load.new_store(spark, root, f"{base}/store")
-    stream = manifests.manifest_stream(spark, root, "export_manifests.parquet")
+    stream = manifests.manifest_table_stream(spark, f"{root}/export_manifests.parquet")
     q = manifests.start_loads(
         stream, w.register_rows, w.journal_xacts, store, _utc(DEFAULT_LOAD_TIME), f"{base}/checkpoint"
     )

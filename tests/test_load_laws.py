@@ -81,7 +81,7 @@ def test_stream_load_equals_batch_load_with_skips(spark, tmp_path):
     want = sorted(map(tuple, load.history_table(batch_store).collect()), key=repr)
 
     stream_store = load.new_store(spark, root, str(tmp_path / "stream"))
-    stream = manifests.manifest_stream(spark, root, "export_manifests.parquet")
+    stream = manifests.manifest_table_stream(spark, f"{root}/export_manifests.parquet")
     manifests.start_loads(stream, w.register_rows, w.journal_xacts, stream_store, t0, str(tmp_path / "ck")).awaitTermination()
     assert sorted(map(tuple, load.history_table(stream_store).collect()), key=repr) == want
     applied = sorted((r.ledger_label, r.snapshot_seq) for r in stream_store.applied().collect())

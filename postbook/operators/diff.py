@@ -113,6 +113,90 @@ def paired_changes(
     )
 
 
+def _first_copies(rows: DataFrame, group: list[str], order: list[str], hot_rows: int, bound: int | None) -> DataFrame:
+    """Mark rows among the first min(batch, live) copies of each side within their group.
+
+    `rows` holds both sides (``_side`` 0 for batch, 1 for live) with a common
+    order.  Pairing the i-th batch row with the i-th live row matches exactly
+    these rows, so no join is needed to know which rows are matched.
+    """
+    if bound is not None and bound <= hot_rows:
+        ordered = Window.partitionBy(*group).orderBy("_side", *order)
+        whole = Window.partitionBy(*group)
+        rows = (
+            rows.withColumn("_rn", F.row_number().over(ordered))
+            .withColumn("_nb", F.sum(1 - F.col("_side")).over(whole))
+            .withColumn("_nl", F.sum("_side").over(whole))
+            .withColumn("_rank", F.when(F.col("_side") == 0, F.col("_rn")).otherwise(F.col("_rn") - F.col("_nb")))
+        )
+    else:
+        counts = rows.groupBy(*group).agg(
+            F.sum(1 - F.col("_side")).alias("_nb"), F.sum("_side").alias("_nl")
+        )
+        ranked = sequence_within(rows, [*group, "_side"], order, "_rank", hot_rows=hot_rows)
+        rows = ranked.alias("r").join(
+            counts.alias("c"), F.expr(" AND ".join(f"r.`{g}` <=> c.`{g}`" for g in group))
+        ).select("r.*", "c._nb", "c._nl")
+    return rows.withColumn("_matched", F.col("_rank") <= F.least("_nb", "_nl")).drop("_rn", "_nb", "_nl", "_rank")
+
+
+def classify_changes(
+    batch: DataFrame,
+    live: DataFrame,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    sizes: tuple[int | None, int | None] = (None, None),
+    by: tuple[str, ...] = ("ledger_label",),
+) -> DataFrame:
+    """The paired diff's outcome per row, without forming the pairs.
+
+    Returns batch rows (change 'unmodified', 'moved' or 'new') and the live
+    rows that go away ('moved' or 'removed'), in DIFF_COLUMNS plus CONTENT and
+    ``side`` ('batch' or 'live').  One window per round over the union of both
+    sides replaces the numbering and joins of `paired_changes`; what a load
+    closes and opens only depends on this classification.
+    """
+    if sizes[0] is None or sizes[1] is None:
+        sizes = (batch.count(), live.count())
+    bound = sizes[0] + sizes[1]
+    both = batch.select(
+        *BATCH_SIDE, F.lit(None).cast("bigint").alias("version_from"), F.lit(0).alias("_side")
+    ).unionByName(live.select(*LIVE_SIDE, F.lit(1).alias("_side")))
+    both = both.withColumn("_vf", F.coalesce(F.col("version_from"), F.lit(0).cast("bigint")))
+    first = _first_copies(both, [*by, "ledger_line", *CONTENT], ["_vf", "ledger_entry"], hot_rows, bound)
+    rest = first.filter(~F.col("_matched")).drop("_matched")
+    second = _first_copies(rest, [*by, *CONTENT], ["ledger_line", "_vf", "ledger_entry"], hot_rows, bound)
+    batch_side = F.col("_side") == 0
+    unmodified = first.filter(F.col("_matched") & batch_side).withColumn("change", F.lit("unmodified"))
+    later = second.withColumn(
+        "change",
+        F.when(F.col("_matched"), F.lit("moved")).when(batch_side, F.lit("new")).otherwise(F.lit("removed")),
+    )
+    out = unmodified.drop("_matched").unionByName(later.drop("_matched"))
+    return out.select(
+        "ledger_label",
+        "snapshot_seq",
+        "change",
+        F.when(batch_side, F.col("ledger_line")).alias("batch_line"),
+        F.when(batch_side, F.col("ledger_entry")).alias("batch_entry"),
+        F.when(~batch_side, F.col("version_from")).alias("live_version_from"),
+        F.when(~batch_side, F.col("ledger_line")).alias("live_line"),
+        F.when(~batch_side, F.col("ledger_entry")).alias("live_entry"),
+        *CONTENT,
+        F.when(batch_side, F.lit("batch")).otherwise(F.lit("live")).alias("side"),
+    )
+
+
+def classified_counts(classified: DataFrame) -> DataFrame:
+    """Unmodified, moved, new and removed counts per label and snapshot from `classify_changes`."""
+    c, batch_side = F.col("change"), F.col("side") == "batch"
+    return classified.groupBy("ledger_label", "snapshot_seq").agg(
+        F.count_if(c == "unmodified").cast("bigint").alias("unmodified"),
+        F.count_if((c == "moved") & batch_side).cast("bigint").alias("moved"),
+        F.count_if(c == "new").cast("bigint").alias("new"),
+        F.count_if(c == "removed").cast("bigint").alias("removed"),
+    )
+
+
 def consecutive_changes(postings: DataFrame, live: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Change counts of every snapshot against its predecessor, all snapshots at once.
 
@@ -136,11 +220,11 @@ def consecutive_changes(postings: DataFrame, live: DataFrame, hot_rows: int = DE
             *CONTENT,
         )
     )
-    changes = paired_changes(
+    changes = classify_changes(
         postings.select(*BATCH_SIDE), from_history.unionByName(from_previous), hot_rows,
         by=("ledger_label", "snapshot_seq"),
     )
-    return change_counts(changes).join(seqs, ["ledger_label", "snapshot_seq"]).select(
+    return classified_counts(changes).join(seqs, ["ledger_label", "snapshot_seq"]).select(
         "ledger_label", "snapshot_seq", "previous_seq", "unmodified", "moved", "new", "removed"
     )
 

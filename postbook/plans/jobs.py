@@ -288,14 +288,19 @@ def diff_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return diff.paired_changes(batch, live).select(*diff.DIFF_COLUMNS)
 
 
+def _classified(spark: SparkSession, root: str) -> DataFrame:
+    batch, live = _next(spark, root)
+    return diff.classify_changes(batch, live)
+
+
 def change_counts(spark: SparkSession, root: str) -> DataFrame:
-    return diff.change_counts(diff_snapshots(spark, root))
+    return diff.classified_counts(_classified(spark, root))
 
 
 def changed_sources(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     changed = (
-        diff_snapshots(spark, root).filter(F.col("change") != "unmodified").select("ledger_label", "snapshot_seq").distinct()
+        _classified(spark, root).filter(F.col("change") != "unmodified").select("ledger_label", "snapshot_seq").distinct()
     )
     return changed.join(w.ledger_sources.select("ledger_label", "source_id"), "ledger_label", "left").select(
         "ledger_label", "source_id", "snapshot_seq"
@@ -345,7 +350,7 @@ def _next_load(spark: SparkSession, root: str):
     t = _utc(DEFAULT_LOAD_TIME)
     sources = materialize(snapshots.register_sources(inputs, t), "sources")
     batch, live = next_batch_and_live(inputs, w.ledger_content)
-    changes = materialize(diff.paired_changes(batch, live), "changes")
+    changes = materialize(diff.classify_changes(batch, live), "changes")
     top = w.ledger_versions.agg(F.max("ledger_version")).first()[0] or 0
     versions = materialize(
         history.create_versions(history.changed_labels(changes).select("ledger_label"), sources, top, t), "versions"
@@ -401,7 +406,7 @@ def load_stats(spark: SparkSession, root: str) -> DataFrame:
         versions,
         files,
         snapshots.batch_profile(batch).drop("snapshot_seq"),
-        diff.change_counts(changes).drop("snapshot_seq"),
+        diff.classified_counts(changes).drop("snapshot_seq"),
         snapshots.debit_credit_totals(batch).select("ledger_label", "sum_debits", "sum_credits"),
         hist,
     )

@@ -181,9 +181,9 @@ def load_snapshots(
             changed = counts.filter((F.col("moved") + F.col("new") + F.col("removed")) > 0).select("ledger_label")
         else:
             changes = materialize(
-                diff.paired_changes(batch, live_r.select(*diff.LIVE_SIDE), sizes=(batch_rows, live_rows)), "changes"
+                diff.classify_changes(batch, live_r.select(*diff.LIVE_SIDE), sizes=(batch_rows, live_rows)), "changes"
             )
-            counts = diff.change_counts(changes)
+            counts = diff.classified_counts(changes)
             changed = history.changed_labels(changes).select("ledger_label")
 
         versions = _small(history.create_versions(changed, sources, top_version, load_time))

@@ -28,19 +28,16 @@ def build_session(master: str = "local[*]", app_name: str = "postbook", **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder).  Jobs that cut lineage or write tables need it; it must live on
-    storage every executor can reach.
+    Read from the session: ``spark.checkpoint.dir`` or the context's checkpoint
+    folder.  Where neither is set, a folder under the session's warehouse
+    directory (the shared table storage of the cluster) is named and set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: ledger jobs need a shared folder for checkpoints and tables"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_postbook_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -7,8 +7,11 @@ NULL-safe.  Round 1 pairs the i-th batch row (by entry) with the i-th live row
 (line, entry) with live rows by (line, version_from, entry): those *moved*.
 Remaining batch rows are *new*, remaining live rows *removed*.
 
-Every join key ends in the copy number, so no key is hot even when one posting
-repeats many times; the numbering itself is skew-safe (`sequence_within`).
+Both sides are ranked in one pass per round; the first min(batch, live)
+copies of a group on each side are the matched ones.  Groups that may hold
+many copies are ranked with the skew-safe numbering (`sequence_within`), and
+every join key ends in the copy number, so no key is hot even when one
+posting repeats many times.
 
 Set semantics (the original tests): plain equality, where any NULL matches
 nothing, and multiplicity is ignored.
@@ -43,20 +46,21 @@ def _match(keys: list[str], null_safe: bool = True) -> Column:
     return cond
 
 
-def _pair(
-    batch: DataFrame, live: DataFrame, group: list[str], batch_order: list[str], live_order: list[str], hot_rows: int,
-    sizes: tuple[int | None, int | None],
-) -> DataFrame:
-    """Full outer join of the i-th batch row with the i-th live row within each group."""
-    b = sequence_within(batch, group, batch_order, "_copy", hot_rows=hot_rows, max_rows=sizes[0])
-    l = sequence_within(live, group, live_order, "_copy", hot_rows=hot_rows, max_rows=sizes[1])
-    b = _prefixed(b, "b_", BATCH_SIDE + ["_copy"])
-    l = _prefixed(l, "l_", LIVE_SIDE + ["_copy"])
-    return b.join(l, _match(group) & (F.col("b__copy") == F.col("l__copy")), "full_outer")
+def _both_sides(batch: DataFrame, live: DataFrame) -> DataFrame:
+    """Batch and live rows in one frame: ``_side`` 0/1 and ``_vf`` the version (0 for batch rows)."""
+    both = batch.select(
+        *BATCH_SIDE, F.lit(None).cast("bigint").alias("version_from"), F.lit(0).alias("_side")
+    ).unionByName(live.select(*LIVE_SIDE, F.lit(1).alias("_side")))
+    return both.withColumn("_vf", F.coalesce(F.col("version_from"), F.lit(0).cast("bigint")))
 
 
-def _side(paired: DataFrame, prefix: str, cols: list[str]) -> DataFrame:
-    return paired.select(*[F.col(prefix + c).alias(c) for c in cols])
+def _matched_pairs(ranked: DataFrame, group: list[str]) -> DataFrame:
+    """Join matched batch rows to matched live rows of equal group and copy number."""
+    b = ranked.filter(F.col("_matched") & (F.col("_side") == 0))
+    l = ranked.filter(F.col("_matched") & (F.col("_side") == 1))
+    b = _prefixed(b, "b_", BATCH_SIDE + ["_rank"])
+    l = _prefixed(l, "l_", LIVE_SIDE + ["_rank"])
+    return b.join(l, _match(group) & (F.col("b__rank") == F.col("l__rank")))
 
 
 def paired_changes(
@@ -71,49 +75,60 @@ def paired_changes(
     `batch` has BATCH_SIDE columns (the next snapshot of each label); `live`
     has LIVE_SIDE columns: the live rows of those labels with the snapshot's
     sequence.  Returns DIFF_COLUMNS plus the posting's CONTENT (batch side
-    when present, else live side).
+    when present, else live side).  `sizes` optionally bounds the rows of
+    batch and live, which lets small inputs skip the hot-group check.  `by`
+    names the columns that delimit one comparison (a label, or a label and a
+    snapshot when many snapshots are compared at once).
+
+    Each round ranks both sides with one window; only the matched rows are
+    joined to attach their partner's key.
     """
     if sizes[0] is None or sizes[1] is None:
-        # Round 2 works on subsets of round 1's inputs, so these bounds serve all four numberings.
         sizes = (batch.count(), live.count())
+    bound = sizes[0] + sizes[1]
+    both = _both_sides(batch, live)
     group1 = [*by, "ledger_line"] + CONTENT
-    first = _pair(batch, live, group1, ["ledger_entry"], ["version_from", "ledger_entry"], hot_rows, sizes)
-    b_in, l_in = F.col("b_ledger_label").isNotNull(), F.col("l_ledger_label").isNotNull()
-    unmodified = first.filter(b_in & l_in)
-    batch_left = _side(first.filter(~l_in), "b_", BATCH_SIDE)
-    live_left = _side(first.filter(~b_in), "l_", LIVE_SIDE)
-
+    first = _first_copies(both, group1, ["_vf", "ledger_entry"], hot_rows, bound, keep_rank=True)
+    unmodified = _matched_pairs(first, group1)
+    rest = first.filter(~F.col("_matched")).drop("_matched", "_rank")
     group2 = [*by] + CONTENT
-    second = _pair(
-        batch_left, live_left, group2, ["ledger_line", "ledger_entry"], ["ledger_line", "version_from", "ledger_entry"],
-        hot_rows,
-        sizes,
-    )
-    b2, l2 = F.col("b_ledger_label").isNotNull(), F.col("l_ledger_label").isNotNull()
+    second = _first_copies(rest, group2, ["ledger_line", "_vf", "ledger_entry"], hot_rows, bound, keep_rank=True)
+    moved = _matched_pairs(second, group2)
+    unmatched = second.filter(~F.col("_matched"))
+    new = _prefixed(unmatched.filter(F.col("_side") == 0), "b_", BATCH_SIDE)
+    removed = _prefixed(unmatched.filter(F.col("_side") == 1), "l_", LIVE_SIDE)
 
     def shape(df: DataFrame, change: str) -> DataFrame:
-        side = "b_" if change != "removed" else "l_"
+        has_b = change != "removed"
+        has_l = change != "new"
+        side = "b_" if has_b else "l_"
+
+        def col(prefix: str, name: str, present: bool, typ: str) -> Column:
+            return F.col(prefix + name) if present else F.lit(None).cast(typ)
+
         return df.select(
             F.col(side + "ledger_label").alias("ledger_label"),
             F.col(side + "snapshot_seq").alias("snapshot_seq"),
             F.lit(change).alias("change"),
-            F.col("b_ledger_line").alias("batch_line"),
-            F.col("b_ledger_entry").alias("batch_entry"),
-            F.col("l_version_from").alias("live_version_from"),
-            F.col("l_ledger_line").alias("live_line"),
-            F.col("l_ledger_entry").alias("live_entry"),
-            *[F.coalesce(F.col("b_" + c), F.col("l_" + c)).alias(c) for c in CONTENT],
+            col("b_", "ledger_line", has_b, "bigint").alias("batch_line"),
+            col("b_", "ledger_entry", has_b, "bigint").alias("batch_entry"),
+            col("l_", "version_from", has_l, "bigint").alias("live_version_from"),
+            col("l_", "ledger_line", has_l, "bigint").alias("live_line"),
+            col("l_", "ledger_entry", has_l, "bigint").alias("live_entry"),
+            *[F.col(side + c).alias(c) for c in CONTENT],
         )
 
     return (
         shape(unmodified, "unmodified")
-        .unionByName(shape(second.filter(b2 & l2), "moved"))
-        .unionByName(shape(second.filter(b2 & ~l2), "new"))
-        .unionByName(shape(second.filter(~b2 & l2), "removed"))
+        .unionByName(shape(moved, "moved"))
+        .unionByName(shape(new, "new"))
+        .unionByName(shape(removed, "removed"))
     )
 
 
-def _first_copies(rows: DataFrame, group: list[str], order: list[str], hot_rows: int, bound: int | None) -> DataFrame:
+def _first_copies(
+    rows: DataFrame, group: list[str], order: list[str], hot_rows: int, bound: int | None, keep_rank: bool = False
+) -> DataFrame:
     """Mark rows among the first min(batch, live) copies of each side within their group.
 
     `rows` holds both sides (``_side`` 0 for batch, 1 for live) with a common
@@ -137,7 +152,8 @@ def _first_copies(rows: DataFrame, group: list[str], order: list[str], hot_rows:
         rows = ranked.alias("r").join(
             counts.alias("c"), F.expr(" AND ".join(f"r.`{g}` <=> c.`{g}`" for g in group))
         ).select("r.*", "c._nb", "c._nl")
-    return rows.withColumn("_matched", F.col("_rank") <= F.least("_nb", "_nl")).drop("_rn", "_nb", "_nl", "_rank")
+    rows = rows.withColumn("_matched", F.col("_rank") <= F.least("_nb", "_nl")).drop("_rn", "_nb", "_nl")
+    return rows if keep_rank else rows.drop("_rank")
 
 
 def classify_changes(
@@ -158,10 +174,7 @@ def classify_changes(
     if sizes[0] is None or sizes[1] is None:
         sizes = (batch.count(), live.count())
     bound = sizes[0] + sizes[1]
-    both = batch.select(
-        *BATCH_SIDE, F.lit(None).cast("bigint").alias("version_from"), F.lit(0).alias("_side")
-    ).unionByName(live.select(*LIVE_SIDE, F.lit(1).alias("_side")))
-    both = both.withColumn("_vf", F.coalesce(F.col("version_from"), F.lit(0).cast("bigint")))
+    both = _both_sides(batch, live)
     first = _first_copies(both, [*by, "ledger_line", *CONTENT], ["_vf", "ledger_entry"], hot_rows, bound)
     rest = first.filter(~F.col("_matched")).drop("_matched")
     second = _first_copies(rest, [*by, *CONTENT], ["ledger_line", "_vf", "ledger_entry"], hot_rows, bound)

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postbook.functions.text import row_hash
 from postbook.operators.sequence import DEFAULT_HOT_ROWS, sequence_within
 from postbook.operators.snapshots import OK_POSTINGS_SQL, PENDING_SNAPSHOTS_SQL, REGISTER_SOURCES_SQL
 from postbook.schemas import CONTENT
@@ -85,8 +86,8 @@ def paired_changes(
     """
     if sizes[0] is None or sizes[1] is None:
         sizes = (batch.count(), live.count())
-    bound = sizes[0] + sizes[1]
     both = _both_sides(batch, live)
+    bound = _largest_group(both, by, sizes, hot_rows)
     group1 = [*by, "ledger_line"] + CONTENT
     first = _first_copies(both, group1, ["_vf", "ledger_entry"], hot_rows, bound, keep_rank=True)
     unmodified = _matched_pairs(first, group1)
@@ -126,6 +127,19 @@ def paired_changes(
     )
 
 
+def _largest_group(both: DataFrame, by: tuple[str, ...], sizes: tuple[int, int], hot_rows: int) -> int:
+    """A bound on the rows of any comparison group, measured only when the inputs could hold a hot one.
+
+    Groups of round 1 (label, line, CONTENT) lie inside groups of round 2
+    (label, CONTENT), so the largest round-2 group over both inputs bounds both rounds.
+    """
+    total = sizes[0] + sizes[1]
+    if total <= hot_rows:
+        return total
+    sizes_by_group = both.groupBy(*by, *CONTENT).agg(F.count(F.lit(1)).alias("_n"))
+    return sizes_by_group.agg(F.max("_n")).first()[0] or 0
+
+
 def _first_copies(
     rows: DataFrame, group: list[str], order: list[str], hot_rows: int, bound: int | None, keep_rank: bool = False
 ) -> DataFrame:
@@ -136,8 +150,11 @@ def _first_copies(
     these rows, so no join is needed to know which rows are matched.
     """
     if bound is not None and bound <= hot_rows:
-        ordered = Window.partitionBy(*group).orderBy("_side", *order)
-        whole = Window.partitionBy(*group)
+        # A hash of the group leads the partition key: grouping is unchanged, and the sort
+        # under the window compares 8-byte prefixes instead of long text keys.
+        rows = rows.withColumn("_gh", row_hash(group))
+        ordered = Window.partitionBy("_gh", *group).orderBy("_side", *order)
+        whole = Window.partitionBy("_gh", *group)
         rows = (
             rows.withColumn("_rn", F.row_number().over(ordered))
             .withColumn("_nb", F.sum(1 - F.col("_side")).over(whole))
@@ -145,14 +162,13 @@ def _first_copies(
             .withColumn("_rank", F.when(F.col("_side") == 0, F.col("_rn")).otherwise(F.col("_rn") - F.col("_nb")))
         )
     else:
-        counts = rows.groupBy(*group).agg(
-            F.sum(1 - F.col("_side")).alias("_nb"), F.sum("_side").alias("_nl")
-        )
+        counts = rows.groupBy(*group).agg(F.sum(1 - F.col("_side")).alias("_nb"), F.sum("_side").alias("_nl"))
         ranked = sequence_within(rows, [*group, "_side"], order, "_rank", hot_rows=hot_rows)
         rows = ranked.alias("r").join(
             counts.alias("c"), F.expr(" AND ".join(f"r.`{g}` <=> c.`{g}`" for g in group))
         ).select("r.*", "c._nb", "c._nl")
-    rows = rows.withColumn("_matched", F.col("_rank") <= F.least("_nb", "_nl")).drop("_rn", "_nb", "_nl")
+    rows = rows.withColumn("_matched", F.col("_rank") <= F.least("_nb", "_nl"))
+    rows = rows.drop(*[c for c in ("_rn", "_nb", "_nl", "_gh") if c in rows.columns])
     return rows if keep_rank else rows.drop("_rank")
 
 
@@ -173,8 +189,8 @@ def classify_changes(
     """
     if sizes[0] is None or sizes[1] is None:
         sizes = (batch.count(), live.count())
-    bound = sizes[0] + sizes[1]
     both = _both_sides(batch, live)
+    bound = _largest_group(both, by, sizes, hot_rows)
     first = _first_copies(both, [*by, "ledger_line", *CONTENT], ["_vf", "ledger_entry"], hot_rows, bound)
     rest = first.filter(~F.col("_matched")).drop("_matched")
     second = _first_copies(rest, [*by, *CONTENT], ["ledger_line", "_vf", "ledger_entry"], hot_rows, bound)

@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postbook.functions.text import row_hash
 from postbook.session import materialize
 
 # Groups with more rows than this are numbered without a per-group window.
@@ -46,6 +47,17 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column
     return cond
 
 
+def _windowed(df: DataFrame, group: list[str], order_cols: list[Column], name: str) -> DataFrame:
+    """Number rows within ordinary groups with a window.
+
+    A hash of the group leads the partition key; grouping is unchanged, and
+    the sort under the window compares 8-byte prefixes instead of long keys.
+    """
+    keyed = df.withColumn("_gh", row_hash(group))
+    w = Window.partitionBy("_gh", *group).orderBy(*order_cols)
+    return keyed.withColumn(name, F.row_number().over(w).cast("bigint")).drop("_gh")
+
+
 def sequence_within(
     df: DataFrame,
     group: Sequence[str],
@@ -64,18 +76,17 @@ def sequence_within(
     group = list(group)
     order_cols = _order_cols(order)
     if max_rows is not None and max_rows <= hot_rows:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order_cols)).cast("bigint"))
+        return _windowed(df, group, order_cols, name)
     sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_group_rows"))
     hot = sizes.filter(F.col("_group_rows") > hot_rows).cache()
     stats = hot.agg(F.count(F.lit(1)).alias("groups"), F.sum("_group_rows").alias("rows")).first()
-    window = Window.partitionBy(*group).orderBy(*order_cols)
     if not stats["groups"]:
         hot.unpersist()
-        return df.withColumn(name, F.row_number().over(window).cast("bigint"))
+        return _windowed(df, group, order_cols, name)
 
     hot_keys = F.broadcast(hot.select(*group))
     cold = df.join(hot_keys, _null_safe(df, hot_keys, group), "left_anti")
-    cold = cold.withColumn(name, F.row_number().over(window).cast("bigint"))
+    cold = _windowed(cold, group, order_cols, name)
 
     members = df.join(hot_keys, _null_safe(df, hot_keys, group), "left_semi")
     parts = max(1, math.ceil(stats["rows"] / hot_rows))

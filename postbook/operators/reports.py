@@ -161,6 +161,18 @@ def balance_as_of_date(latest: DataFrame, as_of) -> DataFrame:
     )
 
 
+def ledger_balance_check(latest: DataFrame) -> DataFrame:
+    """Per label and commodity: the sum of all live amounts, which double entry keeps at zero.
+
+    A nonzero total points at an unbalanced transaction or a posting lost in a load.
+    """
+    return (
+        latest.groupBy("ledger_label", "ledger_commodity")
+        .agg(F.sum("ledger_amount").cast(TOTAL).alias("total"), F.count(F.lit(1)).alias("postings"))
+        .withColumn("balanced", F.coalesce(F.col("total") == 0, F.lit(False)))
+    )
+
+
 # Reference SQL (DuckDB dialect) for the reports above, over tables registered under their names.
 
 LATEST_VERSIONS_SQL = """
@@ -246,3 +258,9 @@ SELECT ledger_label, ledger_account, ledger_commodity, CAST(sum(ledger_amount) A
 FROM ({LATEST_LEDGER_SQL}) l WHERE ledger_date <= DATE '2020-12-31'
 GROUP BY ledger_label, ledger_account, ledger_commodity
 """
+
+LEDGER_BALANCE_CHECK_SQL = f"""
+SELECT ledger_label, ledger_commodity, CAST(sum(ledger_amount) AS DECIMAL(38,2)) AS total, count(*) AS postings,
+       coalesce(sum(ledger_amount) = 0, false) AS balanced
+FROM ({LATEST_LEDGER_SQL}) l GROUP BY ledger_label, ledger_commodity
+"""

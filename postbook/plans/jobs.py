@@ -94,6 +94,10 @@ def balance_as_of_date(spark: SparkSession, root: str) -> DataFrame:
     return reports.balance_as_of_date(_latest(_wh(spark, root)), DEFAULT_AS_OF_DATE)
 
 
+def ledger_balance_check(spark: SparkSession, root: str) -> DataFrame:
+    return reports.ledger_balance_check(_latest(_wh(spark, root)))
+
+
 # -- calendar --------------------------------------------------------------
 
 def date_bounds(spark: SparkSession, root: str) -> DataFrame:

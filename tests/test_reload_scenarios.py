@@ -118,3 +118,17 @@ def test_reloading_changes_nothing_and_stop_is_invisible(spark, tmp_path):
     assert stopped.tables().versions.count() == 1
     load.load_snapshots(spark, inputs, stopped, t0)
     assert sorted(map(tuple, load.history_table(stopped).collect()), key=repr) == before
+
+
+def test_compaction_keeps_history_and_applied_state(spark, tmp_path):
+    snaps = [("club", 1, BASE), ("club", 2, CASE_C)]
+    root = write_warehouse(spark, str(tmp_path / "wh"), snaps)
+    inputs = snapshots.Inputs.from_warehouse(Warehouse(spark, root))
+    t0 = F.lit(T0).cast("timestamp")
+    store = load.new_store(spark, root, str(tmp_path / "store"))
+    load.load_snapshots(spark, inputs, store, t0)
+    before = sorted(map(tuple, load.history_table(store).collect()), key=repr)
+    compacted = store.compact(str(tmp_path / "base2"), str(tmp_path / "store2"))
+    assert sorted(map(tuple, load.history_table(compacted).collect()), key=repr) == before
+    report = load.load_snapshots(spark, inputs, compacted, t0)
+    assert report.applied == 0

@@ -29,3 +29,15 @@ def test_known_bound_skips_the_size_check(spark):
     df = spark.createDataFrame([("a", 3), ("a", 1), ("b", 2)], "g string, o int")
     got = {(r.g, r.o): r.n for r in sequence_within(df, ["g"], ["o"], "n", max_rows=3).collect()}
     assert got == {("a", 1): 1, ("a", 3): 2, ("b", 2): 1}
+
+
+def test_entries_of_a_split_snapshot_do_not_depend_on_the_path(spark):
+    from postbook.operators.snapshots import number_entries
+
+    # Made-up register rows: one snapshot spread over three files, listed out of order.
+    rows = [("l", 1, f"exports/l/0001/f{f}.csv", r) for f in (2, 0, 1) for r in range(1, 400)]
+    df = spark.createDataFrame(rows, "ledger_label string, snapshot_seq bigint, export_file string, file_row bigint")
+    windowed = {(r.export_file, r.file_row): r.ledger_entry for r in number_entries(df).collect()}
+    split = {(r.export_file, r.file_row): r.ledger_entry for r in number_entries(df, hot_rows=50).collect()}
+    assert windowed == split
+    assert windowed[("exports/l/0001/f0.csv", 1)] == 1 and windowed[("exports/l/0001/f2.csv", 399)] == 3 * 399

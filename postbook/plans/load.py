@@ -131,8 +131,11 @@ def load_snapshots(
     tables = store.tables()
     inputs = snapshots.Inputs(inputs.manifests, inputs.register_rows, inputs.journal_xacts, tables.sources)
     todo = materialize(waiting_snapshots(inputs, store, superseded), "waiting")
-    plan = todo.groupBy("load_round").agg(F.count(F.lit(1)).alias("n"), F.max("row_count").alias("rows")).collect()
+    plan = todo.groupBy("load_round").agg(
+        F.count(F.lit(1)).alias("n"), F.max("row_count").alias("rows"), F.sum("row_count").alias("total")
+    ).collect()
     per_round = {r["load_round"]: r["n"] for r in plan}
+    rows_per_round = {r["load_round"]: r["total"] for r in plan}
     rounds = max(per_round, default=0)
     largest = max((r["rows"] for r in plan), default=0)
     # All rounds' postings are typed and numbered in one pass, stored by round.
@@ -168,7 +171,7 @@ def load_snapshots(
         load_id = store.new_load_id()
         snaps = todo.filter(F.col("load_round") == r)
         batch = all_postings.filter(F.col("load_round") == r).drop("load_round")
-        batch_rows = batch.count()
+        batch_rows = rows_per_round[r]
         new_sources = None
         if r == 1:
             new_sources = _small(_register_new(sources, snaps, load_time))

@@ -132,3 +132,21 @@ def test_compaction_keeps_history_and_applied_state(spark, tmp_path):
     assert sorted(map(tuple, load.history_table(compacted).collect()), key=repr) == before
     report = load.load_snapshots(spark, inputs, compacted, t0)
     assert report.applied == 0
+
+
+def test_history_as_of_each_version_is_that_snapshot(spark, tmp_path):
+    from postbook.operators import timetravel
+    from postbook.schemas import CONTENT
+
+    snaps = [("club", 1, BASE), ("club", 2, CASE_C), ("club", 3, BASE[:4] + at(DONOR, 13)), ("club", 4, BASE)]
+    root = write_warehouse(spark, str(tmp_path / "wh"), snaps)
+    inputs = snapshots.Inputs.from_warehouse(Warehouse(spark, root))
+    store = load.new_store(spark, root, str(tmp_path / "store"))
+    load.load_snapshots(spark, inputs, store, F.lit(T0).cast("timestamp"))
+    t = store.tables()
+    applied = {r.snapshot_seq: r.ledger_version for r in store.applied().collect()}
+    assert sorted(applied) == [1, 2, 3, 4] and all(v is not None for v in applied.values())
+    for seq, version in applied.items():
+        as_of = timetravel.postings_as_of_version(t.content, t.sources, version).select("ledger_line", *CONTENT)
+        batch = snapshots.snapshot_postings(inputs).filter(F.col("snapshot_seq") == seq).select("ledger_line", *CONTENT)
+        assert as_of.exceptAll(batch).count() == 0 and batch.exceptAll(as_of).count() == 0, seq

@@ -29,3 +29,17 @@ def test_history_scan_reads_only_needed_columns(spark):
     scan = [line for line in plan.split("\n") if "FileScan" in line and "ledger_content" in line][0]
     assert "ledger_payee" not in scan and "ledger_note" not in scan
     assert "isnull(version_to" in scan
+
+
+@pytest.mark.parametrize("name", ["monthly_balances", "number_entries", "diff_snapshots", "consolidate_sources"])
+def test_results_do_not_depend_on_partitioning(spark, name):
+    root = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for parts in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(sorted(map(tuple, getattr(jobs, name)(spark, root).collect()), key=repr))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]

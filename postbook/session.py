@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every ledger job relies on: UTC dates, exact decimals, adaptive plans.
 RECOMMENDED_CONF = {
@@ -48,6 +48,34 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/postbook/{name}-{uuid.uuid4().hex}"
 
 
+class Scratch:
+    """Intermediate tables of one job, in a new folder under the shared checkpoint folder.
+
+    ``save`` computes a DataFrame once and reads it back from Parquet, which cuts its
+    lineage and shows Spark its real size; executors can be lost without losing it.
+    Leaving the ``with`` block removes the folder, so results that outlive the block
+    must not read from it: return ``df.checkpoint()``, whose files Spark itself cleans up.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark = spark
+        self.path = scratch_path(spark, name)
+        self._count = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        self._count += 1
+        path = f"{self.path}/{self._count}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df, name: str = "stage", partition_by: tuple[str, ...] = ()):
     """Compute `df` once, write it as Parquet in the shared folder, and read it back.
 

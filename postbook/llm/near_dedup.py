@@ -82,7 +82,9 @@ def _alike(one: str, other: str, similarity: float) -> Column:
     return bits <= int(most) + 1
 
 
-def _sets(width: int):
+def shingle_bytes(width: int):
+    """A function of a text column: its sorted distinct shingle hashes, 8 bytes each."""
+
     @F.pandas_udf("binary")
     def sets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hasher = WordHasher()
@@ -100,7 +102,7 @@ def _shared(one: pd.Series, other: pd.Series) -> pd.Series:
     ], dtype="int64")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def confirmed_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full sets reach the similarity."""
     left = sets.select(F.col("member").alias("a"), F.col("shingles").alias("set_of_a"))
     right = sets.select(F.col("member").alias("b"), F.col("shingles").alias("set_of_b"))
@@ -145,7 +147,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
         members = scratch.save(members.join(sketches, "member"))
         sets = scratch.save(
             documents.withColumnRenamed("doc_id", "member").join(sketches.select("member"), "member")
-            .dropDuplicates(["member"]).select("member", _sets(width)("text").alias("shingles"))
+            .dropDuplicates(["member"]).select("member", shingle_bytes(width)("text").alias("shingles"))
         )
 
         centres = scratch.save(
@@ -157,7 +159,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
         tried = scratch.save(
             near.where(_alike("sketch", "centre_sketch", similarity)).select(F.col("member").alias("a"), "b").distinct()
         )
-        links = scratch.save(_confirmed(tried, sets, similarity))
+        links = scratch.save(confirmed_pairs(tried, sets, similarity))
 
         component = connected_components(links, scratch).withColumnRenamed("id", "member")
         labelled = scratch.save(
@@ -176,7 +178,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
             (F.col("component") != F.col("a_component")) & _alike("a_sketch", "sketch", similarity)
         )
         rest = rest.select("a", F.col("member").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-        more = scratch.save(_confirmed(rest, sets, similarity))
+        more = scratch.save(confirmed_pairs(rest, sets, similarity))
         if not more.isEmpty():
             component = connected_components(links.union(more), scratch).withColumnRenamed("id", "member")
         groups = scratch.save(

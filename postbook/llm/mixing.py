@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from postbook.llm.columns import unused_name
-from postbook.session import Scratch
+from postbook.session import checkpoint_root
 
 _MOST_PER_DRAW = 16.0
+_MOST_BROADCAST = 10_000  # sources; a row of rates takes less than a kilobyte
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.7) -> DataFrame:
@@ -35,7 +36,7 @@ def _poisson_steps(rate: Column) -> Column:
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, scratch: Scratch, volume: float = 1.0, seed: int = 1, into: str | None = None
+    docs: DataFrame, weights: DataFrame, volume: float = 1.0, seed: int = 1, into: str | None = None
 ) -> DataFrame:
     """Repeat documents so that sources reach their target weights, in random global order.
 
@@ -46,17 +47,20 @@ def mix_sources(
     Rows that agree in doc_id and text are repeated equally often.
     """
     size = F.sum(F.coalesce(F.char_length("text"), F.lit(0)) + 1).cast("double")
-    sizes = scratch.save(
+    checkpoint_root(docs.sparkSession)
+    sizes = (
         docs.groupBy("source").agg(size.alias("size"))
         .join(weights.select(F.col("source").alias("named"), F.col("weight").cast("double").alias("weight")),
-              F.col("source").eqNullSafe(F.col("named"))).drop("named").where("weight > 0")
+              F.col("source").eqNullSafe(F.col("named"))).drop("named").where("weight > 0").checkpoint()
     )
     total, weight = docs.agg(size).first()[0] or 0.0, sizes.agg(F.sum("weight")).first()[0] or 1.0
+    few = sizes.count() <= _MOST_BROADCAST
     rate, draws = F.col("rate"), F.ceil(F.col("rate") / _MOST_PER_DRAW).cast("int")
     key, steps, parts, copies, order = (unused_name(docs, x) for x in ("mixed_source", "steps", "draws", "copies", "place"))
-    rates = scratch.save(
+    rates = (
         sizes.select(F.col("source").alias(key), (F.col("weight") / weight * volume * total / F.col("size")).alias("rate"))
         .select(key, draws.alias(parts), _poisson_steps(rate / draws).alias(steps))
+        .checkpoint()
     )
 
     def draw(number: Column) -> Column:
@@ -69,7 +73,7 @@ def mix_sources(
     count = F.aggregate(F.sequence(F.lit(1), F.col(parts)), F.lit(0), lambda done, number: done + draw(number))
     copy = into or unused_name(docs, "copy")
     mixed = (
-        docs.join(rates, F.col("source").eqNullSafe(F.col(key))).withColumn(copies, count).where(F.col(copies) > 0)
+        docs.join(F.broadcast(rates) if few else rates, F.col("source").eqNullSafe(F.col(key))).withColumn(copies, count).where(F.col(copies) > 0)
         .select(*[docs[name] for name in docs.columns], F.explode(F.sequence(F.lit(1), F.col(copies))).alias(copy))
         .withColumn(order, F.xxhash64("doc_id", "text", F.lit(seed + 1), copy))
     )

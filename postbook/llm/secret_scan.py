@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from postbook.llm.columns import unused_name
-from postbook.session import Scratch
+from postbook.session import checkpoint_root
 
 LEDGER = "blob binary, rule string, version int, spans array<struct<start:bigint,end:bigint>>"
 
@@ -96,13 +96,14 @@ def scan_new_blobs(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES
 
 
 def with_secrets(
-    docs: DataFrame, ledger: str, scratch: Scratch, into: str = "secrets", rules: tuple[Rule, ...] = RULES
+    docs: DataFrame, ledger: str, into: str = "secrets", rules: tuple[Rule, ...] = RULES
 ) -> DataFrame:
     """`docs` with the spans that the rules find in each text, as array<struct<start, end, rule>> `into`.
 
     The array is ordered by start, then by the order of the rules.  Texts that the ledger knows
-    are not scanned again.  Null texts count as empty and have no spans; all rows and columns stay.
+    are not scanned again, and the result does not read it any more.  Null texts count as empty and have no spans; all rows and columns stay.
     """
+    checkpoint_root(docs.sparkSession)
     scan_new_blobs(docs, ledger, rules)
     order = F.array(*[F.lit(rule.name) for rule in rules])
     current = " OR ".join(f"(rule = '{rule.name}' AND version = {rule.version})" for rule in rules)
@@ -115,7 +116,7 @@ def with_secrets(
                                                    "span.end", "rule")))
     kept = F.transform(ordered, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["rule"].alias("rule")))
     key = unused_name(docs, "blob")
-    hits = scratch.save(hits.groupBy(F.col("blob").alias(key)).agg(kept.alias(into)))
+    hits = hits.groupBy(F.col("blob").alias(key)).agg(kept.alias(into)).checkpoint()
     none = F.array().cast("array<struct<start:bigint,end:bigint,rule:string>>")
     return (
         docs.withColumn(key, _blob("text")).join(hits, key, "left").drop(key)

@@ -9,8 +9,9 @@ linear in the number of documents, however large a group of copies is:
 2. documents with equal sets form one class and go on as one member;
 3. within each band bucket, members are compared with the bucket's most central member,
    first by sketch, then exactly on the full sets, and the links give components;
-4. members that stay outside their bucket's central component are compared by sketch with
-   every other member of the bucket, and confirmed exactly, so chains are not lost.
+4. members that stay outside their bucket's central component are held against every other
+   member of the bucket, so chains are not lost: by sketch, then by how both differ from the
+   centre, which is little for members of a large group, so only true links come out.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ SAMPLES = 256
 SKETCH_BITS = 512
 BANDS, BAND_ROWS = 20, 5  # a pair at similarity 0.8 shares no band in 4 of 10,000 cases
 SKETCH_SLACK = 0.14  # four standard deviations of the sketch's estimate
+_MOST_BROADCAST = 2_000_000  # ids, 8 bytes each
 
 _SIGNATURE = "n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"
 
@@ -94,25 +96,45 @@ def shingle_bytes(width: int):
     return sets
 
 
-def _shared(one: pd.Series, other: pd.Series) -> pd.Series:
-    """Number of shingles that two sets share."""
-    return pd.Series([
-        len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
-        for a, b in zip(one, other)
-    ], dtype="int64")
+def _overlap(one: pd.Series, other: pd.Series) -> pd.DataFrame:
+    """How many shingles two sets share, what the first lacks of the other, and what it adds."""
+    rows = []
+    for a, b in zip(one, other):
+        a, b = np.frombuffer(a, np.int64), np.frombuffer(b, np.int64)
+        shared = np.intersect1d(a, b, assume_unique=True)
+        rows.append((len(shared), np.setdiff1d(b, shared, assume_unique=True), np.setdiff1d(a, shared, assume_unique=True)))
+    return pd.DataFrame(rows, columns=["shared", "lacks", "adds"])
 
 
-def confirmed_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the similarity."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the sizes of their full sets, the number of shingles they share,
+    and the shingles that a lacks and adds."""
     left = sets.select(F.col("member").alias("a"), F.col("shingles").alias("set_of_a"))
     right = sets.select(F.col("member").alias("b"), F.col("shingles").alias("set_of_b"))
-    count_shared = F.pandas_udf(_shared, "long")
-    shared = pairs.join(left, "a").join(right, "b").select(
-        "a", "b", ((F.length("set_of_a") + F.length("set_of_b")) / 8).cast("long").alias("both"),
-        count_shared("set_of_a", "set_of_b").alias("shared"),
-    )
-    percent = round(similarity * 100)
-    return shared.where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared"))).select("a", "b")
+    overlap = F.pandas_udf(_overlap, "shared long, lacks array<long>, adds array<long>")
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", (F.length("set_of_a") / 8).cast("long").alias("size_a"),
+        (F.length("set_of_b") / 8).cast("long").alias("size_b"), overlap("set_of_a", "set_of_b").alias("o"),
+    ).select("a", "b", "size_a", "size_b", "o.*")
+
+
+def _similar(shared: Column, size_a: Column, size_b: Column, similarity: float) -> Column:
+    return 100 * shared >= round(similarity * 100) * (size_a + size_b - shared)
+
+
+def confirmed_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose full sets (member, shingles) reach the similarity."""
+    found = _similar(F.col("shared"), F.col("size_a"), F.col("size_b"), similarity)
+    return _compared(pairs, sets).where(found).select("a", "b")
+
+
+def _similar_by_centre(one: Column, other: Column, similarity: float) -> Column:
+    """Whether two sets are similar, from how each differs from a common third; null if unknown."""
+    lacks = F.size(one["lacks"]) + F.size(other["lacks"]) - F.size(F.array_intersect(one["lacks"], other["lacks"]))
+    centre = one["shared"] + F.size(one["lacks"])
+    shared = centre - lacks + F.size(F.array_intersect(one["adds"], other["adds"]))
+    known = one.isNotNull() & other.isNotNull()
+    return F.when(known, _similar(shared, one["size_a"], other["size_a"], similarity))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -145,8 +167,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
         weights = members.groupBy("member").agg(F.sum("size").alias("weight"))
         sketches = scratch.save(classes.select("member", "sketch").join(weights, "member"))
         members = scratch.save(members.join(sketches, "member"))
+        wanted = sketches.select("member")
+        if wanted.count() <= _MOST_BROADCAST:
+            wanted = F.broadcast(wanted)
         sets = scratch.save(
-            documents.withColumnRenamed("doc_id", "member").join(sketches.select("member"), "member")
+            documents.withColumnRenamed("doc_id", "member").join(wanted, "member")
             .dropDuplicates(["member"]).select("member", shingle_bytes(width)("text").alias("shingles"))
         )
 
@@ -159,23 +184,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
         tried = scratch.save(
             near.where(_alike("sketch", "centre_sketch", similarity)).select(F.col("member").alias("a"), "b").distinct()
         )
-        links = scratch.save(confirmed_pairs(tried, sets, similarity))
+        compared = scratch.save(_compared(tried, sets))
+        found = _similar(F.col("shared"), F.col("size_a"), F.col("size_b"), similarity)
+        links = compared.where(found).select("a", "b")
 
         component = connected_components(links, scratch).withColumnRenamed("id", "member")
+        # Members that were compared with their bucket's centre are known by what they lack and
+        # add, so two of them are compared exactly without their full sets.
+        own = F.struct("size_a", "shared", "lacks", "adds").alias("versus")
+        to_centre = compared.select(F.col("a").alias("member"), "b", own)
         labelled = scratch.save(
-            members.join(component, "member", "left")
-            .select("bucket", "member", "sketch", F.coalesce("component", "member").alias("component"))
+            members.select("bucket", "member", "sketch").join(centres.select("bucket", "b"), "bucket")
+            .join(to_centre, ["member", "b"], "left").join(component, "member", "left")
+            .select("bucket", "member", "b", "sketch", "versus", F.coalesce("component", "member").alias("component"))
         )
-        centre_component = labelled.join(
-            centres.select("bucket", F.col("b").alias("member")), ["bucket", "member"]
-        ).select("bucket", F.col("component").alias("central"))
+        central = scratch.save(labelled.where("member = b").select("bucket", F.col("component").alias("central")))
         outside = scratch.save(
-            labelled.join(scratch.save(centre_component), "bucket").where("component != central")
+            labelled.join(central, "bucket").where("component != central")
             .select("bucket", F.col("member").alias("a"), F.col("sketch").alias("a_sketch"),
-                    F.col("component").alias("a_component"))
+                    F.col("versus").alias("a_versus"), F.col("component").alias("a_component"))
         )
-        rest = outside.join(labelled, "bucket").where(
+        rest = outside.join(labelled.where("member != b"), "bucket").where(
             (F.col("component") != F.col("a_component")) & _alike("a_sketch", "sketch", similarity)
+            & F.coalesce(_similar_by_centre(F.col("versus"), F.col("a_versus"), similarity), F.lit(True))
         )
         rest = rest.select("a", F.col("member").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
         more = scratch.save(confirmed_pairs(rest, sets, similarity))

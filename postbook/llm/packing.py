@@ -12,6 +12,9 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import lru_cache, partial
+from itertools import compress
+from operator import is_
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,8 @@ from pyspark.sql import DataFrame
 WINDOW = 2048
 END_ID = 1
 OPEN_WINDOWS = 4096  # most windows that a packer holds open
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 800_000  # per worker process
+_IS_NONE = partial(is_, None)
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPECIAL = "<|endoftext|>"
 
@@ -44,31 +48,46 @@ class TokenIds:
         self.encoding = tiktoken.Encoding(
             "ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={_SPECIAL: len(ranks)}
         )
-        self.words: dict[str, bytes | None] = {}
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-
-    def _word(self, word: str) -> bytes | None:
-        """Ids of a space and the word; None where white space meets the space."""
-        if not word or word[0].isspace() or word[-1].isspace():
+        self.lengths = np.zeros(len(ranks) + 1, np.int64)
+        self.lengths[list(ranks.values())] = [len(token) for token in ranks]
+        self.lengths[len(ranks)] = len(_SPECIAL)
+        self.words: dict[str, bytes] = {}
+
+    def _encoded(self, text: str) -> np.ndarray:
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4")
+
+    def _pieces(self, words: list[str]) -> list[bytes] | None:
+        """Ids of each word with the space before it, encoded in one go and cut at the words'
+        byte lengths.  None if white space meets a space: then ids depend on what is around."""
+        if any(not word or word[0].isspace() or word[-1].isspace() for word in words):
             return None
-        return self.whole(" " + word)
+        found = self._encoded(" " + " ".join(words))
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        cuts = (4 * (np.searchsorted(np.cumsum(self.lengths[found]), ends) + 1)).tolist()
+        ids = found.tobytes()
+        return [ids[start:end] for start, end in zip([0, *cuts], cuts)]
 
     def of(self, text: str | None) -> bytes:
         first, *rest = (text or "").split(" ")
         if not rest or first[-1:].isspace():
-            return self.whole(text or "")
-        words = self.words
-        if len(words) > _CACHED_WORDS:
-            words.clear()
-        for word in rest:
-            if word not in words:
-                words[word] = self._word(word)
-        try:
-            return self.whole(first) + b"".join([words[word] for word in rest])
-        except TypeError:
-            return self.whole(text)
+            return self._encoded(text or "").tobytes()
+        found = list(map(self.words.get, rest))
+        places = list(compress(range(len(found)), map(_IS_NONE, found))) if None in found else []
+        if places:
+            new = self._pieces([rest[place] for place in places])
+            if new is None:
+                return self._encoded(text).tobytes()
+            for place, ids in zip(places, new):
+                found[place] = ids
+                if len(self.words) < _CACHED_WORDS:
+                    self.words[rest[place]] = ids
+        return self._encoded(first).tobytes() + b"".join(found)
+
+
+@lru_cache(maxsize=1)
+def _token_ids(rank_file: str) -> TokenIds:
+    """One per worker process, so that later tasks find the words of earlier ones."""
+    return TokenIds(rank_file)
 
 
 class SumOfSquaresPacker:
@@ -172,7 +191,7 @@ def pack_documents(
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TokenIds(rank_file)
+        tokens = _token_ids(rank_file)
         end = np.array([end_id], "<u4").tobytes()
         packer = SumOfSquaresPacker(window, TaskContext.get().partitionId() << 40)
         rows: list[tuple] = []

@@ -21,6 +21,7 @@ from postbook.llm.words import WordHasher
 
 SAMPLE = 10_000  # most positive, and most unlabelled, documents that a model is fitted on
 _CLASSES = 12
+_MEASURES = _CLASSES * _CLASSES + 5
 
 
 def _byte_classes() -> np.ndarray:
@@ -38,7 +39,7 @@ def text_shapes(texts: Sequence[str | None]) -> np.ndarray:
     follow each other, how often words repeat, word length and size.  Empty texts give zeros
     but for their size."""
     classes, hasher = _byte_classes(), WordHasher()
-    shapes = np.zeros((len(texts), _CLASSES * _CLASSES + 5), np.float32)
+    shapes = np.zeros((len(texts), _MEASURES), np.float32)
     for row, text in enumerate(texts):
         letters = classes[np.frombuffer((text or "").encode(), np.uint8)]
         if len(letters) > 1:
@@ -119,15 +120,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", sa
     positives = _sampled_shapes(docs, known.where(F.col(label) == 1).select("doc_id", label), label, sample)
     everything = _sampled_shapes(docs, docs.select("doc_id", F.lit(0).alias(label)), label, sample)
     if not len(positives) or not len(everything):
-        width = _CLASSES * _CLASSES + 5
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), float(np.log(prior / (1 - prior))), prior)
+        even = float(np.log(prior / (1 - prior)))
+        return QualityModel(np.zeros(_MEASURES), np.ones(_MEASURES), np.zeros(_MEASURES), even, prior)
     return fit_positive_unlabelled(positives, everything, prior)
 
 
 def _sampled_shapes(docs: DataFrame, labels: DataFrame, label: str, sample: int) -> np.ndarray:
     shape = F.pandas_udf(lambda texts: pd.Series([x.tobytes() for x in text_shapes(texts)], dtype=object), "binary")
     rows = labelled_sample(docs, labels, label, sample).select(shape("text").alias("shape")).toPandas()
-    return np.frombuffer(b"".join(rows["shape"]), np.float32).reshape(len(rows), -1).astype(np.float64)
+    return np.frombuffer(b"".join(rows["shape"]), np.float32).reshape(-1, _MEASURES).astype(np.float64)
 
 
 def quality_score(text: str, model: QualityModel) -> Column:

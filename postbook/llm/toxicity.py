@@ -19,17 +19,20 @@ from postbook.llm.words import PUNCTUATION, WordHasher, mixed
 
 SAMPLE = 15_000  # most labelled documents that a model is fitted on
 SLOTS = 1 << 22
+STEMS = (5, 7)  # bytes
 
 
 def text_features(texts) -> Iterator[np.ndarray]:
-    """The distinct feature slots of each whole text: single words, neighbouring words, and
-    words with one word between them.  Case and punctuation do not count."""
-    hasher = WordHasher(PUNCTUATION)
-    for hashes, bounds in hasher.runs(texts):
+    """The distinct feature slots of each whole text: single words and their stems, neighbouring
+    words, and words with one word between them.  Case and punctuation do not count."""
+    whole = WordHasher(PUNCTUATION).runs(texts)
+    stems = [WordHasher(PUNCTUATION, stem).runs(texts) for stem in STEMS]
+    for (hashes, bounds), *stemmed in zip(whole, *stems):
         pairs = mixed(hashes[:-1] * np.uint64(3) + hashes[1:])
         skips = mixed(hashes[:-2] * np.uint64(5) + hashes[2:])
         for start, end in zip(bounds[:-1], bounds[1:]):
-            found = np.concatenate((hashes[start:end], pairs[start : max(end - 1, start)], skips[start : max(end - 2, start)]))
+            short = [words[start:end] + np.uint64(length) for length, (words, _) in zip(STEMS, stemmed)]
+            found = np.concatenate((*short, hashes[start:end], pairs[start : max(end - 1, start)], skips[start : max(end - 2, start)]))
             yield np.unique(found % np.uint64(SLOTS)).astype(np.int64)
 
 
@@ -52,7 +55,7 @@ class ToxicityModel:
 class FtrlProximal:
     """Online logistic regression with per-coordinate rates and L1 and L2 terms; the last slot is the bias."""
 
-    def __init__(self, slots: int, alpha: float = 2.0, beta: float = 1.0, l1: float = 4.0, l2: float = 0.0) -> None:
+    def __init__(self, slots: int, alpha: float = 2.0, beta: float = 1.0, l1: float = 10.0, l2: float = 0.0) -> None:
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.pull = np.zeros(slots + 1)
         self.squares = np.zeros(slots + 1)
@@ -63,28 +66,32 @@ class FtrlProximal:
         limit = np.where(at == self.bias_slot, 0.0, self.l1)
         return np.where(np.abs(pull) <= limit, 0.0, (np.sign(pull) * limit - pull) / rate)
 
-    def learn(self, features: np.ndarray, label: int) -> None:
+    def learn(self, features: np.ndarray, label: int, importance: float = 1.0) -> None:
         at = np.append(features, self.bias_slot)
         weights = self.weights(at)
         slope = 1 / (1 + np.exp(-np.clip(weights.sum(), -30, 30))) - label
+        slope *= importance
         sigma = (np.sqrt(self.squares[at] + slope**2) - np.sqrt(self.squares[at])) / self.alpha
         self.pull[at] += slope - sigma * weights
         self.squares[at] += slope**2
 
 
-def fit_ftrl(examples: list[tuple[np.ndarray, int]], passes: int = 5) -> ToxicityModel:
+def fit_ftrl(examples: list[tuple[np.ndarray, int]], passes: int = 8) -> ToxicityModel:
     """Learn from (features, label) pairs in their order, `passes` times.
 
     Features of fewer than three examples say nothing about other texts and are left out.
+    Toxic examples are rare, so each counts for more, by the square root of the classes' ratio.
     """
     seen = np.zeros(SLOTS, np.int32)
     for features, _ in examples:
         seen[features] += 1
     examples = [(features[seen[features] > 2], label) for features, label in examples]
+    toxic = sum(label for _, label in examples)
+    importance = np.sqrt((len(examples) - toxic) / toxic) if toxic else 1.0
     learner = FtrlProximal(SLOTS)
     for _ in range(passes):
         for features, label in examples:
-            learner.learn(features, label)
+            learner.learn(features, label, importance if label else 1.0)
     touched = np.flatnonzero(learner.pull[:-1])
     weights = learner.weights(touched)
     bias = float(learner.weights(np.array([learner.bias_slot]))[0])

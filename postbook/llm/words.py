@@ -27,9 +27,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class WordHasher:
-    """Hashes the words of texts, given the bytes that separate words (line feed is one)."""
+    """Hashes the words of texts, given the bytes that separate words (line feed is one).
 
-    def __init__(self, separators: bytes = SPACES) -> None:
+    With `stem`, only the first so many bytes of each word count, so inflected forms agree.
+    """
+
+    def __init__(self, separators: bytes = SPACES, stem: int | None = None) -> None:
+        self.stem = stem
         self.codes = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
         self.codes[np.frombuffer(separators, np.uint8)] = 0
         self._grow(_RUN_BYTES)
@@ -65,6 +69,13 @@ class WordHasher:
         bounds = np.concatenate(([0], np.searchsorted(starts, ends)))
         if not len(starts):
             return np.empty(0, np.uint64), bounds
+        if self.stem:
+            ends = np.flatnonzero(inside & ~np.concatenate((inside[1:], [False]))) + 1
+            cut = np.minimum(starts + self.stem, ends)
+            steps = np.zeros(len(codes) + 1, np.int8)
+            steps[starts] = 1
+            steps[cut] -= 1
+            codes = codes * (np.cumsum(steps[:-1], dtype=np.int8) > 0)
         sums = np.add.reduceat(codes * self.powers[: len(codes)], starts)
         return mixed(sums * self.inverses[starts]), bounds
 

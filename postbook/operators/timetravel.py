@@ -83,6 +83,10 @@ def history_events(content: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+# Rows closed no later than they were opened were never live.
+_EVER_LIVE = "version_to IS NULL OR version_to > version_from"
+
+
 def _known_versions(versions: DataFrame, sources: DataFrame) -> DataFrame:
     return versions.join(sources.select("source_id", "ledger_label"), "source_id").select(
         "source_id", "ledger_label", "ledger_version", "created_on"
@@ -133,7 +137,7 @@ def back_dated_changes(content: DataFrame, sources: DataFrame, versions: DataFra
 def balance_history_by_version(content: DataFrame, sources: DataFrame, versions: DataFrame) -> DataFrame:
     """Balance and posting count per account and commodity after every version of each source."""
     keys = ["source_id", "ledger_account", "ledger_commodity"]
-    events = history_events(content, "ledger_account", "ledger_commodity")
+    events = history_events(content.filter(_EVER_LIVE), "ledger_account", "ledger_commodity")
     deltas = events.groupBy(*keys, "ledger_version").agg(
         F.sum(F.col("opened") - F.col("closed")).alias("d_rows"),
         F.sum("signed_amount").alias("d_amount"),
@@ -171,9 +175,12 @@ def balance_history_by_version(content: DataFrame, sources: DataFrame, versions:
 def history_counts(content: DataFrame, versions: DataFrame) -> DataFrame:
     """For every version: postings of its source live just after it, and postings it retired."""
     deltas = (
-        history_events(content)
+        history_events(content.withColumn("ever_live", F.expr(_EVER_LIVE)), "ever_live")
         .groupBy("source_id", "ledger_version")
-        .agg(F.sum(F.col("opened") - F.col("closed")).alias("d_rows"), F.sum("closed").alias("closed"))
+        .agg(
+            F.sum(F.when(F.col("ever_live"), F.col("opened") - F.col("closed")).otherwise(0)).alias("d_rows"),
+            F.sum("closed").alias("closed"),
+        )
     )
     grid = versions.filter(F.col("source_id").isNotNull()).select("source_id", "ledger_version")
     stacked = grid.select(

@@ -9,6 +9,7 @@ take them as arguments.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from postbook.operators import (
     typing,
 )
 from postbook.plans import load, refresh
-from postbook.session import materialize, scratch_path
+from postbook.session import checkpoint_root, materialize, scratch_path
 from postbook.sources import journal, register
 from postbook.streaming import manifests
 from postbook.sources.warehouse import Warehouse
@@ -196,7 +197,8 @@ def type_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_values(spark: SparkSession, root: str) -> DataFrame:
-    return typing.quarantine_bad_values(read_register(spark, root))
+    """Unparseable fields with their reasons, from the side table that they are written to."""
+    return materialize(typing.quarantine_bad_values(read_register(spark, root)), "quarantine")
 
 
 def number_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -332,6 +334,7 @@ def removed_postings(spark: SparkSession, root: str) -> DataFrame:
 def _run_load(spark: SparkSession, root: str, **options) -> DataFrame:
     store = load.new_store(spark, root, scratch_path(spark, "store"))
     load.load_snapshots(spark, snapshots.Inputs.from_warehouse(_wh(spark, root)), store, _utc(DEFAULT_LOAD_TIME), **options)
+    refresh.refresh_reports(spark, store.tables(), f"{store.path}/reports")
     return load.history_table(store)
 
 
@@ -476,9 +479,17 @@ def diff_consecutive_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 # -- store maintenance -----------------------------------------------------
 
+def reports_folder(spark: SparkSession, root: str) -> str:
+    """Where the published reports of the store at `root` lie."""
+    return f"{checkpoint_root(spark)}/postbook/reports-{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+
+
 def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Recompute the four reports from the store at `root` into a new scratch folder."""
-    return refresh.refresh_reports(spark, _wh(spark, root).store(), scratch_path(spark, "reports"))
+    """Recompute the four reports from the store at `root` and publish them in that store's own folder.
+
+    The folder depends on `root` alone, so a later refresh replaces what readers see, in any session.
+    """
+    return refresh.refresh_reports(spark, _wh(spark, root).store(), reports_folder(spark, root))
 
 
 def _write_store(spark: SparkSession, tables) -> DataFrame:

@@ -121,6 +121,7 @@ def read_register_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(schema)
         .option("basePath", path)
         .option("multiLine", "true")
+        .option("lineSep", "\n")  # else Spark takes a file's first line break, which may lie inside a field
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "\u0001")

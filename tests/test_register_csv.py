@@ -1,5 +1,7 @@
 """Register rows written as CSV files and read back are unchanged, awkward text included."""
 
+import pytest
+
 from postbook.schemas import REGISTER_ROWS
 from postbook.sources import register
 
@@ -21,6 +23,14 @@ def test_round_trip_keeps_awkward_text(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
+@pytest.mark.parametrize("line_break", ["\r\n", "\r", "\n"])
+def test_first_line_break_inside_a_field(spark, tmp_path, line_break):
+    # Made-up rows: the file's first line break lies inside a note.
+    rows = [("exports/a/0001/r.csv", n, "1", "2016/01/05", "p", "a", "$", "1", "true", "false", f"x{line_break}y", "1", "") for n in (1, 2)]
+    register.write_register_csv(spark.createDataFrame(rows, REGISTER_ROWS), str(tmp_path / "csv"))
+    assert sorted(map(tuple, register.read_register_csv(spark, str(tmp_path / "csv")).collect())) == rows
+
+
 def test_file_stats_count_line_feeds_and_bytes(spark):
     rows = [
         ("exports/a/0001/r.csv", 1, "1", "d", "é", "a", "$", "1", "t", "f", "x\ny", "1", None),

@@ -21,7 +21,7 @@ from postbook.llm.folds import labelled_sample
 from postbook.llm.words import mixed
 
 UNKNOWN = "und"
-SAMPLE = 12_000  # most labelled documents that a model is fitted on
+SAMPLE = 3_000  # most labelled documents that a model is fitted on
 SLOTS = 1 << 13
 _RUN_CHARACTERS = 1 << 19
 

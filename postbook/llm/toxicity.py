@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from postbook.llm.folds import labelled_sample
 from postbook.llm.words import PUNCTUATION, WordHasher, mixed
 
-SAMPLE = 15_000  # most labelled documents that a model is fitted on
+SAMPLE = 8_000  # most labelled documents that a model is fitted on
 SLOTS = 1 << 22
 STEMS = (5, 7)  # bytes
 
@@ -113,7 +113,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sam
         .select("doc_id", "label", F.pandas_udf(encoded, "binary")("text").alias("features")).toPandas()
     )
     rows = rows.sort_values("doc_id", key=lambda ids: mixed(ids.to_numpy(np.uint64)), kind="stable")
-    return fit_ftrl([(np.frombuffer(x, np.int32).astype(np.int64), y) for x, y in zip(rows["features"], rows["label"])])
+    return fit_ftrl([(np.frombuffer(x, np.int32), y) for x, y in zip(rows["features"], rows["label"])])
 
 
 def toxicity_score(text: str, model: ToxicityModel) -> Column:

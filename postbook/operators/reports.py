@@ -152,6 +152,54 @@ def fiscal_year_balances(summary: DataFrame, end_month: int) -> DataFrame:
     return years.select(*keys, "fiscal_year", "movement", F.sum("movement").over(w).cast(TOTAL).alias("closing_balance"))
 
 
+def trial_balance_by_fiscal_period(latest: DataFrame, end_month: int, months: int = 3) -> DataFrame:
+    """Opening and closing balance, debits and credits of every account at each fiscal period end.
+
+    The fiscal year ends in month `end_month` (1..12) and has periods of `months` months (1, 3,
+    6 or 12).  Each (label, account, commodity) runs from its first period with a posting to
+    the label's last, quiet periods included.  Missing amounts count as 0; postings without a
+    date are left out.
+    """
+    if not 1 <= end_month <= 12 or months not in (1, 3, 6, 12):
+        raise ValueError("end_month must be between 1 and 12, months 1, 3, 6 or 12")
+    keys = ["ledger_label", "ledger_account", "ledger_commodity"]
+    start = end_month % 12  # the fiscal year's first month, counted from 0
+    month = F.year("ledger_date") * 12 + F.month("ledger_date") - 1
+    amount = F.col("ledger_amount")
+    moves = (
+        latest.where("ledger_date IS NOT NULL")
+        .groupBy(*keys, F.floor((month - start) / months).cast("int").alias("period"))
+        .agg(
+            F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0)).cast(TOTAL).alias("debits"),
+            F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0)).cast(TOTAL).alias("credits"),
+        )
+    )
+    last = moves.groupBy("ledger_label").agg(F.max("period").alias("last_period"))
+    in_order = Window.partitionBy(*keys).orderBy("period")
+    until = F.coalesce(F.lead("period").over(in_order) - 1, F.col("last_period"))
+    balances = moves.join(last, "ledger_label").select(
+        *keys, F.col("period").alias("active"), "debits", "credits",
+        F.sum(F.col("debits") + F.col("credits")).over(in_order).cast(TOTAL).alias("closing_balance"), until.alias("until"),
+    )
+    periods = balances.withColumn("period", F.explode(F.sequence("active", "until")))
+
+    def moved(name: str):
+        return F.when(F.col("period") == F.col("active"), F.col(name)).otherwise(F.lit(0)).cast(TOTAL)
+
+    end = F.col("period") * months + start + months - 1
+    year_end = F.floor(F.col("period") * months / 12) * 12 + start + 11
+    return periods.select(
+        *keys,
+        F.floor(year_end / 12).cast("int").alias("fiscal_year"),
+        (F.pmod("period", F.lit(12 // months)) + 1).cast("int").alias("fiscal_period"),
+        F.last_day(F.make_date(F.floor(end / 12).cast("int"), (end % 12 + 1).cast("int"), F.lit(1))).alias("period_end"),
+        (F.col("closing_balance") - moved("debits") - moved("credits")).cast(TOTAL).alias("opening_balance"),
+        moved("debits").alias("debits"),
+        moved("credits").alias("credits"),
+        "closing_balance",
+    )
+
+
 def balance_as_of_date(latest: DataFrame, as_of) -> DataFrame:
     """Trial balance on a date: balance and posting count per label, account and commodity."""
     return (

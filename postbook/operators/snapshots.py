@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postbook.functions.stats import stat_value
@@ -204,6 +204,31 @@ def resolve_source_ids(postings: DataFrame, sources: DataFrame) -> DataFrame:
     return postings.join(sources.select("ledger_label", "source_id"), "ledger_label")
 
 
+def stale_sources(manifests: DataFrame, sources: DataFrame, moment: Column, max_age: int) -> DataFrame:
+    """Labels whose newest announced snapshot is more than `max_age` days older than `moment`.
+
+    The newest snapshot has the label's highest sequence; its age counts from its latest export
+    time, or from its first arrival where no manifest states one.  Known sources that never
+    announced a snapshot are listed too, without an age.
+    """
+    announced = manifests.groupBy("ledger_label", "snapshot_seq").agg(
+        F.coalesce(F.max("exported_at"), F.min("arrived_at")).alias("last_exported")
+    )
+    newest = announced.groupBy("ledger_label").agg(
+        F.max("snapshot_seq").alias("snapshot_seq"), F.max_by("last_exported", "snapshot_seq").alias("last_exported")
+    )
+    known = sources.select("ledger_label", F.lit(True).alias("is_loaded"))
+    day = 24 * 60 * 60 * 1_000_000
+    age = F.unix_micros(moment) - F.unix_micros("last_exported")
+    return newest.join(known, "ledger_label", "full").where((age > max_age * day) | F.col("last_exported").isNull()).select(
+        "ledger_label",
+        F.col("snapshot_seq").cast("long").alias("snapshot_seq"),
+        "last_exported",
+        F.floor(age / day).cast("int").alias("age_days"),
+        F.coalesce("is_loaded", F.lit(False)).alias("is_loaded"),
+    )
+
+
 def source_status(inputs: Inputs, versions: DataFrame, content: DataFrame) -> DataFrame:
     """One status line per label known to the store or announced in a manifest."""
     sources = inputs.sources

@@ -39,6 +39,9 @@ DEFAULT_AS_OF_TIME = dt.datetime(2021, 1, 1, 0, 0, 0)
 DEFAULT_AS_OF_DATE = dt.date(2020, 12, 31)
 # Month in which the fiscal year ends.
 DEFAULT_FISCAL_YEAR_END = 6
+# Moment at which exports are checked, and the age in days beyond which they are stale.
+DEFAULT_STALE_TIME = dt.datetime(2025, 10, 1, 0, 0, 0)
+DEFAULT_STALE_DAYS = 90
 # Source removed by the deletion jobs.
 DEFAULT_DELETE_LABEL = "hub-general"
 
@@ -91,6 +94,10 @@ def fiscal_year_balances(spark: SparkSession, root: str) -> DataFrame:
     return reports.fiscal_year_balances(monthly_summary(spark, root), DEFAULT_FISCAL_YEAR_END)
 
 
+def trial_balance_by_fiscal_period(spark: SparkSession, root: str) -> DataFrame:
+    return reports.trial_balance_by_fiscal_period(_latest(_wh(spark, root)), DEFAULT_FISCAL_YEAR_END)
+
+
 def balance_as_of_date(spark: SparkSession, root: str) -> DataFrame:
     return reports.balance_as_of_date(_latest(_wh(spark, root)), DEFAULT_AS_OF_DATE)
 
@@ -249,6 +256,11 @@ def source_status(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.source_status(snapshots.Inputs.from_warehouse(w), w.ledger_versions, w.ledger_content)
 
 
+def stale_sources(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return snapshots.stale_sources(w.export_manifests, w.ledger_sources, _utc(DEFAULT_STALE_TIME), DEFAULT_STALE_DAYS)
+
+
 def register_file_stats(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return register.register_file_stats(w.register_rows, w.export_manifests)
@@ -465,6 +477,11 @@ def eliminate_transfers(spark: SparkSession, root: str) -> DataFrame:
     return transfers.eliminate_transfers(_latest_keyed(w), w.org_links)
 
 
+def transfer_imbalance_by_link(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return transfers.transfer_imbalance_by_link(_latest_keyed(w), w.org_links)
+
+
 def diff_consecutive_snapshots(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     inputs = snapshots.Inputs.from_warehouse(w)

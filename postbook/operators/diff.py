@@ -7,11 +7,9 @@ NULL-safe.  Round 1 pairs the i-th batch row (by entry) with the i-th live row
 (line, entry) with live rows by (line, version_from, entry): those *moved*.
 Remaining batch rows are *new*, remaining live rows *removed*.
 
-Both sides are ranked in one pass per round; the first min(batch, live)
-copies of a group on each side are the matched ones.  Groups that may hold
-many copies are ranked with the skew-safe numbering (`sequence_within`), and
-every join key ends in the copy number, so no key is hot even when one
-posting repeats many times.
+Each round numbers the rows of both sides within their group and brings rows of
+equal group and number together by grouping, so nothing is joined.  Where only
+counts matter, they follow from how often each posting occurs on either side.
 
 Set semantics (the original tests): plain equality, where any NULL matches
 nothing, and multiplicity is ignored.
@@ -27,13 +25,15 @@ from postbook.operators.sequence import DEFAULT_HOT_ROWS, sequence_within
 from postbook.operators.snapshots import OK_POSTINGS_SQL, PENDING_SNAPSHOTS_SQL, REGISTER_SOURCES_SQL
 from postbook.schemas import CONTENT
 
-DIFF_COLUMNS = [
-    "ledger_label", "snapshot_seq", "change", "batch_line", "batch_entry", "live_version_from", "live_line", "live_entry",
-]
+SNAPSHOT = ["ledger_label", "snapshot_seq"]
+PARTNERS = ["batch_line", "batch_entry", "live_version_from", "live_line", "live_entry"]
+DIFF_COLUMNS = [*SNAPSHOT, "change", *PARTNERS]
 
 BATCH_SIDE = ["ledger_label", "snapshot_seq", "ledger_line", "ledger_entry"] + CONTENT
 LIVE_SIDE = ["ledger_label", "snapshot_seq", "version_from", "ledger_line", "ledger_entry"] + CONTENT
 
+_BATCH, _LIVE, _PAIR = 1, 2, 3  # what a row holds: the sum of its sides
+
 
 def _prefixed(df: DataFrame, prefix: str, cols: list[str]) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in cols])
@@ -48,20 +48,19 @@ def _match(keys: list[str], null_safe: bool = True) -> Column:
 
 
 def _both_sides(batch: DataFrame, live: DataFrame) -> DataFrame:
-    """Batch and live rows in one frame: ``_side`` 0/1 and ``_vf`` the version (0 for batch rows)."""
-    both = batch.select(
-        *BATCH_SIDE, F.lit(None).cast("bigint").alias("version_from"), F.lit(0).alias("_side")
-    ).unionByName(live.select(*LIVE_SIDE, F.lit(1).alias("_side")))
-    return both.withColumn("_vf", F.coalesce(F.col("version_from"), F.lit(0).cast("bigint")))
-
-
-def _matched_pairs(ranked: DataFrame, group: list[str]) -> DataFrame:
-    """Join matched batch rows to matched live rows of equal group and copy number."""
-    b = ranked.filter(F.col("_matched") & (F.col("_side") == 0))
-    l = ranked.filter(F.col("_matched") & (F.col("_side") == 1))
-    b = _prefixed(b, "b_", BATCH_SIDE + ["_rank"])
-    l = _prefixed(l, "l_", LIVE_SIDE + ["_rank"])
-    return b.join(l, _match(group) & (F.col("b__rank") == F.col("l__rank")))
+    """Batch and live rows in one frame: `holds` tells the side, PARTNERS hold its key."""
+    none = F.lit(None).cast("bigint")
+    key = [F.col("ledger_line"), F.col("ledger_entry")]
+    sides = (
+        (batch, _BATCH, [*key, none, none, none]),
+        (live, _LIVE, [none, none, F.col("version_from"), *key]),
+    )
+    one, other = (
+        df.select(*SNAPSHOT, "ledger_line", *CONTENT, F.lit(holds).alias("holds"),
+                  *[c.cast("bigint").alias(name) for c, name in zip(partners, PARTNERS)])
+        for df, holds, partners in sides
+    )
+    return one.unionByName(other)
 
 
 def paired_changes(
@@ -69,66 +68,38 @@ def paired_changes(
     live: DataFrame,
     hot_rows: int = DEFAULT_HOT_ROWS,
     sizes: tuple[int | None, int | None] = (None, None),
-    by: tuple[str, ...] = ("ledger_label",),
 ) -> DataFrame:
     """Classify batch and live rows, pairing duplicates one to one.
 
     `batch` has BATCH_SIDE columns (the next snapshot of each label); `live`
     has LIVE_SIDE columns: the live rows of those labels with the snapshot's
-    sequence.  Returns DIFF_COLUMNS plus the posting's CONTENT (batch side
-    when present, else live side).  `sizes` optionally bounds the rows of
-    batch and live, which lets small inputs skip the hot-group check.  `by`
-    names the columns that delimit one comparison (a label, or a label and a
-    snapshot when many snapshots are compared at once).
-
-    Each round ranks both sides with one window; only the matched rows are
-    joined to attach their partner's key.
+    sequence.  Returns DIFF_COLUMNS plus the CONTENT of every posting that is
+    not unmodified (NULLs for those).  `sizes` optionally bounds the rows of
+    batch and live, which lets small inputs skip the hot-group check.
     """
     if sizes[0] is None or sizes[1] is None:
         sizes = (batch.count(), live.count())
     both = _both_sides(batch, live)
-    bound = _largest_group(both, by, sizes, hot_rows)
-    group1 = [*by, "ledger_line"] + CONTENT
-    first = _first_copies(both, group1, ["_vf", "ledger_entry"], hot_rows, bound, keep_rank=True)
-    unmodified = _matched_pairs(first, group1)
-    rest = first.filter(~F.col("_matched")).drop("_matched", "_rank")
-    group2 = [*by] + CONTENT
-    second = _first_copies(rest, group2, ["ledger_line", "_vf", "ledger_entry"], hot_rows, bound, keep_rank=True)
-    moved = _matched_pairs(second, group2)
-    unmatched = second.filter(~F.col("_matched"))
-    new = _prefixed(unmatched.filter(F.col("_side") == 0), "b_", BATCH_SIDE)
-    removed = _prefixed(unmatched.filter(F.col("_side") == 1), "l_", LIVE_SIDE)
-
-    def shape(df: DataFrame, change: str) -> DataFrame:
-        has_b = change != "removed"
-        has_l = change != "new"
-        side = "b_" if has_b else "l_"
-
-        def col(prefix: str, name: str, present: bool, typ: str) -> Column:
-            return F.col(prefix + name) if present else F.lit(None).cast(typ)
-
-        return df.select(
-            F.col(side + "ledger_label").alias("ledger_label"),
-            F.col(side + "snapshot_seq").alias("snapshot_seq"),
-            F.lit(change).alias("change"),
-            col("b_", "ledger_line", has_b, "bigint").alias("batch_line"),
-            col("b_", "ledger_entry", has_b, "bigint").alias("batch_entry"),
-            col("l_", "version_from", has_l, "bigint").alias("live_version_from"),
-            col("l_", "ledger_line", has_l, "bigint").alias("live_line"),
-            col("l_", "ledger_entry", has_l, "bigint").alias("live_entry"),
-            *[F.col(side + c).alias(c) for c in CONTENT],
-        )
-
-    return (
-        shape(unmodified, "unmodified")
-        .unionByName(shape(moved, "moved"))
-        .unionByName(shape(new, "new"))
-        .unionByName(shape(removed, "removed"))
+    hot = _largest_group(both, sizes, hot_rows) > hot_rows
+    group = [*SNAPSHOT, "ledger_line", *CONTENT]
+    first = _paired(both.withColumn("spread", row_hash(group)), group, hot, hot_rows)
+
+    # Pairs of round 1 pass through round 2 on their own, without their CONTENT.
+    paired = F.col("holds") == _PAIR
+    left = first.select(
+        F.when(paired, F.col("spread")).otherwise(row_hash([*SNAPSHOT, *CONTENT])).alias("spread"),
+        *SNAPSHOT, *[F.when(~paired, F.col(c)).alias(c) for c in CONTENT], "holds", *PARTNERS,
+    ).withColumn("unmodified", paired)
+    second = _paired(left, [*SNAPSHOT, *CONTENT, "unmodified"], hot, hot_rows)
+    change = (
+        F.when(F.col("unmodified"), F.lit("unmodified")).when(paired, F.lit("moved"))
+        .when(F.col("holds") == _BATCH, F.lit("new")).otherwise(F.lit("removed"))
     )
+    return second.select(*SNAPSHOT, change.alias("change"), *PARTNERS, *CONTENT)
 
 
-def _largest_group(both: DataFrame, by: tuple[str, ...], sizes: tuple[int, int], hot_rows: int) -> int:
-    """A bound on the rows of any comparison group, measured only when the inputs could hold a hot one.
+def _largest_group(both: DataFrame, sizes: tuple[int, int], hot_rows: int) -> int:
+    """A bound on the rows of any group, measured only when the inputs could hold a hot one.
 
     Groups of round 1 (label, line, CONTENT) lie inside groups of round 2
     (label, CONTENT), so the largest round-2 group over both inputs bounds both rounds.
@@ -136,137 +107,80 @@ def _largest_group(both: DataFrame, by: tuple[str, ...], sizes: tuple[int, int],
     total = sizes[0] + sizes[1]
     if total <= hot_rows:
         return total
-    sizes_by_group = both.groupBy(*by, *CONTENT).agg(F.count(F.lit(1)).alias("_n"))
+    sizes_by_group = both.groupBy(*SNAPSHOT, *CONTENT).agg(F.count(F.lit(1)).alias("_n"))
     return sizes_by_group.agg(F.max("_n")).first()[0] or 0
 
 
-def _first_copies(
-    rows: DataFrame, group: list[str], order: list[str], hot_rows: int, bound: int | None, keep_rank: bool = False
-) -> DataFrame:
-    """Mark rows among the first min(batch, live) copies of each side within their group.
+def _paired(rows: DataFrame, group: list[str], hot: bool, hot_rows: int) -> DataFrame:
+    """Merge the i-th batch row with the i-th live row of each group; the rest stay single.
 
-    `rows` holds both sides (``_side`` 0 for batch, 1 for live) with a common
-    order.  Pairing the i-th batch row with the i-th live row matches exactly
-    these rows, so no join is needed to know which rows are matched.
+    `spread` is a hash that is equal within a group.  Ordinary groups are dealt out by it
+    once, which serves the numbering and the merging.  Hot groups are numbered in parts and
+    merged by group and number, so they stay spread over many tasks.
     """
-    if bound is not None and bound <= hot_rows:
-        # A hash of the group leads the partition key: grouping is unchanged, and the sort
-        # under the window compares 8-byte prefixes instead of long text keys.
-        rows = rows.withColumn("_gh", row_hash(group))
-        ordered = Window.partitionBy("_gh", *group).orderBy("_side", *order)
-        whole = Window.partitionBy("_gh", *group)
-        rows = (
-            rows.withColumn("_rn", F.row_number().over(ordered))
-            .withColumn("_nb", F.sum(1 - F.col("_side")).over(whole))
-            .withColumn("_nl", F.sum("_side").over(whole))
-            .withColumn("_rank", F.when(F.col("_side") == 0, F.col("_rn")).otherwise(F.col("_rn") - F.col("_nb")))
-        )
+    keys = ["spread", *group]
+    order = [
+        F.coalesce("batch_line", "live_line"), F.coalesce("live_version_from", F.lit(0)),
+        F.coalesce("batch_entry", "live_entry"),
+    ]
+    if hot:
+        numbered = sequence_within(rows, [*keys, "holds"], order, "number", hot_rows=hot_rows)
     else:
-        counts = rows.groupBy(*group).agg(F.sum(1 - F.col("_side")).alias("_nb"), F.sum("_side").alias("_nl"))
-        ranked = sequence_within(rows, [*group, "_side"], order, "_rank", hot_rows=hot_rows)
-        rows = ranked.alias("r").join(
-            counts.alias("c"), F.expr(" AND ".join(f"r.`{g}` <=> c.`{g}`" for g in group))
-        ).select("r.*", "c._nb", "c._nl")
-    rows = rows.withColumn("_matched", F.col("_rank") <= F.least("_nb", "_nl"))
-    rows = rows.drop(*[c for c in ("_rn", "_nb", "_nl", "_gh") if c in rows.columns])
-    return rows if keep_rank else rows.drop("_rank")
-
-
-def classify_changes(
-    batch: DataFrame,
-    live: DataFrame,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    sizes: tuple[int | None, int | None] = (None, None),
-    by: tuple[str, ...] = ("ledger_label",),
-) -> DataFrame:
-    """The paired diff's outcome per row, without forming the pairs.
-
-    Returns batch rows (change 'unmodified', 'moved' or 'new') and the live
-    rows that go away ('moved' or 'removed'), in DIFF_COLUMNS plus CONTENT and
-    ``side`` ('batch' or 'live').  One window per round over the union of both
-    sides replaces the numbering and joins of `paired_changes`; what a load
-    closes and opens only depends on this classification.
-    """
-    if sizes[0] is None or sizes[1] is None:
-        sizes = (batch.count(), live.count())
-    both = _both_sides(batch, live)
-    bound = _largest_group(both, by, sizes, hot_rows)
-    first = _first_copies(both, [*by, "ledger_line", *CONTENT], ["_vf", "ledger_entry"], hot_rows, bound)
-    rest = first.filter(~F.col("_matched")).drop("_matched")
-    second = _first_copies(rest, [*by, *CONTENT], ["ledger_line", "_vf", "ledger_entry"], hot_rows, bound)
-    batch_side = F.col("_side") == 0
-    unmodified = first.filter(F.col("_matched") & batch_side).withColumn("change", F.lit("unmodified"))
-    later = second.withColumn(
-        "change",
-        F.when(F.col("_matched"), F.lit("moved")).when(batch_side, F.lit("new")).otherwise(F.lit("removed")),
-    )
-    out = unmodified.drop("_matched").unionByName(later.drop("_matched"))
-    return out.select(
-        "ledger_label",
-        "snapshot_seq",
-        "change",
-        F.when(batch_side, F.col("ledger_line")).alias("batch_line"),
-        F.when(batch_side, F.col("ledger_entry")).alias("batch_entry"),
-        F.when(~batch_side, F.col("version_from")).alias("live_version_from"),
-        F.when(~batch_side, F.col("ledger_line")).alias("live_line"),
-        F.when(~batch_side, F.col("ledger_entry")).alias("live_entry"),
-        *CONTENT,
-        F.when(batch_side, F.lit("batch")).otherwise(F.lit("live")).alias("side"),
+        within = Window.partitionBy(*keys, "holds").orderBy(*order)
+        numbered = rows.repartition("spread").withColumn("number", F.row_number().over(within))
+    return numbered.groupBy(*keys, "number").agg(
+        F.sum("holds").cast("int").alias("holds"), *[F.max(c).alias(c) for c in PARTNERS]
     )
 
 
-def classified_counts(classified: DataFrame) -> DataFrame:
-    """Unmodified, moved, new and removed counts per label and snapshot from `classify_changes`."""
-    c, batch_side = F.col("change"), F.col("side") == "batch"
-    return classified.groupBy("ledger_label", "snapshot_seq").agg(
-        F.count_if(c == "unmodified").cast("bigint").alias("unmodified"),
-        F.count_if((c == "moved") & batch_side).cast("bigint").alias("moved"),
-        F.count_if(c == "new").cast("bigint").alias("new"),
-        F.count_if(c == "removed").cast("bigint").alias("removed"),
+def change_counts(changes: DataFrame) -> DataFrame:
+    """Unmodified, moved, new and removed postings per label and snapshot, from `paired_changes`."""
+    return changes.groupBy(*SNAPSHOT).agg(
+        *[F.count_if(F.col("change") == kind).cast("bigint").alias(kind) for kind in ("unmodified", "moved", "new", "removed")]
     )
 
 
-def consecutive_changes(postings: DataFrame, live: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def counted_changes(batch: DataFrame, live: DataFrame) -> DataFrame:
+    """The same counts straight from both sides, without numbering or pairing any row.
+
+    Of the copies of a posting at one line, as many as both sides hold are unmodified; of
+    the leftovers of equal CONTENT, as many as both sides hold have moved.  Entries and
+    versions play no part, and every step is a sum, so frequent postings are summed up
+    before they are shuffled.
+    """
+    columns = [*SNAPSHOT, "ledger_line", *CONTENT]
+    both = batch.select(*columns, F.lit(1).alias("b"), F.lit(0).alias("l")).unionByName(
+        live.select(*columns, F.lit(0).alias("b"), F.lit(1).alias("l")))
+    shared = F.least("b", "l")
+    lines = both.groupBy(*columns).agg(F.sum("b").alias("b"), F.sum("l").alias("l"))
+    contents = lines.groupBy(*SNAPSHOT, *CONTENT).agg(
+        F.sum(shared).alias("unmodified"), F.sum(F.col("b") - shared).alias("b"), F.sum(F.col("l") - shared).alias("l"))
+    return contents.groupBy(*SNAPSHOT).agg(
+        F.sum("unmodified").alias("unmodified"), F.sum(shared).alias("moved"),
+        F.sum(F.col("b") - shared).alias("new"), F.sum(F.col("l") - shared).alias("removed"))
+
+
+def consecutive_changes(postings: DataFrame, live: DataFrame) -> DataFrame:
     """Change counts of every snapshot against its predecessor, all snapshots at once.
 
-    `postings` holds the postings (BATCH_SIDE) of every snapshot to compare,
-    `live` the live rows (LIVE_SIDE without snapshot_seq) of their labels.
-    The first snapshot of a label is compared with its live rows, each later
-    one with the previous snapshot, whose rows stand in for the live side with
-    one common version.  Returns one row per snapshot with previous_seq.
+    `postings` holds the postings of every snapshot to compare (BATCH_SIDE,
+    entries are not needed), `live` the live rows of their labels without
+    snapshot_seq.  The first snapshot of a label is compared with its live
+    rows, each later one with the previous snapshot.  Returns one row per
+    snapshot with previous_seq.
     """
     order = Window.partitionBy("ledger_label").orderBy("snapshot_seq")
-    seqs = postings.select("ledger_label", "snapshot_seq").distinct().withColumn(
-        "previous_seq", F.lag("snapshot_seq").over(order)
-    )
-    firsts = seqs.filter(F.col("previous_seq").isNull()).select("ledger_label", "snapshot_seq")
-    from_history = live.join(firsts, "ledger_label").select(*LIVE_SIDE)
+    seqs = postings.select(*SNAPSHOT).distinct().withColumn("previous_seq", F.lag("snapshot_seq").over(order))
+    columns = [*SNAPSHOT, "ledger_line", *CONTENT]
+    firsts = seqs.filter(F.col("previous_seq").isNull()).select(*SNAPSHOT)
+    from_history = live.join(firsts, "ledger_label").select(*columns)
     from_previous = (
         postings.withColumnRenamed("snapshot_seq", "previous_seq")
         .join(seqs.filter(F.col("previous_seq").isNotNull()), ["ledger_label", "previous_seq"])
-        .select(
-            "ledger_label", "snapshot_seq", F.lit(0).cast("bigint").alias("version_from"), "ledger_line", "ledger_entry",
-            *CONTENT,
-        )
-    )
-    changes = classify_changes(
-        postings.select(*BATCH_SIDE), from_history.unionByName(from_previous), hot_rows,
-        by=("ledger_label", "snapshot_seq"),
-    )
-    return classified_counts(changes).join(seqs, ["ledger_label", "snapshot_seq"]).select(
-        "ledger_label", "snapshot_seq", "previous_seq", "unmodified", "moved", "new", "removed"
-    )
-
-
-def change_counts(changes: DataFrame) -> DataFrame:
-    """Unmodified, moved, new and removed counts per label and snapshot."""
-    c = F.col("change")
-    return changes.groupBy("ledger_label", "snapshot_seq").agg(
-        F.count_if(c == "unmodified").cast("bigint").alias("unmodified"),
-        F.count_if(c == "moved").cast("bigint").alias("moved"),
-        F.count_if(c == "new").cast("bigint").alias("new"),
-        F.count_if(c == "removed").cast("bigint").alias("removed"),
+        .select(*columns)
     )
+    counts = counted_changes(postings, from_history.unionByName(from_previous))
+    return counts.join(seqs, SNAPSHOT).select(*SNAPSHOT, "previous_seq", "unmodified", "moved", "new", "removed")
 
 
 # -- set semantics ---------------------------------------------------------

@@ -15,8 +15,8 @@ with a range-partitioned global numbering:
    the offset table is bounded by the partition count) to get a global
    position, and subtract the group's first global position.
 
-The number of hot groups is at most (rows / hot_rows), so the tables that
-are broadcast here have a proven size bound.
+Hot groups are few (at most rows / hot_rows), but their keys may be long, so
+whether their table is broadcast is left to Spark and its measured size.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ def sequence_within(
         hot.unpersist()
         return _windowed(df, group, order_cols, name)
 
-    hot_keys = F.broadcast(hot.select(*group))
+    hot_keys = hot.select(*group)
     cold = df.join(hot_keys, _null_safe(df, hot_keys, group), "left_anti")
     cold = _windowed(cold, group, order_cols, name)
 
@@ -105,7 +105,7 @@ def sequence_within(
         ).alias("_offset"),
     )
     numbered = ranged.join(F.broadcast(offsets), "_part").withColumn("_global", F.col("_offset") + F.col("_pos"))
-    firsts = F.broadcast(numbered.groupBy(*group).agg(F.min("_global").alias("_first")))
+    firsts = numbered.groupBy(*group).agg(F.min("_global").alias("_first"))
     hot_out = (
         numbered.join(firsts, _null_safe(numbered, firsts, group))
         .select(numbered["*"], (F.col("_global") - F.col("_first") + 1).cast("bigint").alias(name))

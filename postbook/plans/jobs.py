@@ -283,17 +283,20 @@ def register_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 # -- comparing the next snapshot with the live history ---------------------
 
-def next_batch_and_live(inputs: snapshots.Inputs, content: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Postings of each label's next snapshot, and the live rows of those labels."""
-    nxt = snapshots.next_snapshots(inputs)
-    batch = materialize(snapshots.snapshot_postings(inputs, nxt))
-    live = (
+def _live_before(inputs: snapshots.Inputs, content: DataFrame, nxt: DataFrame) -> DataFrame:
+    """The live rows of every label in `nxt`, with the sequence of its snapshot."""
+    return (
         content.filter(F.col("version_to").isNull())
         .join(inputs.sources.select("source_id", "ledger_label"), "source_id")
         .join(nxt.select("ledger_label", "snapshot_seq"), "ledger_label")
         .select(*diff.LIVE_SIDE)
     )
-    return batch, live
+
+
+def next_batch_and_live(inputs: snapshots.Inputs, content: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Postings of each label's next snapshot, and the live rows of those labels."""
+    nxt = snapshots.next_snapshots(inputs)
+    return materialize(snapshots.snapshot_postings(inputs, nxt)), _live_before(inputs, content, nxt)
 
 
 def _next(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -306,23 +309,17 @@ def diff_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return diff.paired_changes(batch, live).select(*diff.DIFF_COLUMNS)
 
 
-def _classified(spark: SparkSession, root: str) -> DataFrame:
-    batch, live = _next(spark, root)
-    return diff.classify_changes(batch, live)
-
-
 def change_counts(spark: SparkSession, root: str) -> DataFrame:
-    return diff.classified_counts(_classified(spark, root))
+    w = _wh(spark, root)
+    inputs = snapshots.Inputs.from_warehouse(w)
+    nxt = snapshots.next_snapshots(inputs)
+    return diff.counted_changes(snapshots.snapshot_postings(inputs, nxt), _live_before(inputs, w.ledger_content, nxt))
 
 
 def changed_sources(spark: SparkSession, root: str) -> DataFrame:
-    w = _wh(spark, root)
-    changed = (
-        _classified(spark, root).filter(F.col("change") != "unmodified").select("ledger_label", "snapshot_seq").distinct()
-    )
-    return changed.join(w.ledger_sources.select("ledger_label", "source_id"), "ledger_label", "left").select(
-        "ledger_label", "source_id", "snapshot_seq"
-    )
+    changed = change_counts(spark, root).filter("moved + new + removed > 0")
+    sources = _wh(spark, root).ledger_sources.select("ledger_label", "source_id")
+    return changed.join(sources, "ledger_label", "left").select("ledger_label", "source_id", "snapshot_seq")
 
 
 def unmodified_postings(spark: SparkSession, root: str) -> DataFrame:
@@ -369,7 +366,7 @@ def _next_load(spark: SparkSession, root: str):
     t = _utc(DEFAULT_LOAD_TIME)
     sources = materialize(snapshots.register_sources(inputs, t), "sources")
     batch, live = next_batch_and_live(inputs, w.ledger_content)
-    changes = materialize(diff.classify_changes(batch, live), "changes")
+    changes = materialize(diff.paired_changes(batch, live), "changes")
     top = w.ledger_versions.agg(F.max("ledger_version")).first()[0] or 0
     versions = materialize(
         history.create_versions(history.changed_labels(changes).select("ledger_label"), sources, top, t), "versions"
@@ -425,7 +422,7 @@ def load_stats(spark: SparkSession, root: str) -> DataFrame:
         versions,
         files,
         snapshots.batch_profile(batch).drop("snapshot_seq"),
-        diff.classified_counts(changes).drop("snapshot_seq"),
+        diff.change_counts(changes).drop("snapshot_seq"),
         snapshots.debit_credit_totals(batch).select("ledger_label", "sum_debits", "sum_credits"),
         hist,
     )
@@ -485,7 +482,7 @@ def transfer_imbalance_by_link(spark: SparkSession, root: str) -> DataFrame:
 def diff_consecutive_snapshots(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     inputs = snapshots.Inputs.from_warehouse(w)
-    postings = materialize(snapshots.snapshot_postings(inputs), "postings")
+    postings = materialize(snapshots.snapshot_postings(inputs).drop("ledger_entry"), "postings")
     live = (
         w.ledger_content.filter(F.col("version_to").isNull())
         .join(w.ledger_sources.select("source_id", "ledger_label"), "source_id")

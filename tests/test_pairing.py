@@ -1,4 +1,4 @@
-"""The paired diff and the per-row classification against a brute-force pairing, both ranking paths."""
+"""The paired diff and the counts of changes against a brute-force pairing, both ranking paths."""
 
 import datetime as dt
 import random
@@ -74,13 +74,24 @@ def test_pairing_matches_brute_force(spark, seed, hot_rows):
     )
     want = brute_force(batch_rows, live_rows)
     assert got == want
-    classified = Counter(
-        (r.ledger_label, r.change, r.side) for r in diff.classify_changes(batch, live, hot_rows=hot_rows).collect()
-    )
-    expected = Counter()
-    for (label, change, bl, be, lv, ll, le), n in want.items():
-        if change in ("unmodified", "moved", "new"):
-            expected[(label, change, "batch")] += n
-        if change in ("moved", "removed"):
-            expected[(label, change, "live")] += n
-    assert classified == expected
+    counts = {
+        r.ledger_label: (r.unmodified, r.moved, r.new, r.removed) for r in diff.counted_changes(batch, live).collect()
+    }
+    expected = {
+        label: tuple(
+            sum(n for row, n in want.items() if row[:2] == (label, change))
+            for change in ("unmodified", "moved", "new", "removed")
+        )
+        for label in ("x", "y")
+    }
+    assert counts == expected
+
+
+def test_pairing_shuffles_each_side_once_a_round(spark):
+    batch_rows, live_rows = make(1)
+    batch = spark.createDataFrame(batch_rows, COLS.format(extra=""))
+    live = spark.createDataFrame(live_rows, COLS.format(extra="version_from bigint, "))
+    plan = diff.paired_changes(batch, live)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
+    assert plan.count("+- Window") == 2
+    assert "Join" not in plan

@@ -1,19 +1,19 @@
 """Register exports: the raw eleven-field text rows, as a table and as CSV files.
 
-An export is a folder ``exports/<label>/<seq>/`` of CSV files.  The rows are
-available as the ``register_rows`` table (file, 1-based row, eleven raw text
-fields); they can be rendered to the fully quoted CSV the exporter writes,
+An export is a folder ``exports/<label>/<seq>/`` of CSV files.  They can be read
+as they lie, or come as the ``register_rows`` table (file, 1-based row, eleven raw
+text fields); its rows can be rendered to the fully quoted CSV the exporter writes,
 written as files, and read back with a fixed text schema.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postbook.functions.text import csv_record
-from postbook.schemas import RAW_FIELDS, RAW_REGISTER
+from postbook.schemas import EXPORT_MANIFESTS, RAW_FIELDS, RAW_REGISTER
 
 REGISTER_PREFIX = "exports/"
 
@@ -109,27 +109,55 @@ def write_register_csv(register_rows: DataFrame, path: str) -> None:
 
 
 def read_register_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read register CSV files written by `write_register_csv` with the fixed text schema.
-
-    Quoted empty fields read as '', empty unquoted fields as NULL, doubled quotes
-    as one, and line breaks inside quotes stay in the value.  Each record gets
-    its export file and its 1-based position in that file.  Files are read
-    whole (records may span lines), so positions follow the file order.
-    """
+    """Read register CSV files written by `write_register_csv`, in the form of ``register_rows``."""
     schema = T.StructType(list(RAW_REGISTER.fields) + [T.StructField("export_file", T.StringType())])
+    return _in_file_order(_csv_reader(spark).schema(schema).option("basePath", path).csv(path))
+
+
+def read_register_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Read the files ``exports/<label>/<seq>/*.csv`` below `path`, in the form of ``register_rows``."""
     records = (
-        spark.read.schema(schema)
-        .option("basePath", path)
-        .option("multiLine", "true")
+        _csv_reader(spark).schema(RAW_REGISTER).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+        .csv(f"{path.rstrip('/')}/{REGISTER_PREFIX}")
+    )
+    # The path comes URL-encoded, except that a plus sign stands for itself.
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return _in_file_order(records.select(F.regexp_extract(file, r"(exports/[^/]+/[^/]+/[^/]+)$", 1).alias("export_file"), *RAW_FIELDS))
+
+
+def announce_exports(register_rows: DataFrame, arrived_at: F.Column) -> DataFrame:
+    """Manifests for exports that came without any: one for each snapshot folder that has rows.
+
+    Label and sequence come from the folder's name; host, user and journal are unknown.
+    """
+    folder = F.split("snapshot_dir", "/")
+    values = {
+        "snapshot_dir": F.col("snapshot_dir"), "ledger_label": folder[1], "snapshot_seq": folder[2],
+        "exported_at": arrived_at, "arrived_at": arrived_at,
+    }
+    return register_rows.select(snapshot_folder().alias("snapshot_dir")).distinct().select(
+        *[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in EXPORT_MANIFESTS.fields]
+    )
+
+
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Quoted empty fields read as '', empty unquoted fields as NULL, doubled quotes as one, and
+    line breaks inside quotes stay in the value."""
+    return (
+        spark.read.option("multiLine", "true")
         .option("lineSep", "\n")  # else Spark takes a file's first line break, which may lie inside a field
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "\u0001")
         .option("mode", "FAILFAST")
         .option("encoding", "UTF-8")
-        .csv(path)
-        .withColumn("_order", F.monotonically_increasing_id())
     )
+
+
+def _in_file_order(records: DataFrame) -> DataFrame:
+    """Number each file's records from 1.  Files are read whole, since records may span lines, so
+    the order in which a task reads them is the order in the file."""
+    records = records.withColumn("_order", F.monotonically_increasing_id())
     firsts = records.groupBy("export_file").agg(F.min("_order").alias("_first"))
     return records.join(firsts, "export_file").select(
         "export_file", (F.col("_order") - F.col("_first") + 1).alias("file_row"), *RAW_FIELDS

@@ -1,6 +1,7 @@
 """Register rows written as CSV files and read back are unchanged, awkward text included."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from postbook.schemas import REGISTER_ROWS
 from postbook.sources import register
@@ -31,6 +32,29 @@ def test_first_line_break_inside_a_field(spark, tmp_path, line_break):
     assert sorted(map(tuple, register.read_register_csv(spark, str(tmp_path / "csv")).collect())) == rows
 
 
+def test_plain_export_folder(spark, tmp_path):
+    # Made-up exports: labels with signs that paths encode, a note over two lines, a file to leave alone.
+    rows = [
+        ("exports/club + café/0001/a b.csv", 1, "1", "2016/01/05", "p", "a", "$", "1", "true", "false", "x\r\ny", "1", ""),
+        ("exports/club + café/0001/a b.csv", 2, "1", "2016/01/05", "p", "b", "$", "-1", "true", "false", None, "-1", None),
+        ("exports/100%/0012/r.csv", 1, "7", "2016/01/06", 'say "x"', "a", "$", "2", "true", "false", "", "2", ""),
+    ]
+    table = spark.createDataFrame(rows, REGISTER_ROWS)
+    for line in register.register_csv_lines(table).orderBy("export_file", "file_row").collect():
+        file = tmp_path / line.export_file
+        file.parent.mkdir(parents=True, exist_ok=True)
+        with open(file, "a", encoding="utf-8", newline="") as out:
+            out.write(line.csv_line + "\n")
+    (tmp_path / "exports" / "README.txt").write_text("not an export")
+    back = register.read_register_exports(spark, str(tmp_path))
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+    manifests = register.announce_exports(back, F.lit("2020-01-01 00:00:00+00:00"))
+    found = {(r.snapshot_dir, r.ledger_label, r.snapshot_seq) for r in manifests.collect()}
+    assert found == {("exports/club + café/0001/", "club + café", 1), ("exports/100%/0012/", "100%", 12)}
+    assert register.read_register(back, manifests).count() == 3
+
+
 def test_file_stats_count_line_feeds_and_bytes(spark):
     rows = [
         ("exports/a/0001/r.csv", 1, "1", "d", "é", "a", "$", "1", "t", "f", "x\ny", "1", None),

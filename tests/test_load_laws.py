@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from postbook.operators import diff, reports, snapshots
 from postbook.plans import jobs, load
 from postbook.schemas import CONTENT
+from postbook.sources import register
 from postbook.sources.warehouse import Warehouse
 from postbook.streaming import manifests
 from tests.conftest import data_dir
@@ -96,6 +97,24 @@ def test_stream_load_equals_batch_load_with_skips(spark, tmp_path):
     assert kept.exceptAll(recomputed).count() == 0 and recomputed.exceptAll(kept).count() == 0
 
 
+def test_load_from_plain_files_equals_load_from_table(spark, tmp_path):
+    root = write_warehouse(spark, str(tmp_path / "wh"), [("club", 1, BASE), ("club", 2, CASE_C), ("other", 1, BASE)])
+    w = Warehouse(spark, root)
+    for line in register.register_csv_lines(w.register_rows).orderBy("export_file", "file_row").collect():
+        file = tmp_path / "inbox" / line.export_file
+        file.parent.mkdir(parents=True, exist_ok=True)
+        with open(file, "a", encoding="utf-8", newline="") as out:
+            out.write(line.csv_line + "\n")
+    rows, t0 = register.read_register_exports(spark, str(tmp_path / "inbox")), F.lit(T0).cast("timestamp")
+    plain = snapshots.Inputs(register.announce_exports(rows, t0), rows, w.journal_xacts, w.ledger_sources)
+    histories = []
+    for name, inputs in (("table", snapshots.Inputs.from_warehouse(w)), ("files", plain)):
+        store = load.new_store(spark, root, str(tmp_path / name))
+        load.load_snapshots(spark, inputs, store, t0)
+        histories.append(sorted(map(tuple, load.history_table(store).collect()), key=repr))
+    assert histories[0] and histories[0] == histories[1]
+
+
 def test_paired_diff_is_multiset_exact(spark):
     # Made-up postings: two identical rows in the batch against one live row at the same line.
     cols = ", ".join(["ledger_label string", "snapshot_seq bigint", "ledger_line bigint", "ledger_entry bigint",

@@ -3,10 +3,15 @@
 Each distinct vector keeps a short list of its nearest neighbours.  Lists start from blocks
 of vectors that random hyperplanes put next to each other, and improve by comparing the
 neighbours of each vector with one another, since neighbours of neighbours are likely
-neighbours.  A list whose entries all reach the threshold is saturated and grows.  An audit
-compares a sample with all vectors, and the descent goes on until it finds enough.
+neighbours.  Every link met on the way joins components, whether or not it stays on a list,
+and each list also keeps the nearest vectors outside its own component, so that a tight group
+still finds the groups around it.
 
-Threshold edges give the components.  Links within a component are then counted exactly
+Part after part of the vectors is then compared with all vectors.  This adds the links that
+the descent has missed and shows how many there are: it ends when they are few enough, or when
+every vector has been compared.
+
+Links within a component are then counted exactly
 without listing them: two vectors close to the component's centre are within the threshold
 of each other by the triangle inequality for angles, so only the others are compared, in
 blocks.  A large group of copies thus costs as much as its number of members.
@@ -28,9 +33,10 @@ NEIGHBOURS = 10
 ORDERINGS = 4
 BLOCK = 256
 ROUNDS = 8
-AUDIT_SAMPLE, AUDIT_RECALL = 1000, 0.995
+RECALL = 0.995
+COMPARED = 1 << 20  # numbers in the vectors that are compared with all others at a time
 
-_FOUND = "id long, near long, cosine float, linked boolean"
+_FOUND = "id long, near long, cosine float"  # the cosine is NaN where a row only joins components
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -71,6 +77,26 @@ def _in_batches(rows: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Ite
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names)
 
 
+def _connected(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and each column of a table of links, the first row that links connect it with, or -1."""
+    rows, columns = np.full(linked.shape[0], -1), np.full(linked.shape[1], -1)
+    for first in np.flatnonzero(linked.any(axis=1)):
+        new = np.array([first]) if rows[first] < 0 else np.array([], int)
+        while len(new):
+            rows[new] = first
+            reached = np.flatnonzero(linked[new].any(axis=0) & (columns < 0))
+            columns[reached] = first
+            new = np.flatnonzero(linked[:, reached].any(axis=1) & (rows < 0))
+    return rows, columns
+
+
+def _joined(ids: np.ndarray, cosines: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
+    """Rows that join the vectors of a block which its links connect, one for each vector at most."""
+    first, _ = _connected(cosines >= similarity)
+    others = np.flatnonzero((first >= 0) & (first != np.arange(len(ids))))
+    return ids[others], ids[first[others]], np.full(len(others), np.nan, np.float32)
+
+
 def _first_lists(nodes: DataFrame, size: int, similarity: float) -> DataFrame:
     """Compare vectors with those that random hyperplanes put near them, in blocks of fixed size."""
 
@@ -95,19 +121,24 @@ def _first_lists(nodes: DataFrame, size: int, similarity: float) -> DataFrame:
                 np.fill_diagonal(cosines, -2)
                 best = np.argpartition(-cosines, min(NEIGHBOURS, len(ids) - 1) - 1, axis=1)[:, : min(NEIGHBOURS, len(ids) - 1)]
                 values = np.take_along_axis(cosines, best, axis=1)
-                columns = [np.repeat(ids, best.shape[1]), ids[best.ravel()], values.ravel().astype(np.float32), values.ravel() >= similarity]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "near", "cosine", "linked"])
+                listed = np.repeat(ids, best.shape[1]), ids[best.ravel()], values.ravel().astype(np.float32)
+                columns = [np.concatenate(c) for c in zip(listed, _joined(ids, cosines, similarity))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "near", "cosine"])
 
     placed = nodes.select("id", "vector").mapInArrow(place, nodes.select(F.lit(0).cast("long").alias("place"), "id", "vector").schema)
     return placed.repartitionByRange("place", "id").sortWithinPartitions("place", "id").mapInArrow(compare, _FOUND)
 
 
-def _lists(found: DataFrame) -> DataFrame:
-    """The nearest distinct neighbours of each vector: twice as many where all of them are linked."""
-    ordered = F.sort_array(F.collect_set(F.struct("cosine", "near", "linked")), asc=False)
-    saturated = F.coalesce(F.try_element_at("all", F.lit(NEIGHBOURS))["linked"], F.lit(False))
-    most = F.when(saturated, 2 * NEIGHBOURS).otherwise(NEIGHBOURS)
-    return found.groupBy("id").agg(ordered.alias("all")).select("id", F.slice("all", F.lit(1), most).alias("list"))
+def _lists(found: DataFrame, component: DataFrame) -> DataFrame:
+    """The nearest distinct neighbours of each vector, and the nearest outside its component."""
+    other = component.select(F.col("id").alias("near"), F.col("component").alias("other"))
+    placed = found.join(component, "id", "left").join(other, "near", "left").select(
+        "id", F.coalesce("component", "id").alias("component"), "near", "cosine", F.coalesce("other", "near").alias("other"))
+    ordered = F.sort_array(F.collect_set(F.struct("cosine", "near", F.expr("component != other").alias("outside"))), asc=False)
+    first = lambda entries: F.slice(entries, 1, NEIGHBOURS)
+    return placed.groupBy("id", "component").agg(ordered.alias("all")).select(
+        "id", "component", first("all").alias("nearest"), first(F.filter("all", lambda n: n["outside"])).alias("outside")
+    ).withColumn("list", F.array_union("nearest", "outside"))
 
 
 def _better_neighbours(nodes: DataFrame, lists: DataFrame, similarity: float) -> DataFrame:
@@ -116,8 +147,10 @@ def _better_neighbours(nodes: DataFrame, lists: DataFrame, similarity: float) ->
     edges = lists.select("id", F.explode("list.near").alias("near"))
     around = edges.select(F.col("id").alias("hub"), F.col("near").alias("id")).union(
         edges.select(F.col("near").alias("hub"), "id")).distinct()
-    known = lists.select("id", F.element_at("list", -1)["cosine"].alias("worst"), F.col("list.near").alias("known"))
-    members = around.join(nodes.select("id", "vector").join(known, "id"), "id").select("hub", "id", "worst", "known", "vector")
+    worst = lambda entries: F.when(F.size(entries) < NEIGHBOURS, -1.0).otherwise(F.try_element_at(entries, F.lit(-1))["cosine"])
+    known = lists.select("id", worst("nearest").alias("worst"), F.col("list.near").alias("known"), "component", worst("outside").alias("worst_outside"))
+    members = around.join(nodes.select("id", "vector").join(known, "id"), "id").select(
+        "hub", "id", "worst", "known", "vector", "component", "worst_outside")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs() -> Iterator[tuple[np.ndarray, ...]]:
@@ -125,9 +158,13 @@ def _better_neighbours(nodes: DataFrame, lists: DataFrame, similarity: float) ->
                 ids, vectors = np.asarray(group.column(1)), _matrix(group.column(4))
                 cosines = vectors @ vectors.T
                 np.fill_diagonal(cosines, -2)
-                better = cosines > np.asarray(group.column(2), np.float64)[:, None] + 1e-6
-                rows, columns = np.nonzero(better)
-                if not len(rows):
+                components = np.asarray(group.column(5))
+                outside = components[:, None] != components
+                if (outside & (cosines >= similarity)).any():
+                    yield _joined(ids, cosines, similarity)
+                worst, worst_outside = (np.asarray(group.column(i), np.float64)[:, None] + 1e-6 for i in (2, 6))
+                better = (cosines > worst) | outside & (cosines > worst_outside)
+                if not better.any():
                     continue
                 lengths = np.asarray(group.column(3).value_lengths())
                 owners = np.repeat(np.arange(len(ids)), lengths)
@@ -138,32 +175,93 @@ def _better_neighbours(nodes: DataFrame, lists: DataFrame, similarity: float) ->
                         better[owner, places[near]] = False
                 rows, columns = np.nonzero(better)
                 values = cosines[rows, columns]
-                yield ids[rows], ids[columns], values.astype(np.float32), values >= similarity
+                yield ids[rows], ids[columns], values.astype(np.float32)
 
-        yield from _in_batches(pairs(), ["id", "near", "cosine", "linked"])
+        yield from _in_batches(pairs(), ["id", "near", "cosine"])
 
     return members.repartition("hub").sortWithinPartitions("hub").mapInArrow(compare, _FOUND)
 
 
-def _recall(nodes: DataFrame, component: DataFrame, similarity: float) -> float:
-    """Share of the true links of a bounded sample, found by comparing it with all vectors,
-    whose ends lie in one component."""
+def _compare_with_all(nodes: DataFrame, component: DataFrame, part: int, parts: int, similarity: float) -> DataFrame:
+    """Compare one of `parts` random parts of the vectors with all vectors.
+
+    Returns rows with `near` that join components (id, near), and rows without it that say how
+    many links a vector of the part has and how many of them lie within its component.
+    """
     placed = nodes.join(component, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "vector")
-    sample = placed.orderBy(F.xxhash64("id")).limit(AUDIT_SAMPLE).toArrow().combine_chunks()
-    batch = sample.to_batches()[0]
-    ids, groups, vectors = np.asarray(batch.column(0)), np.asarray(batch.column(1)), _matrix(batch.column(2))
+    chosen = placed.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toArrow().sort_by("id").combine_chunks()
+    ids, groups = (chosen.column(i).to_numpy() for i in (0, 1))
+    vectors = _matrix(chosen.column(2).combine_chunks()) if len(ids) else np.zeros((0, 1))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 4096):
-                part = batch.slice(start, 4096)
-                linked = _matrix(part.column(2)) @ vectors.T >= similarity
-                linked &= np.asarray(part.column(0))[:, None] != ids
-                joined = linked & (np.asarray(part.column(1))[:, None] == groups)
-                yield pa.RecordBatch.from_arrays([pa.array([int(linked.sum())]), pa.array([int(joined.sum())])], ["links", "joined"])
-
-    links, joined = placed.mapInArrow(compare, "links long, joined long").agg(F.sum("links"), F.sum("joined")).first()
-    return joined / links if links else 1.0
+        links, within, held = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64), groups.copy()
+
+        def joined() -> Iterator[tuple[np.ndarray, ...]]:
+            for batch in batches:
+                for start in range(0, len(batch) if len(ids) else 0, 512):
+                    rows = batch.slice(start, 512)
+                    own, theirs = np.asarray(rows.column(0)), np.asarray(rows.column(1))
+                    linked = _matrix(rows.column(2)) @ vectors.T >= similarity
+                    places = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
+                    same = np.flatnonzero(ids[places] == own)
+                    linked[same, places[same]] = False
+                    row, column = np.nonzero(linked)
+                    inside = theirs[row] == groups[column]
+                    links[:] += np.bincount(column, minlength=len(ids))
+                    within[:] += np.bincount(column[inside], minlength=len(ids))
+                    if inside.all():
+                        continue
+                    linked[row[inside], column[inside]] = False
+                    first, reached = _connected(linked)
+                    row, column = np.flatnonzero(first >= 0), np.flatnonzero(reached >= 0)
+                    name = np.zeros(len(own), np.int64)
+                    name[reached[column]] = held[column]
+                    yield theirs[row], name[first[row]]
+                    new = column[name[reached[column]] != held[column]]
+                    yield held[new], name[reached[new]]
+                    held[new] = name[reached[new]]
+
+        for batch in _in_batches(joined(), ["id", "near"]):
+            none = pa.nulls(len(batch), pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, none, none], ["id", "near", "links", "within"])
+        seen = np.flatnonzero(links)
+        columns = [pa.array(ids[seen]), pa.nulls(len(seen), pa.int64()), pa.array(links[seen]), pa.array(within[seen])]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "near", "links", "within"])
+
+    return placed.mapInArrow(compare, "id long, near long, links long, within long")
+
+
+def _recall(compared: DataFrame) -> float:
+    """Share of the links of compared vectors that lay within a component before."""
+    links, within = compared.agg(F.sum("links"), F.sum("within")).first()
+    return within / links if links else 1.0
+
+
+def _components(nodes: DataFrame, size: int, similarity: float, scratch: Scratch) -> DataFrame:
+    """Components (id, component) of the vectors of one length that link with others."""
+    parts = math.ceil(nodes.count() * size / COMPARED)
+    component = nodes.sparkSession.createDataFrame([], "id long, component long")
+    found, recall = None, 0.0
+
+    def join(pairs: DataFrame) -> DataFrame:
+        known = component.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        return scratch.save(connected_components(known.union(pairs.select("id", "near")), scratch))
+
+    for part in range(parts):
+        if recall < RECALL and part < min(ROUNDS, parts - 1):
+            if found is None:
+                found = new = scratch.save(_first_lists(nodes, size, similarity))
+            else:
+                lists = scratch.save(_lists(found.where("NOT isnan(cosine)"), component))
+                new = scratch.save(_better_neighbours(nodes, lists, similarity))
+                found = lists.select("id", F.explode("list").alias("n")).select("id", "n.near", "n.cosine").union(new)
+            component = join(new.where("isnan(cosine)"))
+        compared = scratch.save(_compare_with_all(nodes, component, part, parts, similarity))
+        component = join(compared.where("near IS NOT NULL"))
+        recall = _recall(compared)
+        if recall >= RECALL:
+            break
+    return component
 
 
 def _angle(vector: str, centre: str) -> Column:
@@ -245,18 +343,7 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
         nodes = scratch.save(
             sound.where(F.size("vector") == size).groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
 
-        lists = scratch.save(_lists(_first_lists(nodes, size, similarity)))
-        component = None
-        for _ in range(ROUNDS if usual else 0):
-            more = _better_neighbours(nodes, lists, similarity)
-            old = lists.select("id", F.explode("list").alias("n")).select("id", "n.near", "n.cosine", "n.linked")
-            lists = scratch.save(_lists(old.union(more.select("id", "near", "cosine", "linked"))))
-            linked = lists.select(F.col("id").alias("a"), F.explode("list").alias("n")).where("n.linked")
-            component = scratch.save(connected_components(linked.select("a", F.col("n.near").alias("b")), scratch))
-            if _recall(nodes, component, similarity) >= AUDIT_RECALL:
-                break
-        if component is None:
-            component = spark.createDataFrame([], "id long, component long")
+        component = _components(nodes, size, similarity, scratch)
         counts = _link_counts(nodes, component, similarity, scratch)
         classes = scratch.save(
             nodes.join(component, "id", "left").join(counts, "id", "left")

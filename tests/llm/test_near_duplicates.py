@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pytest
 
+from postbook.llm import near_vectors as near_vectors_module
 from postbook.llm.near_dedup import drop_near_duplicates, near_duplicates
 from postbook.llm.near_vectors import near_vectors
 
@@ -71,3 +73,22 @@ def test_vectors_match_all_pairs(spark):
     expected |= {i: (0, i) for i in bad}
     found = near_vectors(spark.createDataFrame(list((rows | bad).items()), "vec_id long, embedding array<double>"))
     assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == expected
+
+
+def around(centre, cosine, count, seed):
+    """Distinct unit vectors at a given cosine from a centre."""
+    sides = np.random.RandomState(seed).normal(size=(count, len(centre)))
+    sides -= np.outer(sides @ centre, centre)
+    return cosine * centre + np.sqrt(1 - cosine**2) * sides / np.linalg.norm(sides, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("compared", [near_vectors_module.COMPARED, 40 * 32])
+def test_tight_groups_near_each_other_are_one_component(spark, monkeypatch, compared):
+    """Each group alone fills the neighbour lists of its members; links across are weaker."""
+    monkeypatch.setattr(near_vectors_module, "COMPARED", compared)
+    one, other = np.eye(32)[0], 0.93 * np.eye(32)[0] + np.sqrt(1 - 0.93**2) * np.eye(32)[1]
+    vectors = np.concatenate([around(one, 0.998, 60, 1), around(other, 0.998, 60, 2)])
+    links = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert links.min() > 60
+    found = near_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {i: (n, 0) for i, n in enumerate(links)}

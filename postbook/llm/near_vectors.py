@@ -8,8 +8,9 @@ and each list also keeps the nearest vectors outside its own component, so that
 still finds the groups around it.
 
 Part after part of the vectors is then compared with all vectors.  This adds the links that
-the descent has missed and shows how many there are: it ends when they are few enough, or when
-every vector has been compared.
+the descent has missed and shows how many there are, with each group of linked vectors counting
+once whatever its size: it ends when they are few enough in enough groups, or when every vector
+has been compared.
 
 Links within a component are then counted exactly
 without listing them: two vectors close to the component's centre are within the threshold
@@ -33,7 +34,7 @@ NEIGHBOURS = 10
 ORDERINGS = 4
 BLOCK = 256
 ROUNDS = 8
-RECALL = 0.995
+RECALL, RECALL_GROUPS = 0.995, 200
 COMPARED = 1 << 20  # numbers in the vectors that are compared with all others at a time
 
 _FOUND = "id long, near long, cosine float"  # the cosine is NaN where a row only joins components
@@ -231,24 +232,29 @@ def _compare_with_all(nodes: DataFrame, component: DataFrame, part: int, parts:
     return placed.mapInArrow(compare, "id long, near long, links long, within long")
 
 
-def _recall(compared: DataFrame) -> float:
-    """Share of the links of compared vectors that lay within a component before."""
-    links, within = compared.agg(F.sum("links"), F.sum("within")).first()
-    return within / links if links else 1.0
+def _recall(compared: DataFrame) -> np.ndarray:
+    """For how many groups the compared vectors stand, and in how many of them links lay within a component before.
+
+    A vector with n links stands for 1 / (n + 1) of a group, so a large group weighs no more than a pair.
+    """
+    weight = 1 / (F.col("links") + 1)
+    sums = compared.where("near IS NULL").agg(F.sum(weight), F.sum(weight * F.col("within") / F.col("links"))).first()
+    return np.array([value or 0.0 for value in sums])
 
 
 def _components(nodes: DataFrame, size: int, similarity: float, scratch: Scratch) -> DataFrame:
     """Components (id, component) of the vectors of one length that link with others."""
     parts = math.ceil(nodes.count() * size / COMPARED)
     component = nodes.sparkSession.createDataFrame([], "id long, component long")
-    found, recall = None, 0.0
+    found, groups, complete = None, 0.0, 0.0
 
     def join(pairs: DataFrame) -> DataFrame:
         known = component.select(F.col("id").alias("a"), F.col("component").alias("b"))
         return scratch.save(connected_components(known.union(pairs.select("id", "near")), scratch))
 
     for part in range(parts):
-        if recall < RECALL and part < min(ROUNDS, parts - 1):
+        if (found is None or complete < RECALL * groups) and part < min(ROUNDS, parts - 1):
+            groups = complete = 0.0
             if found is None:
                 found = new = scratch.save(_first_lists(nodes, size, similarity))
             else:
@@ -258,8 +264,8 @@ def _components(nodes: DataFrame, size: int, similarity: float, scratch: Scratch
             component = join(new.where("isnan(cosine)"))
         compared = scratch.save(_compare_with_all(nodes, component, part, parts, similarity))
         component = join(compared.where("near IS NOT NULL"))
-        recall = _recall(compared)
-        if recall >= RECALL:
+        groups, complete = _recall(compared) + (groups, complete)
+        if groups >= RECALL_GROUPS and complete >= RECALL * groups:
             break
     return component
 

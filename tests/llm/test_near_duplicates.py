@@ -92,3 +92,16 @@ def test_tight_groups_near_each_other_are_one_component(spark, monkeypatch, comp
     assert links.min() > 60
     found = near_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"))
     assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {i: (n, 0) for i, n in enumerate(links)}
+
+
+def test_a_large_group_does_not_hide_missed_pairs(spark, monkeypatch):
+    """Half of the vectors are near copies of one; the others are pairs just above the threshold."""
+    monkeypatch.setattr(near_vectors_module, "COMPARED", 1000 * 32)
+    centres = np.random.RandomState(3).normal(size=(1000, 32))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    partners = np.concatenate([around(centre, 0.902, 1, i) for i, centre in enumerate(centres)])
+    vectors = np.concatenate([centres, partners, around(np.eye(32)[0], 0.998, 2000, 4)])
+    found = near_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"))
+    component = {r.vec_id: r.component_id for r in found.collect()}
+    assert sum(component[i] == component[1000 + i] for i in range(1000)) >= 995
+    assert len({component[i] for i in range(2000, 4000)}) == 1

@@ -335,8 +335,8 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
     ignored.  Returns one row per row of `vectors`: vec_id, n_links (other vectors linked
     directly), component_id (smallest vec_id reachable over links, itself included) and kept
     (vec_id = component_id).  Vectors that are null, empty, zero, or hold null or non-finite
-    components link with nothing, nor do those of another length than most, nor rows without
-    a vec_id.  Rows that repeat a vector are linked with each other.
+    components link with nothing, nor do rows without a vec_id.  Vectors link only with those of
+    their own length.  Rows that repeat a vector are linked with each other.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
@@ -344,12 +344,10 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
         rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"))
         finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
         sound = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-        usual = sound.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-        size = usual["size"] if usual else 1
-        nodes = scratch.save(
-            sound.where(F.size("vector") == size).groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-
-        component = _components(nodes, size, similarity, scratch)
+        nodes = scratch.save(sound.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+        component = spark.createDataFrame([], "id long, component long")
+        for size, in nodes.select(F.size("vector")).distinct().collect():
+            component = component.union(_components(nodes.where(F.size("vector") == size), size, similarity, scratch))
         counts = _link_counts(nodes, component, similarity, scratch)
         classes = scratch.save(
             nodes.join(component, "id", "left").join(counts, "id", "left")

@@ -105,3 +105,9 @@ def test_a_large_group_does_not_hide_missed_pairs(spark, monkeypatch):
     component = {r.vec_id: r.component_id for r in found.collect()}
     assert sum(component[i] == component[1000 + i] for i in range(1000)) >= 995
     assert len({component[i] for i in range(2000, 4000)}) == 1
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [1.0, 0.0, 0.1]), (4, [1.0, 0.0]), (5, [1.0, 0.0]), (6, [1.0, 0.1]), (7, [0.0, 1.0])]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7)}

@@ -1,139 +1,97 @@
 """Scores of documents by cross-entropy difference (Moore and Lewis, 2010).
 
-Two n-gram models, one of a target collection and one of the background, read the same
-characters as their vocabulary.  A document whose characters cost the target model less than
-the background model resembles the target.
+Two models of word pairs, one of a target collection and one of the background, read the same
+words as their vocabulary.  A document whose words cost the target model less than the
+background model resembles the target.
 
-Counts cover every document.  They are kept by hashed slot, so a model has a fixed size that
-tasks can hold, however large the collection is.
+Every word pair of the collection has its own counts, in a table that grows with the collection
+and is joined to the pairs of each document; no task or driver holds a model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-ORDER = 4
-SLOTS = 1 << 21
-VOCABULARY = 0x110000  # code points
-_RUN_CHARACTERS = 1 << 20
+from postbook.llm.words import WordHasher, mixed
+from postbook.session import Scratch, checkpoint_root
+
 _SMOOTHING = 4.0
+# Punctuation, symbols and the letters of scripts that put no spaces between words are words of their own.
+_SINGLE = r"([\p{P}\p{S}\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
 
+def _word_pairs(docs: DataFrame, label: Column) -> DataFrame:
+    """How often each word follows another in the texts of one label: (label, before, word, number).
 
-def _runs(texts: Sequence[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first, codes, bounds) for successive runs of texts: their code points, each text
-    preceded by ORDER - 1 zeros, and where each text's part begins."""
-    run: list[str] = []
-    first = size = 0
-    edge = "\0" * (ORDER - 1)
-    for number, text in enumerate([*texts, None]):
-        if run and (size > _RUN_CHARACTERS or number == len(texts)):
-            codes = np.frombuffer("".join(run).encode("utf-32-le", "surrogatepass"), np.uint32)
-            yield first, codes, np.concatenate(([0], np.cumsum([len(x) for x in run])))
-            run, first, size = [], number, 0
-        run.append(edge + (text or ""))
-        size += len(run[-1])
-
-
-def _slots(codes: np.ndarray) -> Iterator[np.ndarray]:
-    """For n = 1 ... ORDER, the slot of the n characters that end at each place."""
-    codes = codes.astype(np.uint64)
-    value = np.zeros(len(codes), np.uint64)
-    for n in range(ORDER):
-        shifted = codes if n == 0 else np.concatenate((np.zeros(n, np.uint64), codes[:-n]))
-        value = (value + shifted + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        value ^= value >> np.uint64(29)
-        yield ((value * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(43)).astype(np.int64)  # the top 21 bits
-
-
-@dataclass
-class ModelPair:
-    """Counts of the target and of the background by slot, the latter scaled to the former's total."""
-
-    target: np.ndarray
-    background: np.ndarray
-    characters: tuple[float, float]
-
-    def losses(self, texts: Sequence[str | None]) -> np.ndarray:
-        """Characters, target loss and background loss (nats per character) of each text."""
-        result = np.zeros((len(texts), 3))
-        for first, codes, bounds in _runs(texts):
-            slots = list(_slots(codes))
-            lengths = np.diff(bounds) - (ORDER - 1)
-            real = np.ones(len(codes))
-            for step in range(ORDER - 1):
-                real[bounds[:-1] + step] = 0
-            rows = result[first : first + len(lengths)]
-            rows[:, 0] = lengths
-            for column, (counts, total) in enumerate(zip((self.target, self.background), self.characters), 1):
-                loss = -np.log(_chances(counts, total, slots)) * real
-                rows[:, column] = np.add.reduceat(loss, bounds[:-1]) / np.maximum(lengths, 1)
-        return result
-
-
-def _chances(counts: np.ndarray, total: float, slots: list[np.ndarray]) -> np.ndarray:
-    """Probability of each character after the ones before it: each order is smoothed by the next lower one."""
-    chance: np.ndarray | float = 1 / VOCABULARY
-    before: np.ndarray | float = total
-    for at in slots:
-        seen = counts[at]
-        chance = (seen + _SMOOTHING * chance) / (np.maximum(before, seen) + _SMOOTHING)
-        before = np.concatenate(([0], seen[:-1]))
-    return chance
-
-
-def train_models(docs: DataFrame, target: str) -> ModelPair:
-    """Count the characters of all texts, and of those where the boolean column `target` holds.
-
-    The two counts share their slots.  Each task sends the slots that it has seen; their number
-    grows with the collection up to the fixed number of slots for each task.
+    Words are 64-bit hashes; `before` is 0 at the start of a text.  A row covers some of the
+    texts, so the numbers of equal rows add up.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SLOTS + 1), np.int64)
+        hasher = WordHasher()
         for batch in batches:
-            chosen = np.array(batch.column(1).to_pylist(), bool)
-            texts = np.array(batch.column(0).to_pylist() + [None], object)[:-1]
-            for row, part in ((0, texts[~chosen]), (1, texts[chosen])):
-                for _, codes, bounds in _runs(part):
-                    counts[row, SLOTS] += len(codes) - (ORDER - 1) * (len(bounds) - 1)
-                    for at in _slots(codes):
-                        counts[row, :SLOTS] += np.bincount(at, minlength=SLOTS)
-        seen = np.flatnonzero(counts.any(axis=0))
-        for start in range(0, len(seen), 100_000):
-            at = seen[start : start + 100_000]
-            columns = [pa.array(x) for x in (at, counts[0, at], counts[1, at])]
-            yield pa.RecordBatch.from_arrays(columns, ["slot", "others", "target"])
-
-    wanted = F.coalesce(F.col(target), F.lit(False))
-    rows = (
-        docs.select("text", wanted.alias("wanted")).mapInArrow(count, "slot long, others long, target long")
-        .groupBy("slot").agg(F.sum("others").alias("others"), F.sum("target").alias("target")).toPandas()
-    )
-    found = np.zeros((2, SLOTS + 1))
-    found[:, rows["slot"].to_numpy(np.int64)] = rows["target"], rows["others"] + rows["target"]
-    sizes = found[:, SLOTS]
-    found[1] *= sizes[0] / sizes[1] if sizes.all() else 1.0
-    return ModelPair(found[0, :SLOTS].astype(np.float32), found[1, :SLOTS].astype(np.float32), (found[0, SLOTS], found[1, SLOTS]))
-
-
-def cross_entropy_difference(text: str, models: ModelPair) -> Column:
-    """A struct of n_chars, target_loss, background_loss and difference for each whole text.
-
-    The difference is the target's loss less the background's, in nats per character: the
-    lower, the more a text resembles the target.  Null and empty texts have zeros.
+            labels, first = np.asarray(batch.column(0)), 0
+            for words, bounds in hasher.runs(batch.column(1).to_pylist()):
+                own = np.repeat(labels[first : first + len(bounds) - 1], np.diff(bounds))
+                first += len(bounds) - 1
+                if not len(words):
+                    continue
+                before = np.concatenate((np.zeros(1, np.uint64), words[:-1]))
+                before[bounds[:-1][np.diff(bounds) > 0]] = 0
+                keys = mixed(mixed(own.view(np.uint64) + np.uint64(1)) + mixed(before + np.uint64(2)) + words)
+                _, at, numbers = np.unique(keys, return_index=True, return_counts=True)
+                columns = [own[at], before[at].view(np.int64), words[at].view(np.int64), numbers]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["label", "before", "word", "number"])
+
+    texts = docs.select(label.cast("long").alias("label"), F.regexp_replace("text", _SINGLE, " $1 ").alias("text"))
+    return texts.mapInArrow(count, "label long, before long, word long, number long")
+
+
+def _pair_losses(pairs: DataFrame) -> DataFrame:
+    """What each pair (before, word, target, background: counts) costs either model, in nats."""
+    sums = [F.sum("target").alias("target"), F.sum("background").alias("background")]
+    words, contexts = pairs.groupBy("word").agg(*sums), pairs.groupBy("before").agg(*sums)
+    target, background, vocabulary = words.agg(F.sum("target"), F.sum("background"), F.count("*")).first()
+    scale = target / background if target and background else 1.0
+
+    def loss(model: str, total: float, scale: float) -> Column:
+        """Chance of a word after another, smoothed by its chance anywhere."""
+        anywhere = (F.col(f"w.{model}") * scale + _SMOOTHING / max(vocabulary, 1)) / (total * scale + _SMOOTHING)
+        return -F.log((F.col(f"p.{model}") * scale + _SMOOTHING * anywhere) / (F.col(f"c.{model}") * scale + _SMOOTHING))
+
+    return pairs.alias("p").join(words.alias("w"), "word").join(contexts.alias("c"), "before").select(
+        "before", "word", loss("target", target or 0, 1.0).alias("target_loss"),
+        loss("background", background or 0, scale).alias("background_loss"))
+
+
+def cross_entropy_difference(docs: DataFrame, target: str, learned: str = "true") -> DataFrame:
+    """The columns of `docs` but text, with n_chars, target_loss, background_loss and difference.
+
+    The background model counts the texts where the condition `learned` holds, the target model
+    those of them where `target` holds too; the background is scaled to the size of the target.
+    Losses are in nats per word.  The difference is the target's loss less the background's: the
+    lower, the more a text resembles the target.  Texts without words have losses of zero.
     """
-
-    def score(texts: pd.Series) -> pd.DataFrame:
-        sizes, target, background = models.losses(list(texts)).T
-        return pd.DataFrame({
-            "n_chars": sizes.astype("int64"), "target_loss": target, "background_loss": background,
-            "difference": target - background,
-        })
-
-    return F.pandas_udf(score, "n_chars long, target_loss double, background_loss double, difference double")(text)
+    spark = docs.sparkSession
+    checkpoint_root(spark)
+    with Scratch(spark, "target-likeness") as scratch:
+        part = F.when(~F.coalesce(F.expr(learned), F.lit(False)), 0).when(F.coalesce(F.expr(target), F.lit(False)), 2).otherwise(1)
+        count = lambda least: F.sum(F.when(F.col("label") >= least, F.col("number")).otherwise(0))
+        pairs = scratch.save(
+            _word_pairs(docs, part).groupBy("before", "word").agg(count(2).alias("target"), count(1).alias("background")))
+        # Equal texts have equal losses per word, so they share a key.
+        key = F.xxhash64("text")
+        total = lambda loss: (F.sum(F.col("number") * F.col(loss)) / F.sum("number")).alias(loss)
+        losses = (
+            _word_pairs(docs, key).join(_pair_losses(pairs), ["before", "word"])
+            .groupBy(F.col("label").alias("_text")).agg(total("target_loss"), total("background_loss"))
+        )
+        result = docs.withColumns({"_text": key, "n_chars": F.coalesce(F.length("text"), F.lit(0)).cast("long")}).drop("text")
+        return (
+            result.join(losses, "_text", "left").drop("_text").fillna(0.0, ["target_loss", "background_loss"])
+            .withColumn("difference", F.col("target_loss") - F.col("background_loss")).checkpoint()
+        )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from postbook.llm.fingerprints import edited_fingerprints
 from postbook.llm.folds import fold
 from postbook.llm.language import predicted_language, train_language
-from postbook.llm.lm_score import cross_entropy_difference, train_models
+from postbook.llm.lm_score import cross_entropy_difference
 from postbook.llm.mixing import mix_sources, tempered_weights
 from postbook.llm.near_dedup import near_duplicates
 from postbook.llm.near_vectors import near_vectors
@@ -90,8 +90,7 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    models = train_models(documents.select("doc_id", "text").join(good, "doc_id", "left"), "good")
-    return documents.select("doc_id", cross_entropy_difference("text", models).alias("found")).select("doc_id", "found.*")
+    return cross_entropy_difference(documents.select("doc_id", "text").join(good, "doc_id", "left"), "good").drop("good")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

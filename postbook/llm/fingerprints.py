@@ -56,7 +56,8 @@ def matching_documents(docs: DataFrame, scratch: Scratch, width: int = 5, simila
 
     Documents that agree in a whole band of their fingerprints meet in a bucket; each is
     compared with the bucket's smallest id, so a large group of copies gives as many pairs as
-    it has members.  Pairs are confirmed by the Jaccard similarity of the full shingle sets.
+    it has members.  Those that do not match it are compared with all others of the bucket.
+    Pairs are confirmed by the Jaccard similarity of the full shingle sets.
     """
     texts = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("member"), "text")
     prints = scratch.save(texts.where("text RLIKE '[^ \\\\t-\\\\r]'").select("member", fingerprint("text", width).alias("print")))
@@ -64,10 +65,15 @@ def matching_documents(docs: DataFrame, scratch: Scratch, width: int = 5, simila
     bands = F.array(*[F.concat(F.lit(f"{i}:"), F.substring("print", 1 + i * step, step)) for i in range(BANDS)])
     placed = prints.select("member", F.explode(F.transform(bands, lambda band: F.xxhash64(band))).alias("bucket"))
     firsts = placed.groupBy("bucket").agg(F.min("member").alias("b"), F.count("*").alias("size")).where("size > 1")
-    pairs = scratch.save(placed.join(scratch.save(firsts), "bucket").where("member != b").select(F.col("member").alias("a"), "b").distinct())
+    others = scratch.save(placed.join(firsts, "bucket").where("member != b").select("bucket", F.col("member").alias("a"), "b"))
+    pairs = scratch.save(others.select("a", "b").distinct())
     wanted = pairs.select(F.col("a").alias("member")).union(pairs.select("b")).distinct()
     sets = scratch.save(texts.join(wanted, "member").select("member", shingle_bytes(width)("text").alias("shingles")))
-    return confirmed_pairs(pairs, sets, similarity)
+    matched = scratch.save(confirmed_pairs(pairs, sets, similarity))
+    apart = others.join(matched, ["a", "b"], "left_anti").select("bucket", F.col("a").alias("one"))
+    rest = apart.join(others.select("bucket", F.col("a").alias("other")), "bucket").where("one != other")
+    rest = rest.select(F.greatest("one", "other").alias("a"), F.least("one", "other").alias("b")).distinct()
+    return matched.union(confirmed_pairs(rest.join(pairs, ["a", "b"], "left_anti"), sets, similarity))
 
 
 _EDITED = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from postbook.llm.fingerprints import edited_fingerprints
+from postbook.llm.fingerprints import edited_fingerprints, matching_documents
 from postbook.llm.folds import fold
 from postbook.llm.language import predicted_language, train_language
 from postbook.llm.lm_score import cross_entropy_difference
@@ -20,7 +20,7 @@ from postbook.llm.packing import pack_documents
 from postbook.llm.quality import quality_score, train_quality
 from postbook.llm.secret_scan import RULES, with_secrets
 from postbook.llm.toxicity import toxicity_score, train_toxicity
-from postbook.session import Scratch
+from postbook.session import Scratch, checkpoint_root
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.7
@@ -79,8 +79,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprints_after_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents before and after a known edit, and how alike they are."""
-    return edited_fingerprints(_table(spark, folder, "documents"))
+    """Fingerprints of all documents before and after a known edit, and how alike they are.
+
+    `matches` holds the smaller ids of documents that the fingerprints led to and whose shingles
+    are at least 80 percent alike.
+    """
+    documents = _table(spark, folder, "documents")
+    checkpoint_root(spark)
+    with Scratch(spark, "fingerprints") as scratch:
+        matches = matching_documents(documents, scratch).groupBy(F.col("a").alias("doc_id")).agg(F.sort_array(F.collect_list("b")).alias("matches"))
+        found = edited_fingerprints(documents).join(matches, "doc_id", "left")
+        return found.withColumn("matches", F.coalesce("matches", F.array().cast("array<long>"))).checkpoint()
 
 
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from postbook.llm.folds import labelled_sample
+from postbook.llm.folds import sample_of_each_label
 from postbook.llm.words import mixed
 
 UNKNOWN = "und"
@@ -176,7 +176,7 @@ def fit_language(frequency: np.ndarray, languages: np.ndarray) -> LanguageModel:
 def train_language(docs: DataFrame, labels: DataFrame, label: str = "lang", sample: int = SAMPLE) -> LanguageModel:
     """Fit on the documents whose language `labels` (doc_id and `label`) names.
 
-    At most `sample` of them are used, chosen by a hash of their ids.  Texts without letters
+    At most `sample` of them are used, an equal share for each language, chosen by a hash of their ids.  Texts without letters
     teach nothing.  Without any labelled text the model predicts `und` for all.
     """
 
@@ -184,7 +184,7 @@ def train_language(docs: DataFrame, labels: DataFrame, label: str = "lang", samp
         return pd.Series([x.tobytes() for x in frequencies(texts).astype(np.float16)], dtype=object)
 
     rows = (
-        labelled_sample(docs, labels, label, sample)
+        sample_of_each_label(docs, labels, label, sample)
         .select("doc_id", "label", F.pandas_udf(encoded, "binary")("text").alias("frequency")).toPandas()
         .sort_values("doc_id", kind="stable")
     )

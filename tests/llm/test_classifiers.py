@@ -34,3 +34,11 @@ def test_odd_rows(odd_docs):
             predicted_language("text", language).alias("l")).collect()
         assert all(0 <= r.q <= 1 and 0 <= r.t <= 1 and 0 <= r.l.score <= 1 for r in rows)
         assert all(r.l.lang_pred == "und" for r in rows if not (r.text or "").strip())
+
+
+def test_a_rare_language_is_learned_from_a_small_sample(spark, prose):
+    """Three of 2,003 documents are in another script; a sample of 60 still holds them."""
+    rows = [(i, prose(i, 20), "en") for i in range(2000)] + [(5000 + i, "река дом камень свет " * 5, "ru") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train_language(docs, docs.select("doc_id", "lang"), sample=60)
+    assert model.predict(["дом и река", prose(9999, 20)])[0] == ["ru", "en"]

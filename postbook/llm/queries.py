@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from postbook.llm.centroids import centroid_clusters
 from postbook.llm.fingerprints import edited_fingerprints, matching_documents
 from postbook.llm.folds import fold
 from postbook.llm.language import predicted_language, train_language
+from postbook.llm.license_scan import licenses
 from postbook.llm.lm_score import cross_entropy_difference
 from postbook.llm.mixing import mix_sources, tempered_weights
 from postbook.llm.near_dedup import near_duplicates
@@ -20,6 +22,7 @@ from postbook.llm.packing import pack_documents
 from postbook.llm.quality import quality_score, train_quality
 from postbook.llm.secret_scan import RULES, with_secrets
 from postbook.llm.toxicity import toxicity_score, train_toxicity
+from postbook.llm.whitening import whitened_vectors
 from postbook.session import Scratch, checkpoint_root
 
 QUALITY_THRESHOLD = 0.3
@@ -115,3 +118,36 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = train_toxicity(documents, labels.where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXICITY_THRESHOLD).cast("int"))
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest components of each embedding after whitening, one row each."""
+    found = whitened_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding"), components=4)
+    parts = F.posexplode(F.arrays_zip(F.col("whitening.whitened").alias("whitened"), F.col("whitening.explained").alias("explained")))
+    return found.select("vec_id", "whitening", parts.alias("place", "part")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "whitening.n", "whitening.deviation",
+        "part.whitened", "part.explained", "whitening.identity_error",
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings of 64 components in 40 clusters, with distances and a checksum of the final centroids."""
+    found = centroid_clusters(_table(spark, folder, "embeddings"), size=64, clusters=40, rounds=5)
+    centroid = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return found.withColumn("centroid_sha256", centroid).drop("centroid")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document names a licence, and the licences that it names or whose notices it holds."""
+    found = _table(spark, folder, "documents").select("doc_id", licenses("text").alias("found"))
+    starts = F.transform("found.places", lambda p: p["start"])
+
+    def joined(*labels: Column) -> Column:
+        return F.concat_ws(",", F.array_sort(F.array_distinct(F.concat(*labels))))
+
+    return found.select(
+        "doc_id", "found.n_words", F.size("found.places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        joined(F.col("found.places.label")).alias("base_labels"),
+        joined(F.col("found.places.label"), F.col("found.spans.label")).alias("labels"), "found.score",
+    )

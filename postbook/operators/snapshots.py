@@ -31,6 +31,7 @@ class Inputs:
     journal_xacts: DataFrame
     sources: DataFrame
     ok: DataFrame | None = None
+    status: DataFrame | None = None  # stored result of `pending_snapshots`, if there is one
 
     @classmethod
     def from_warehouse(cls, w) -> "Inputs":
@@ -99,6 +100,8 @@ def ok_snapshots(inputs: Inputs) -> DataFrame:
     """
     if inputs.ok is None:
         snaps = announced_snapshots(inputs.manifests).select("snapshot_dir", "hostname", "user_name", "journal_file")
+        if inputs.status is not None:
+            return inputs.status.filter(F.col("status") == "ok").join(snaps, "snapshot_dir")
         inputs.ok = materialize(pending_snapshots(inputs).filter(F.col("status") == "ok").join(snaps, "snapshot_dir"))
     return inputs.ok
 

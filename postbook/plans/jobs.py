@@ -535,8 +535,9 @@ def resume_interrupted_load(spark: SparkSession, root: str) -> DataFrame:
     store = load.new_store(spark, root, scratch_path(spark, "store"))
     inputs = snapshots.Inputs.from_warehouse(_wh(spark, root))
     t = _utc(DEFAULT_LOAD_TIME)
-    rounds = load._top(load.waiting_snapshots(snapshots.Inputs(
-        inputs.manifests, inputs.register_rows, inputs.journal_xacts, store.tables().sources), store), "load_round")
+    waiting = load.waiting_snapshots(
+        snapshots.Inputs(inputs.manifests, inputs.register_rows, inputs.journal_xacts, store.tables().sources), store)
+    rounds = waiting.agg(F.max("load_round")).first()[0]
     if rounds:
         load.load_snapshots(spark, inputs, store, t, stop_at=(rounds, "commits"))
     load.load_snapshots(spark, inputs, store, t)

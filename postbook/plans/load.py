@@ -1,24 +1,16 @@
 """The load job: apply every waiting snapshot to the versioned store.
 
-Each label's loadable snapshots are applied in sequence order.  All labels
-advance together: round r applies the r-th waiting snapshot of every label
-that has one, so the number of rounds is the largest number of snapshots
-waiting for one label, not the number of snapshots.  Per round:
-
-1. take the round's postings, typed and numbered for all rounds in one pass
-   and stored by round;
-2. register labels the store does not know yet;
-3. classify the postings against the live rows of their labels
-   (paired diff by default, the original set semantics with ``literal``);
-4. allocate versions for labels that changed, and derive closed rows, opened
-   rows, metadata and statistics;
-5. write everything as one load of the store, committed last;
-6. carry the live rows forward (old live rows minus closed, plus opened),
-   written to the shared folder so that lineage does not grow with the rounds.
-
-Reruns skip snapshots at or below a label's last applied sequence, so loading
-again changes nothing, and a load that stopped part way is invisible to the
-rerun, which applies its snapshots again.
+All snapshots are applied together, in sequence order per label:
+
+1. their postings are typed and numbered in one pass;
+2. one window over these postings and the live rows finds every history row that some snapshot
+   opens or closes (`operators/replay.py`), so the work does not grow with the number of loads;
+3. snapshots that change something get the next global versions, with provenance and statistics;
+4. everything is written as one load of the store, committed last.
+
+Reruns skip snapshots at or below a label's last applied sequence, so loading again changes
+nothing, and a load that stopped part way is invisible to the rerun, which applies its
+snapshots again.
 """
 
 from __future__ import annotations
@@ -28,13 +20,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postbook.operators import diff, history, snapshots
-from postbook.operators.reports import live_postings
+from postbook.functions.calendar import month_of
+from postbook.operators import history, replay, snapshots
+from postbook.operators.reports import SUMMARY_KEYS, live_postings
+from postbook.plans.set_load import load_in_rounds
 from postbook.schemas import CONTENT, HISTORY_COLUMNS
-from postbook.session import materialize
+from postbook.session import Scratch
 from postbook.sources.register import register_file_stats
-from postbook.sources.store import KEY, LedgerStore
-from postbook.sources.warehouse import Warehouse
+from postbook.sources.store import LedgerStore
+from postbook.sources.warehouse import StoreTables, Warehouse
+
+SNAPSHOT = ["ledger_label", "snapshot_seq"]
 
 
 @dataclass
@@ -44,19 +40,6 @@ class LoadReport:
     versions: int
 
 
-def _top(df: DataFrame, col: str) -> int:
-    return df.agg(F.max(col)).first()[0] or 0
-
-
-def _small(df: DataFrame) -> DataFrame:
-    """A per-round table with at most one row per label (versions, new sources), computed once.
-
-    Its rows are fetched and rebuilt as a local relation, which later joins
-    broadcast; the size is bounded by the number of labels, not by postings.
-    """
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
-
-
 def waiting_snapshots(inputs: snapshots.Inputs, store: LedgerStore, superseded: bool = False) -> DataFrame:
     """'ok' snapshots newer than what the store applied for their label, with their round number.
 
@@ -79,41 +62,6 @@ def waiting_snapshots(inputs: snapshots.Inputs, store: LedgerStore, superseded:
     return todo.withColumn("load_round", F.row_number().over(rounds)).drop("_done", "_later_first")
 
 
-def _register_new(sources: DataFrame, labels: DataFrame, load_time) -> DataFrame:
-    new = labels.select("ledger_label").distinct().join(sources.select("ledger_label"), "ledger_label", "left_anti")
-    top = _top(sources, "source_id")
-    return new.select(
-        (F.lit(top) + F.row_number().over(Window.orderBy("ledger_label"))).cast("bigint").alias("source_id"),
-        "ledger_label",
-        F.lit(load_time).cast("timestamp").alias("first_loaded"),
-    )
-
-
-def _literal_changes(batch: DataFrame, live: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Set-semantics classification: (changes to insert, per-label counts, live rows to close)."""
-    unmod = diff.unmodified_postings(batch, live)
-    moved = diff.moved_postings(batch, live)
-    new = diff.new_postings(batch, live)
-    removed = diff.removed_postings(batch, live)
-    counts = (
-        batch.select("ledger_label", "snapshot_seq").distinct()
-        .join(unmod.groupBy("ledger_label").agg(F.count(F.lit(1)).alias("unmodified")), "ledger_label", "left")
-        .join(moved.groupBy("ledger_label").agg(F.count(F.lit(1)).alias("moved")), "ledger_label", "left")
-        .join(new.groupBy("ledger_label").agg(F.count(F.lit(1)).alias("new")), "ledger_label", "left")
-        .join(removed.groupBy("ledger_label").agg(F.count(F.lit(1)).alias("removed")), "ledger_label", "left")
-        .na.fill(0, ["unmodified", "moved", "new", "removed"])
-    )
-    lines = removed.select("ledger_label", "ledger_line").unionByName(
-        moved.select("ledger_label", F.col("moved_from_line").alias("ledger_line"))
-    ).distinct()
-    to_close = live.join(lines, ["ledger_label", "ledger_line"], "left_semi")
-    inserts = new.select(
-        "ledger_label", "snapshot_seq", F.lit("new").alias("change"), F.col("ledger_line").alias("batch_line"),
-        F.col("ledger_entry").alias("batch_entry"), *CONTENT,
-    )
-    return inserts, counts, to_close
-
-
 def load_snapshots(
     spark: SparkSession,
     inputs: snapshots.Inputs,
@@ -122,169 +70,158 @@ def load_snapshots(
     literal: bool = False,
     superseded: bool = False,
     stop_at: tuple[int, str] | None = None,
+    hold_back: int = 0,
 ) -> LoadReport:
     """Apply every waiting snapshot to `store`; see the module description.
 
-    `stop_at` = (round, part) stops the load in that round just before it
-    writes that part, leaving the round uncommitted.
+    With `literal`, the original set semantics hold.  `stop_at` = (round, part) commits what comes
+    before the round-th waiting snapshot of each label, then stops the load of the rest just before
+    it writes that part.  `hold_back` leaves that many of each label's newest snapshots waiting.
     """
-    tables = store.tables()
-    inputs = snapshots.Inputs(inputs.manifests, inputs.register_rows, inputs.journal_xacts, tables.sources)
-    todo = materialize(waiting_snapshots(inputs, store, superseded), "waiting")
-    plan = todo.groupBy("load_round").agg(
-        F.count(F.lit(1)).alias("n"), F.max("row_count").alias("rows"), F.sum("row_count").alias("total")
-    ).collect()
-    per_round = {r["load_round"]: r["n"] for r in plan}
-    rows_per_round = {r["load_round"]: r["total"] for r in plan}
-    rounds = max(per_round, default=0)
-    largest = max((r["rows"] for r in plan), default=0)
-    # All rounds' postings are typed and numbered in one pass, stored by round.
-    all_postings = materialize(
-        snapshots.snapshot_postings(inputs, todo, max_rows=largest).join(
-            todo.select("ledger_label", "snapshot_seq", "load_round"), ["ledger_label", "snapshot_seq"]
-        ),
-        "postings",
-        partition_by=("load_round",),
+    with Scratch(spark, "load") as scratch:
+        tables = store.tables()
+        inputs = snapshots.Inputs(inputs.manifests, inputs.register_rows, inputs.journal_xacts, tables.sources)
+        inputs.status = scratch.save(snapshots.pending_snapshots(inputs))
+        todo = scratch.save(waiting_snapshots(inputs, store, superseded))
+        if hold_back:
+            newest = Window.partitionBy("ledger_label").orderBy(F.col("snapshot_seq").desc())
+            todo = scratch.save(todo.withColumn("age", F.row_number().over(newest)).where(F.col("age") > hold_back).drop("age"))
+        recorded = store.applied().select("snapshot_dir").unionByName(store.rejected().select("snapshot_dir"))
+        rejected = scratch.save(
+            inputs.status.filter(F.col("status") != "ok").join(recorded, "snapshot_dir", "left_anti")
+            .select("snapshot_dir", "ledger_label", "snapshot_seq", "status")
+        )
+        rounds, waiting = todo.agg(F.coalesce(F.max("load_round"), F.lit(0)), F.count("*")).first()
+        if not rounds:
+            store.write_load(store.new_load_id(), {"rejected": rejected})
+            return LoadReport(rounds=0, applied=0, versions=0)
+        if literal:
+            return LoadReport(rounds, waiting, load_in_rounds(inputs, todo, rejected, store, load_time)[1])
+        if stop_at is None:
+            return LoadReport(rounds, waiting, _load(inputs, todo, rejected, store, tables, load_time, scratch))
+        before = todo.where(F.col("load_round") < stop_at[0])
+        versions = 0
+        if stop_at[0] > 1:
+            versions = _load(inputs, before, rejected, store, tables, load_time, scratch)
+        rest = todo.where(F.col("load_round") >= stop_at[0]).withColumn("load_round", F.col("load_round") - stop_at[0] + 1)
+        _load(inputs, rest, rejected.limit(0), store, store.tables(), load_time, scratch, stop_before=stop_at[1])
+        return LoadReport(stop_at[0], before.count(), versions)
+
+
+def _load(
+    inputs: snapshots.Inputs, todo: DataFrame, rejected: DataFrame, store: LedgerStore, tables: StoreTables, load_time,
+    scratch: Scratch, stop_before: str | None = None,
+) -> int:
+    """Apply the snapshots `todo`, numbered by `load_round`, as one load; returns the number of new versions."""
+    new_sources = scratch.save(new_sources_of(todo, tables.sources, store, load_time))
+    sources = tables.sources.unionByName(new_sources)
+    number = todo.select(*SNAPSHOT, "load_round")
+    largest, total = todo.agg(F.max("row_count"), F.sum("row_count")).first()
+    postings = scratch.save(snapshots.snapshot_postings(inputs, todo, max_rows=largest).join(number, SNAPSHOT))
+    live = scratch.save(
+        live_postings(tables.content).join(sources.select("source_id", "ledger_label"), "source_id")
+        .join(todo.select("ledger_label").distinct(), "ledger_label", "left_semi")
+    )
+    changes = scratch.save(replay.replayed_rows(postings, live, total + live.count()))
+
+    counts = scratch.save(replay.replayed_counts(changes))
+    changed = todo.join(counts, ["ledger_label", "load_round"]).join(sources.select("ledger_label", "source_id"), "ledger_label")
+    rank = F.row_number().over(Window.orderBy("load_round", "source_id"))  # one row per changed snapshot
+    versions = scratch.save(
+        changed.withColumn("ledger_version", (F.lit(store.top("versions")) + rank).cast("bigint"))
+        .withColumn("created_on", F.lit(load_time).cast("timestamp"))
+    )
+    opened, closed = _history_changes(changes, versions, sources)
+    lines = snapshots.batch_profile(postings)
+    profile = lines.join(counts.join(number, ["ledger_label", "load_round"]), SNAPSHOT).select(
+        *SNAPSHOT, "batch_lines", "unique_accounts", (F.col("batch_lines") - F.col("opened")).alias("unmodified"),
+        "moved", "new", "removed", F.col("batch_lines").alias("live_after"), "closed",
     )
-    recorded = store.applied().select("snapshot_dir").unionByName(store.rejected().select("snapshot_dir"))
-    rejected = (
-        snapshots.pending_snapshots(inputs)
-        .filter(F.col("status") != "ok")
-        .join(recorded, "snapshot_dir", "left_anti")
-        .select("snapshot_dir", "ledger_label", "snapshot_seq", "status")
+    files = (
+        register_file_stats(inputs.register_rows, inputs.manifests).join(number.select(*SNAPSHOT), SNAPSHOT, "left_semi")
+        .groupBy(*SNAPSHOT).agg(F.sum("lines").alias("file_lines"), F.sum("bytes").alias("file_bytes"))
     )
-    sources = tables.sources
-    top_version = _top(tables.versions, "ledger_version")
-    labelled = live_postings(tables.content).join(sources.select("source_id", "ledger_label"), "source_id")
-    live = materialize(labelled.join(todo.select("ledger_label").distinct(), "ledger_label", "left_semi"), "live")
-    live_rows = live.count()
-    file_stats = materialize(
-        register_file_stats(inputs.register_rows, inputs.manifests)
-        .join(todo.select("ledger_label", "snapshot_seq"), ["ledger_label", "snapshot_seq"], "left_semi")
-        .groupBy("ledger_label", "snapshot_seq")
-        .agg(F.sum("lines").alias("file_lines"), F.sum("bytes").alias("file_bytes")),
-        "file-stats",
+    made = versions.select("source_id", *SNAPSHOT, "ledger_version")
+    store.write_load(store.new_load_id(), {
+        "sources": new_sources,
+        "versions": versions,
+        "metadata": history.load_metadata(made, todo, load_time, SNAPSHOT),
+        "stats": history.load_stats(
+            made, files, profile.select(*SNAPSHOT, "batch_lines", "unique_accounts"),
+            profile.select(*SNAPSHOT, "unmodified", "moved", "new", "removed"),
+            snapshots.debit_credit_totals(postings).select(*SNAPSHOT, "sum_debits", "sum_credits"),
+            profile.select(*SNAPSHOT, "live_after", "closed"), SNAPSHOT,
+        ),
+        "opened": opened,
+        "closed": closed,
+        "rejected": rejected,
+        "applied": todo.join(made.drop("source_id"), SNAPSHOT, "left").join(sources.select("ledger_label", "source_id"), "ledger_label"),
+        "summary": _summary_change(versions, tables.versions, opened, closed, live, sources),
+    }, stop_before=stop_before)
+    return versions.count()
+
+
+def new_sources_of(todo: DataFrame, sources: DataFrame, store: LedgerStore, load_time) -> DataFrame:
+    """Rows for the labels that `sources` does not know, with ids above every id ever used."""
+    new = todo.select("ledger_label").distinct().join(sources.select("ledger_label"), "ledger_label", "left_anti")
+    return new.select(
+        (F.lit(store.top("sources")) + F.row_number().over(Window.orderBy("ledger_label"))).cast("bigint").alias("source_id"),
+        "ledger_label",
+        F.lit(load_time).cast("timestamp").alias("first_loaded"),
     )
-    versioned = _small(tables.versions.filter(F.col("source_id").isNotNull()).select("source_id").distinct())
-    applied = versions_made = 0
-    for r in range(1, rounds + 1):
-        load_id = store.new_load_id()
-        snaps = todo.filter(F.col("load_round") == r)
-        batch = all_postings.filter(F.col("load_round") == r).drop("load_round")
-        batch_rows = rows_per_round[r]
-        new_sources = None
-        if r == 1:
-            new_sources = _small(_register_new(sources, snaps, load_time))
-            sources = sources.unionByName(new_sources)
-        live_r = live.join(snaps.select("ledger_label", "snapshot_seq"), "ledger_label")
 
-        if literal:
-            inserts, counts, to_close = _literal_changes(batch, live_r.select(*diff.LIVE_SIDE, "source_id"))
-            counts = materialize(counts, "counts")
-            changed = counts.filter((F.col("moved") + F.col("new") + F.col("removed")) > 0).select("ledger_label")
-        else:
-            changes = materialize(
-                diff.paired_changes(batch, live_r.select(*diff.LIVE_SIDE), sizes=(batch_rows, live_rows)), "changes"
-            )
-            counts = diff.change_counts(changes)
-            changed = history.changed_labels(changes).select("ledger_label")
-
-        versions = _small(history.create_versions(changed, sources, top_version, load_time))
-        n_versions = versions.count()
-        top_version += n_versions
-        versions_made += n_versions
 
-        if literal:
-            closed = to_close.join(versions.select("ledger_label", "ledger_version"), "ledger_label").select(
-                "source_id", "version_from", F.col("ledger_version").alias("version_to"), "ledger_line", "ledger_entry",
-                *CONTENT,
-            )
-            opened = history.open_rows(inserts, versions, kinds=("new",))
-        else:
-            closed = history.close_rows(changes, versions)
-            opened = history.open_rows(changes, versions)
-
-        changed_live = live_r.select(*live.columns).join(versions.select("ledger_label"), "ledger_label", "left_semi")
-        after = changed_live.join(closed.select(*KEY), KEY, "left_anti").unionByName(
-            opened.join(versions.select("source_id", "ledger_label"), "source_id").select(*live.columns)
-        )
-        live_before = live_r.groupBy("ledger_label").agg(F.count(F.lit(1)).alias("_before"))
-        n_closed = closed.groupBy("source_id").agg(F.count(F.lit(1)).alias("closed"))
-        n_opened = opened.groupBy("source_id").agg(F.count(F.lit(1)).alias("_opened"))
-        hist = (
-            versions.select("source_id", "ledger_label")
-            .join(live_before, "ledger_label", "left")
-            .join(n_closed, "source_id", "left")
-            .join(n_opened, "source_id", "left")
-            .na.fill(0, ["_before", "closed", "_opened"])
-            .select("ledger_label", (F.col("_before") - F.col("closed") + F.col("_opened")).alias("live_after"), "closed")
-        )
-        stats = history.load_stats(
-            versions,
-            file_stats.join(snaps.select("ledger_label", "snapshot_seq"), ["ledger_label", "snapshot_seq"]).drop(
-                "snapshot_seq"
-            ),
-            snapshots.batch_profile(batch).drop("snapshot_seq"),
-            counts.drop("snapshot_seq"),
-            snapshots.debit_credit_totals(batch).select("ledger_label", "sum_debits", "sum_credits"),
-            hist,
-        )
-        parts = {
-            "sources": new_sources,
-            "versions": versions.select("source_id", "created_on", "ledger_version"),
-            "metadata": history.load_metadata(versions, snaps, load_time),
-            "stats": stats,
-            "opened": opened,
-            "closed": closed.select("source_id", "version_from", "ledger_line", "ledger_entry", "version_to"),
-            "rejected": rejected if r == 1 else None,
-            "applied": snaps.join(versions.select("ledger_label", "ledger_version"), "ledger_label", "left").select(
-                "ledger_label", "snapshot_seq", "snapshot_dir", "ledger_version"
-            ),
-            "summary": _summary_delta(versions, versioned, opened, closed, after),
-        }
-        versioned = _small(versioned.unionByName(versions.select("source_id")).distinct())
-        stop = stop_at[1] if stop_at is not None and stop_at[0] == r else None
-        store.write_load(load_id, parts, stop_before=stop)
-        if stop is not None:
-            return LoadReport(rounds=r, applied=applied, versions=versions_made)
-        applied += per_round[r]
-        if r < rounds:
-            # Only labels with another waiting snapshot go on; write just their live rows.
-            going_on = todo.filter(F.col("load_round") == r + 1).select("ledger_label")
-            unchanged = live_r.select(*live.columns).join(versions.select("ledger_label"), "ledger_label", "left_anti")
-            live = materialize(unchanged.unionByName(after).join(going_on, "ledger_label", "left_semi"), "live")
-            live_rows = live.count()
-    if rounds == 0:
-        store.write_load(store.new_load_id(), {"rejected": rejected})
-    return LoadReport(rounds=rounds, applied=applied, versions=versions_made)
-
-
-def _summary_delta(versions: DataFrame, versioned: DataFrame, opened: DataFrame, closed: DataFrame, live: DataFrame) -> DataFrame:
-    """Change of the monthly summary made by one load.
-
-    For sources that already had a version: opened rows add, closed rows
-    subtract.  A source getting its first version enters the latest ledger
-    with all its live rows.
-    """
-    labels = versions.select("source_id", "ledger_label")
-    old = labels.join(versioned, "source_id", "left_semi")
-    first = labels.join(versioned, "source_id", "left_anti")
-    signed = (
-        opened.join(old, "source_id").select("ledger_label", *CONTENT, F.lit(1).alias("_sign"))
-        .unionByName(closed.join(old, "source_id").select("ledger_label", *CONTENT, F.lit(-1).alias("_sign")))
-        .unionByName(live.join(first, ["source_id", "ledger_label"]).select("ledger_label", *CONTENT, F.lit(1).alias("_sign")))
+def _history_changes(changes: DataFrame, versions: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that the load opens, some of them closed again by a later snapshot, and older rows that it closes."""
+    at = versions.select("ledger_label", "load_round", "ledger_version")
+    closing = at.select("ledger_label", F.col("load_round").alias("closed_round"), F.col("ledger_version").alias("version_to"))
+    opening = at.select("ledger_label", F.col("load_round").alias("opened_round"), F.col("ledger_version").alias("opened_by"))
+    rows = (
+        changes.join(sources.select("source_id", "ledger_label"), "ledger_label")
+        .join(closing, ["ledger_label", "closed_round"], "left").join(opening, ["ledger_label", "opened_round"], "left")
+        .withColumn("version_from", F.coalesce("opened_by", "version_from"))
     )
-    amount = F.col("_sign") * F.col("ledger_amount")
-    return signed.groupBy(
-        "ledger_label", F.trunc("ledger_date", "month").alias("ledger_month"), "ledger_account", "ledger_commodity",
-        "ledger_cleared", "ledger_virtual",
-    ).agg(
-        F.sum(amount).cast("decimal(38,2)").alias("amount"),
-        F.sum("_sign").cast("bigint").alias("rows"),
-        F.sum(F.when(F.col("ledger_amount").isNotNull(), F.col("_sign")).otherwise(0)).cast("bigint").alias("amounts"),
+    return rows.where("opened_round > 0"), rows.where("opened_round = 0")
+
+
+def _summary_change(
+    versions: DataFrame, versioned: DataFrame, opened: DataFrame, closed: DataFrame, live: DataFrame, sources: DataFrame
+) -> DataFrame:
+    """Change that the load makes to the monthly summary.
+
+    Rows opened for good add and closed rows subtract.  A source that gets its first version
+    enters the latest ledger with all its live rows, so those it had before add too.
+    """
+    made = versions.select("ledger_label").distinct()
+    first = made.join(sources.join(versioned, "source_id", "left_semi").select("ledger_label"), "ledger_label", "left_anti")
+    signed = [(opened.where("version_to IS NULL"), 1), (closed, -1), (live.join(first, "ledger_label", "left_semi"), 1)]
+    adds, subtracts, enters = (rows.select("ledger_label", *CONTENT, F.lit(sign).alias("sign")) for rows, sign in signed)
+    return summary_of(adds.unionByName(subtracts).unionByName(enters))
+
+
+def summary_of(rows: DataFrame) -> DataFrame:
+    """Monthly sums of postings that count `sign` times each, as the store keeps them."""
+    return rows.withColumn("ledger_month", month_of(F.col("ledger_date"))).groupBy(*SUMMARY_KEYS).agg(
+        F.sum(F.col("sign") * F.col("ledger_amount")).cast("decimal(38,2)").alias("amount"),
+        F.sum("sign").cast("bigint").alias("rows"),
+        F.sum(F.when(F.col("ledger_amount").isNotNull(), F.col("sign")).otherwise(0)).cast("bigint").alias("amounts"),
     )
 
 
+def reload_source(spark: SparkSession, inputs: snapshots.Inputs, store: LedgerStore, label: str, load_time) -> LoadReport:
+    """Delete source `label` from `store` and load its announced snapshots again, onto an empty history.
+
+    It gets a new source id and new versions; other sources keep theirs, and their snapshots
+    are not applied again.
+    """
+    tables = store.tables()
+    doomed = tables.sources.where(F.col("ledger_label") == label).select("source_id", "ledger_label")
+    known = doomed.join(tables.versions, "source_id", "left_semi")  # without a version, no row of it is in the summary
+    rows = live_postings(tables.content).join(known, "source_id").select("ledger_label", *CONTENT, F.lit(-1).alias("sign"))
+    store.write_load(store.new_load_id(), {"deleted": doomed, "summary": summary_of(rows)})
+    return load_snapshots(spark, inputs, store, load_time)
+
+
 def history_table(store: LedgerStore) -> DataFrame:
     """Every history row of the store, old rows included, with the label instead of the source id."""
     t = store.tables()
@@ -295,3 +232,19 @@ def new_store(spark: SparkSession, base_root: str, path: str) -> LedgerStore:
     """A store over the base warehouse `base_root` whose loads go to the new folder `path`."""
     Warehouse(spark, base_root)
     return LedgerStore(spark, path, base_root)
+
+
+def history_by_snapshot(store: LedgerStore) -> DataFrame:
+    """Every history row of the store, with the sequences of the snapshots that opened and closed it.
+
+    These are NULL where no load of this store did.
+    """
+    t = store.tables()
+    made = store.applied().where("ledger_version IS NOT NULL").select("ledger_version", "snapshot_seq")
+    opened = made.select(F.col("ledger_version").alias("version_from"), F.col("snapshot_seq").alias("opened_seq"))
+    closed = made.select(F.col("ledger_version").alias("version_to"), F.col("snapshot_seq").alias("closed_seq"))
+    return (
+        t.content.join(t.sources.select("source_id", "ledger_label"), "source_id")
+        .join(opened, "version_from", "left").join(closed, "version_to", "left")
+        .select("ledger_label", "opened_seq", "closed_seq", F.col("version_to").isNull().alias("live"), "ledger_line", "ledger_entry", *CONTENT)
+    )

@@ -18,6 +18,7 @@ from postbook.functions.text import row_hash
 from postbook.operators.reports import LATEST_VERSIONS_SQL, monthly_summary
 from postbook.operators.sequence import DEFAULT_HOT_ROWS, sequence_within
 from postbook.schemas import CONTENT, TOTAL
+from postbook.session import materialize
 
 # Buckets of the one-permutation MinHash sketch of each label's postings.
 SKETCH_BUCKETS = 1024
@@ -64,7 +65,20 @@ def consolidate_sources(latest: DataFrame, sources: DataFrame, hot_rows: int = D
     entry); for each CONTENT and number i only the row of the highest-priority
     label that has an i-th copy is kept.  `latest` needs ``version_from`` to
     break ties between rows of equal line and entry.
+
+    Only postings that live under two or more labels are numbered; all others pass through.
     """
+    per_label = content_counts(latest)
+    shared = materialize(
+        per_label.groupBy(*CONTENT).agg(F.min("ledger_label").alias("low"), F.max("ledger_label").alias("high"))
+        .where("low < high").select(*CONTENT), "shared-postings")
+    alone = latest.alias("r").join(shared.alias("s"), _same("r", "s", CONTENT), "left_anti")
+    common = latest.alias("r").join(shared.alias("s"), _same("r", "s", CONTENT), "left_semi")
+    return alone.select("ledger_label", "ledger_line", "ledger_entry", *CONTENT).unionByName(_first_copies(common, sources, hot_rows))
+
+
+def _first_copies(latest: DataFrame, sources: DataFrame, hot_rows: int) -> DataFrame:
+    """The i-th copy of each posting from the label of highest priority that has one."""
     numbered = sequence_within(
         latest, ["ledger_label", *CONTENT], ["ledger_line", "ledger_entry", "version_from"], "_copy", hot_rows=hot_rows
     )

@@ -142,18 +142,45 @@ def match_transfers(latest: DataFrame, org_links: DataFrame, max_days: int = DEF
             postings.withColumn("account", F.xxhash64(*LINK[:2])).join(_organisations(links, scratch), "account")
             .withColumn("size", F.abs("ledger_amount")).drop("account")
         )
+        same_day, postings = _same_day_pairs(postings, links, scratch)
         # Runs are cut on distinct days, so a group's window holds days, not postings.
         by_day = Window.partitionBy(*group).orderBy("ledger_date")
         gap = F.datediff("ledger_date", F.lag("ledger_date").over(by_day)) > max_days
         days = postings.select(*group, "ledger_date").distinct().withColumn("gap", F.coalesce(gap, F.lit(False)).cast("int"))
         runs = days.select(*group, "ledger_date", F.sum("gap").over(by_day).alias("run"))
-        return (
-            postings.join(runs, [*group, "ledger_date"]).groupBy(*group, "run")
-            .applyInArrow(_matcher(max_days), PAIR_SCHEMA).checkpoint()
-        )
+        others = postings.join(runs, [*group, "ledger_date"]).groupBy(*group, "run").applyInArrow(_matcher(max_days), PAIR_SCHEMA)
+        return same_day.unionByName(others).checkpoint()
+
+
+def _same_day_pairs(postings: DataFrame, links: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Pairs of one day on links whose two accounts no other link names, and the postings still free.
+
+    Nothing else competes for these postings, and pairs of one day come first, so of equal
+    amounts on a day the i-th of the parent belongs to the i-th of the child.  What is left on any day
+    lies on one side only, which keeps the runs that are matched one by one short.
+    """
+    ends = links.select(F.struct(*LINK[:2]).alias("end"), *LINK).union(links.select(F.struct(*LINK[2:]).alias("end"), *LINK))
+    used = ends.groupBy("end").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in LINK]).where("n = 1")
+    lone = scratch.save(used.groupBy(*LINK).count().where("count = 2").select(*LINK))
+    paired_amount = F.when(F.col("side") == "parent", F.col("ledger_amount")).otherwise(-F.col("ledger_amount"))
+    place = [*LINK, "ledger_commodity", "ledger_date", "parent_amount"]
+    number = F.row_number().over(Window.partitionBy(*place, "side").orderBy("ledger_line", "ledger_entry", "version_from"))
+    key = ["version_from", "ledger_line", "ledger_entry"]
+    of_lone = postings.join(lone, LINK, "left_semi").withColumn("parent_amount", paired_amount).withColumn("number", number)
+    sides = [F.max(F.when(F.col("side") == side, F.struct(*key))).alias(side) for side in ("parent", "child")]
+    pairs = scratch.save(of_lone.groupBy(*place, "number").agg(*sides).where("parent IS NOT NULL AND child IS NOT NULL"))
+    found = pairs.select(
+        *LINK, "ledger_commodity",
+        *[F.col(f"parent.{c}").alias(f"parent_{c.removeprefix('ledger_')}") for c in key], F.col("ledger_date").alias("parent_date"),
+        F.col("parent_amount").cast("decimal(14,2)").alias("parent_amount"),
+        *[F.col(f"child.{c}").alias(f"child_{c.removeprefix('ledger_')}") for c in key], F.col("ledger_date").alias("child_date"),
+        F.lit(0).alias("days_apart"),
+    )
+    taken = [pairs.select(F.col(f"{side}_label").alias("ledger_label"), f"{side}.*") for side in ("parent", "child")]
+    return found, scratch.save(postings.join(taken[0].union(taken[1]), KEY, "left_anti"))
 
 
-def _matched_postings(kept: DataFrame) -> DataFrame:
+def matched_postings(kept: DataFrame) -> DataFrame:
     """The postings of kept pairs, each with its side and link."""
 
     def of(side: str) -> DataFrame:
@@ -167,7 +194,7 @@ def _matched_postings(kept: DataFrame) -> DataFrame:
 
 def unmatched_transfers(latest: DataFrame, org_links: DataFrame, max_days: int = DEFAULT_MAX_DAYS) -> DataFrame:
     """Postings on linked accounts that no kept pair uses, once per side."""
-    used = _matched_postings(match_transfers(latest, org_links, max_days))
+    used = matched_postings(match_transfers(latest, org_links, max_days))
     columns = ["ledger_label", "ledger_account", "ledger_line", "ledger_entry", "ledger_date", "ledger_commodity", "ledger_amount"]
 
     def side(name: str) -> DataFrame:
@@ -184,7 +211,7 @@ def unmatched_transfers(latest: DataFrame, org_links: DataFrame, max_days: int =
 
 def eliminate_transfers(latest: DataFrame, org_links: DataFrame, max_days: int = DEFAULT_MAX_DAYS) -> DataFrame:
     """Monthly summary of the latest ledger without the postings of kept transfer pairs."""
-    used = _matched_postings(match_transfers(latest, org_links, max_days))
+    used = matched_postings(match_transfers(latest, org_links, max_days))
     return monthly_summary(latest.join(used, KEY, "left_anti"))
 
 
@@ -195,7 +222,7 @@ def transfer_imbalance_by_link(latest: DataFrame, org_links: DataFrame, max_days
     one under every link that names its account.  Months are those of each posting, so the
     halves of a transfer can fall into two.  Missing amounts count as 0.
     """
-    used = _matched_postings(match_transfers(latest, org_links, max_days))
+    used = matched_postings(match_transfers(latest, org_links, max_days))
     links = org_links.select(*LINK).distinct()
     postings = _side(latest, links, "parent").union(_side(latest, links, "child")).join(used, KEY, "left")
     matched = F.col("matched_side").isNotNull()

@@ -18,10 +18,13 @@ from postbook.operators import (
     audit,
     calendar,
     consolidation,
+    copies,
     diff,
     history,
+    lifelines,
     reports,
     snapshots,
+    statement,
     timetravel,
     transfers,
     typing,
@@ -479,6 +482,20 @@ def transfer_imbalance_by_link(spark: SparkSession, root: str) -> DataFrame:
     return transfers.transfer_imbalance_by_link(_latest_keyed(w), w.org_links)
 
 
+def find_copied_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return copies.find_copied_transactions(_latest(_wh(spark, root)))
+
+
+def consolidated_statement(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return statement.consolidated_statement(_latest_keyed(w), w.org_links, DEFAULT_FISCAL_YEAR_END)
+
+
+def posting_lifelines(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return lifelines.posting_lifelines(w.ledger_content, w.ledger_sources, w.ledger_versions)
+
+
 def diff_consecutive_snapshots(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     inputs = snapshots.Inputs.from_warehouse(w)
@@ -530,6 +547,34 @@ def delete_version(spark: SparkSession, root: str) -> DataFrame:
     return _write_store(spark, audit.delete_version(store, newest))
 
 
+def roll_back_source(spark: SparkSession, root: str) -> DataFrame:
+    """Put the default source back to its middle version, writing the reduced store."""
+    w = _wh(spark, root)
+    own = w.ledger_sources.filter(F.col("ledger_label") == DEFAULT_DELETE_LABEL).select("source_id")
+    middle = w.ledger_versions.join(own, "source_id").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ledger_version)")).first()[0]
+    store = w.store()
+    return _write_store(spark, store if middle is None else audit.roll_back_source(store, DEFAULT_DELETE_LABEL, middle))
+
+
+def reload_source(spark: SparkSession, root: str) -> DataFrame:
+    """Load all waiting snapshots, then rebuild the default source from scratch in the same store."""
+    store = load.new_store(spark, root, scratch_path(spark, "store"))
+    inputs, moment = snapshots.Inputs.from_warehouse(_wh(spark, root)), _utc(DEFAULT_LOAD_TIME)
+    load.load_snapshots(spark, inputs, store, moment)
+    load.reload_source(spark, inputs, store, DEFAULT_DELETE_LABEL, moment)
+    return load.history_by_snapshot(store)
+
+
+def compact_store(spark: SparkSession, root: str) -> DataFrame:
+    """Load all but each label's newest snapshot, compact the store, then load the rest into it."""
+    inputs, moment = snapshots.Inputs.from_warehouse(_wh(spark, root)), _utc(DEFAULT_LOAD_TIME)
+    store = load.new_store(spark, root, scratch_path(spark, "store"))
+    load.load_snapshots(spark, inputs, store, moment, hold_back=1)
+    compacted = store.compact(scratch_path(spark, "compacted"), scratch_path(spark, "store"))
+    load.load_snapshots(spark, inputs, compacted, moment)
+    return load.history_by_snapshot(compacted)
+
+
 def resume_interrupted_load(spark: SparkSession, root: str) -> DataFrame:
     """Stop a load just before it commits its last round, then run it again to completion."""
     store = load.new_store(spark, root, scratch_path(spark, "store"))

@@ -218,7 +218,7 @@ def reload_source(spark: SparkSession, inputs: snapshots.Inputs, store: LedgerSt
     doomed = tables.sources.where(F.col("ledger_label") == label).select("source_id", "ledger_label")
     known = doomed.join(tables.versions, "source_id", "left_semi")  # without a version, no row of it is in the summary
     rows = live_postings(tables.content).join(known, "source_id").select("ledger_label", *CONTENT, F.lit(-1).alias("sign"))
-    store.write_load(store.new_load_id(), {"deleted": doomed, "summary": summary_of(rows)})
+    store.write_load(store.new_load_id(), {"deleted": doomed.withColumn("ledger_version", F.lit(store.top("versions"))), "summary": summary_of(rows)})
     return load_snapshots(spark, inputs, store, load_time)
 
 

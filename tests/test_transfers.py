@@ -145,3 +145,15 @@ def test_thousands_of_equal_amounts_on_one_day(spark):
     rows = [posting(label, "Due", n, n, 0, amount) for n in range(5000) for label, amount in (("hq", "1.00"), ("a", "-1.00"))]
     got = transfers.match_transfers(*frames(spark, rows, [("hq", "Due", "a", "Due")])).collect()
     assert len(got) == 5000 and all(r.parent_line == r.child_line for r in got)
+
+
+def test_ten_years_of_daily_fees_are_paired_by_day(spark):
+    # The last fee has no counterpart on its day, only one two days later.
+    days = 3650
+    rows = [posting("hq", "Due", n, 0, n, "1.00") for n in range(days)]
+    rows += [posting("a", "Due", n, 0, n + 2 * (n == days - 1), "-1.00") for n in range(days)]
+    latest, links = frames(spark, rows, [("hq", "Due", "a", "Due")])
+    assert Counter(r.days_apart for r in transfers.match_transfers(latest, links).collect()) == {0: days - 1, 2: 1}
+    with transfers.Scratch(spark, "test") as scratch:
+        both = transfers._side(latest, links, "parent").union(transfers._side(latest, links, "child"))
+        assert transfers._same_day_pairs(both, links, scratch)[1].count() == 2

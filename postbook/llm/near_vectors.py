@@ -5,12 +5,12 @@ of vectors that random hyperplanes put next to each other, and improve by compar
 neighbours of each vector with one another, since neighbours of neighbours are likely
 neighbours.  Every link met on the way joins components, whether or not it stays on a list,
 and each list also keeps the nearest vectors outside its own component, so that a tight group
-still finds the groups around it.
+still finds the groups around it.  A list that holds nothing but links is saturated: it may have
+cut off more of them, so it doubles in every round.
 
-Part after part of the vectors is then compared with all vectors.  This adds the links that
-the descent has missed and shows how many there are, with each group of linked vectors counting
-once whatever its size: it ends when they are few enough in enough groups, or when every vector
-has been compared.
+After each round a sample of fixed size is compared with all vectors, which shows how many
+links the descent has missed, each group of linked vectors counting once whatever its
+size.  While these are too many, the descent goes on, with new blocks to start from.
 
 Links within a component are then counted exactly
 without listing them: two vectors close to the component's centre are within the threshold
@@ -33,9 +33,9 @@ from postbook.session import Scratch, checkpoint_root
 NEIGHBOURS = 10
 ORDERINGS = 4
 BLOCK = 256
-ROUNDS = 8
-RECALL, RECALL_GROUPS = 0.995, 200
-COMPARED = 1 << 20  # numbers in the vectors that are compared with all others at a time
+ROUNDS = 12  # most rounds of descent
+RECALL = 0.995  # share of the audited links at which the descent ends
+AUDITED = 2048  # vectors compared with all others after each round
 
 _FOUND = "id long, near long, cosine float"  # the cosine is NaN where a row only joins components
 
@@ -93,16 +93,18 @@ def _connected(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _joined(ids: np.ndarray, cosines: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
     """Rows that join the vectors of a block which its links connect, one for each vector at most."""
-    first, _ = _connected(cosines >= similarity)
+    linked = cosines >= similarity
+    np.fill_diagonal(linked, True)  # else the two of a lone pair would not meet
+    first, _ = _connected(linked)
     others = np.flatnonzero((first >= 0) & (first != np.arange(len(ids))))
     return ids[others], ids[first[others]], np.full(len(others), np.nan, np.float32)
 
 
-def _first_lists(nodes: DataFrame, size: int, similarity: float) -> DataFrame:
+def _first_lists(nodes: DataFrame, size: int, similarity: float, seed: int) -> DataFrame:
     """Compare vectors with those that random hyperplanes put near them, in blocks of fixed size."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.Generator(np.random.PCG64(7)).normal(size=(ORDERINGS, size, 40))
+        planes = np.random.Generator(np.random.PCG64(seed)).normal(size=(ORDERINGS, size, 40))
         for batch in batches:
             vectors = _matrix(batch.column(1))
             for ordering in range(ORDERINGS):
@@ -130,21 +132,26 @@ def _first_lists(nodes: DataFrame, size: int, similarity: float) -> DataFrame:
     return placed.repartitionByRange("place", "id").sortWithinPartitions("place", "id").mapInArrow(compare, _FOUND)
 
 
-def _lists(found: DataFrame, component: DataFrame) -> DataFrame:
-    """The nearest distinct neighbours of each vector, and the nearest outside its component."""
+def _lists(found: DataFrame, component: DataFrame, similarity: float, most: int) -> DataFrame:
+    """The nearest distinct neighbours of each vector, and the nearest outside its component.
+
+    A list of links alone may hold up to `most` neighbours."""
     other = component.select(F.col("id").alias("near"), F.col("component").alias("other"))
     placed = found.join(component, "id", "left").join(other, "near", "left").select(
         "id", F.coalesce("component", "id").alias("component"), "near", "cosine", F.coalesce("other", "near").alias("other"))
     ordered = F.sort_array(F.collect_set(F.struct("cosine", "near", F.expr("component != other").alias("outside"))), asc=False)
-    first = lambda entries: F.slice(entries, 1, NEIGHBOURS)
+    saturated = lambda entries: F.coalesce(F.try_element_at(entries, F.lit(NEIGHBOURS))["cosine"] >= similarity, F.lit(False))
+    first = lambda entries: F.slice(entries, 1, F.when(saturated(entries), most).otherwise(NEIGHBOURS))
     return placed.groupBy("id", "component").agg(ordered.alias("all")).select(
-        "id", "component", first("all").alias("nearest"), first(F.filter("all", lambda n: n["outside"])).alias("outside")
+        "id", "component", first(F.col("all")).alias("nearest"), first(F.filter("all", lambda n: n["outside"])).alias("outside")
     ).withColumn("list", F.array_union("nearest", "outside"))
 
 
-def _better_neighbours(nodes: DataFrame, lists: DataFrame, similarity: float) -> DataFrame:
+def _better_neighbours(nodes: DataFrame, lists: DataFrame, similarity: float, round_number: int) -> DataFrame:
     """Compare the neighbours of each vector, in either direction, with one another, and
-    return those pairs that belong on a list and are not on it yet."""
+    return those pairs that belong on a list and are not on it yet.
+
+    A vector on very many lists has its neighbours compared in parts, dealt anew in every round."""
     edges = lists.select("id", F.explode("list.near").alias("near"))
     around = edges.select(F.col("id").alias("hub"), F.col("near").alias("id")).union(
         edges.select(F.col("near").alias("hub"), "id")).distinct()
@@ -155,7 +162,7 @@ def _better_neighbours(nodes: DataFrame, lists: DataFrame, similarity: float) ->
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs() -> Iterator[tuple[np.ndarray, ...]]:
-            for group in _groups(batches, 1, 8 * NEIGHBOURS):
+            for group in _groups(batches, 1, 16 * NEIGHBOURS):
                 ids, vectors = np.asarray(group.column(1)), _matrix(group.column(4))
                 cosines = vectors @ vectors.T
                 np.fill_diagonal(cosines, -2)
@@ -180,7 +187,8 @@ def _better_neighbours(nodes: DataFrame, lists: DataFrame, similarity: float) ->
 
         yield from _in_batches(pairs(), ["id", "near", "cosine"])
 
-    return members.repartition("hub").sortWithinPartitions("hub").mapInArrow(compare, _FOUND)
+    deal = F.xxhash64("id", F.lit(round_number))
+    return members.repartition("hub").sortWithinPartitions("hub", deal).mapInArrow(compare, _FOUND)
 
 
 def _compare_with_all(nodes: DataFrame, component: DataFrame, part: int, parts: int, similarity: float) -> DataFrame:
@@ -242,30 +250,31 @@ def _recall(compared: DataFrame) -> np.ndarray:
     return np.array([value or 0.0 for value in sums])
 
 
-def _components(nodes: DataFrame, size: int, similarity: float, scratch: Scratch) -> DataFrame:
+def _components(nodes: DataFrame, size: int, similarity: float, scratch: Scratch, exact: bool) -> DataFrame:
     """Components (id, component) of the vectors of one length that link with others."""
-    parts = math.ceil(nodes.count() * size / COMPARED)
+    parts = max(1, math.ceil(nodes.count() / AUDITED))
     component = nodes.sparkSession.createDataFrame([], "id long, component long")
-    found, groups, complete = None, 0.0, 0.0
 
     def join(pairs: DataFrame) -> DataFrame:
         known = component.select(F.col("id").alias("a"), F.col("component").alias("b"))
         return scratch.save(connected_components(known.union(pairs.select("id", "near")), scratch))
 
-    for part in range(parts):
-        if (found is None or complete < RECALL * groups) and part < min(ROUNDS, parts - 1):
-            groups = complete = 0.0
-            if found is None:
-                found = new = scratch.save(_first_lists(nodes, size, similarity))
-            else:
-                lists = scratch.save(_lists(found.where("NOT isnan(cosine)"), component))
-                new = scratch.save(_better_neighbours(nodes, lists, similarity))
-                found = lists.select("id", F.explode("list").alias("n")).select("id", "n.near", "n.cosine").union(new)
+    found = None
+    for number in range(parts if exact else ROUNDS):
+        if not exact:
+            new = _first_lists(nodes, size, similarity, number) if number % 3 == 0 else None
+            if found is not None:
+                lists = scratch.save(_lists(found.where("NOT isnan(cosine)"), component, similarity, NEIGHBOURS << min(number, 3)))
+                better = _better_neighbours(nodes, lists, similarity, number)
+                new = better if new is None else new.union(better)
+            new = scratch.save(new)
+            kept = new if found is None else lists.select("id", F.explode("list").alias("n")).select("id", "n.near", "n.cosine").union(new)
+            found = kept
             component = join(new.where("isnan(cosine)"))
-        compared = scratch.save(_compare_with_all(nodes, component, part, parts, similarity))
+        compared = scratch.save(_compare_with_all(nodes, component, number % parts, parts, similarity))
         component = join(compared.where("near IS NOT NULL"))
-        groups, complete = _recall(compared) + (groups, complete)
-        if groups >= RECALL_GROUPS and complete >= RECALL * groups:
+        groups, complete = _recall(compared)
+        if not exact and number and complete >= RECALL * groups:
             break
     return component
 
@@ -328,7 +337,7 @@ def _link_counts(nodes: DataFrame, component: DataFrame, similarity: float, scra
     return certain.union(compared).groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def near_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
+def near_vectors(vectors: DataFrame, similarity: float = 0.9, exact: bool = False) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least `similarity`.
 
     `vectors` has vec_id (long) and embedding (array of floats or doubles); other columns are
@@ -337,6 +346,9 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
     (vec_id = component_id).  Vectors that are null, empty, zero, or hold null or non-finite
     components link with nothing, nor do rows without a vec_id.  Vectors link only with those of
     their own length.  Rows that repeat a vector are linked with each other.
+
+    A few links between components may be missed; with `exact`, every vector is compared with all
+    others instead, at a cost that grows with the square of their number.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
@@ -347,7 +359,7 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
         nodes = scratch.save(sound.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
         component = spark.createDataFrame([], "id long, component long")
         for size, in nodes.select(F.size("vector")).distinct().collect():
-            component = component.union(_components(nodes.where(F.size("vector") == size), size, similarity, scratch))
+            component = component.union(_components(nodes.where(F.size("vector") == size), size, similarity, scratch, exact))
         counts = _link_counts(nodes, component, similarity, scratch)
         classes = scratch.save(
             nodes.join(component, "id", "left").join(counts, "id", "left")

@@ -82,10 +82,10 @@ def around(centre, cosine, count, seed):
     return cosine * centre + np.sqrt(1 - cosine**2) * sides / np.linalg.norm(sides, axis=1, keepdims=True)
 
 
-@pytest.mark.parametrize("compared", [near_vectors_module.COMPARED, 40 * 32])
+@pytest.mark.parametrize("compared", [near_vectors_module.AUDITED, 40])
 def test_tight_groups_near_each_other_are_one_component(spark, monkeypatch, compared):
     """Each group alone fills the neighbour lists of its members; links across are weaker."""
-    monkeypatch.setattr(near_vectors_module, "COMPARED", compared)
+    monkeypatch.setattr(near_vectors_module, "AUDITED", compared)
     one, other = np.eye(32)[0], 0.93 * np.eye(32)[0] + np.sqrt(1 - 0.93**2) * np.eye(32)[1]
     vectors = np.concatenate([around(one, 0.998, 60, 1), around(other, 0.998, 60, 2)])
     links = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
@@ -96,7 +96,7 @@ def test_tight_groups_near_each_other_are_one_component(spark, monkeypatch, comp
 
 def test_a_large_group_does_not_hide_missed_pairs(spark, monkeypatch):
     """Half of the vectors are near copies of one; the others are pairs just above the threshold."""
-    monkeypatch.setattr(near_vectors_module, "COMPARED", 1000 * 32)
+    monkeypatch.setattr(near_vectors_module, "AUDITED", 1000)
     centres = np.random.RandomState(3).normal(size=(1000, 32))
     centres /= np.linalg.norm(centres, axis=1, keepdims=True)
     partners = np.concatenate([around(centre, 0.902, 1, i) for i, centre in enumerate(centres)])
@@ -111,3 +111,15 @@ def test_vectors_of_every_length_are_compared(spark):
     rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [1.0, 0.0, 0.1]), (4, [1.0, 0.0]), (5, [1.0, 0.0]), (6, [1.0, 0.1]), (7, [0.0, 1.0])]
     found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7)}
+
+
+def test_descent_runs_on_small_tables_and_links_with_nothing_in_empty_ones(spark, monkeypatch):
+    rounds = []
+    better = near_vectors_module._better_neighbours
+    monkeypatch.setattr(near_vectors_module, "_better_neighbours", lambda *given: rounds.append(1) or better(*given))
+    rows = [(i // 2, [1.0 * i, 1.0, 0.0]) for i in range(20)]  # every vec_id twice
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = near_vectors(frame)
+    assert rounds and found.count() == 20
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, near_vectors(frame, exact=True).collect()))
+    assert near_vectors(frame.limit(0)).count() == 0

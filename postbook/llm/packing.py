@@ -21,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 WINDOW = 2048
 END_ID = 1
@@ -52,9 +53,15 @@ class TokenIds:
         self.lengths[list(ranks.values())] = [len(token) for token in ranks]
         self.lengths[len(ranks)] = len(_SPECIAL)
         self.words: dict[str, bytes] = {}
+        self.exhaustive: Tokenizer | None = None
+        self.json_file = os.path.splitext(rank_file)[0] + ".json"
 
     def _encoded(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4")
+        try:
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4")
+        except ValueError:  # about a million blanks in a row are too much for its pattern
+            self.exhaustive = self.exhaustive or Tokenizer.from_file(self.json_file)
+            return np.array(self.exhaustive.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _pieces(self, words: list[str]) -> list[bytes] | None:
         """Ids of each word with the space before it, encoded in one go and cut at the words'
@@ -85,7 +92,7 @@ class TokenIds:
 
 
 @lru_cache(maxsize=1)
-def _token_ids(rank_file: str) -> TokenIds:
+def token_ids(rank_file: str) -> TokenIds:
     """One per worker process, so that later tasks find the words of earlier ones."""
     return TokenIds(rank_file)
 
@@ -173,7 +180,7 @@ def pack_documents(
 
     `docs` has doc_id (long) and text.  `rank_file` is a byte-level BPE vocabulary in rank
     form, by default byte_bpe_50k.tiktoken in the folder $TOKENIZER_DIR; workers open it by
-    the same path.  Returns one row per piece: doc_id, start (tokens of its document before
+    the same path, and the file of the same name in JSON for texts with very long runs of blanks.  Returns one row per piece: doc_id, start (tokens of its document before
     it), length, doc_tokens, sequence_id, offset in the sequence, and ids (little-endian
     unsigned 32-bit).  Each token lies in one piece, sequences have no gaps, and only
     lengths below `window` that are powers of two occur besides full ones.  Null and empty
@@ -191,7 +198,7 @@ def pack_documents(
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _token_ids(rank_file)
+        tokens = token_ids(rank_file)
         end = np.array([end_id], "<u4").tobytes()
         packer = SumOfSquaresPacker(window, TaskContext.get().partitionId() << 40)
         rows: list[tuple] = []

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from postbook.llm.folds import labelled_sample
+from postbook.llm.folds import sample_of_each_label
 from postbook.llm.words import PUNCTUATION, WordHasher, mixed
 
 SAMPLE = 8_000  # most labelled documents that a model is fitted on
@@ -102,14 +102,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sam
     """Fit on the documents that `labels` (doc_id and `label`, 0 or 1) names.
 
     At most `sample` labelled documents are used, chosen by a hash of their ids and learned
-    in that order.  Without any, every text scores one half.
+    in that order; toxic ones, being rare, have up to half of them.  Without any, every text scores one half.
     """
 
     def encoded(texts: pd.Series) -> pd.Series:
         return pd.Series([x.astype(np.int32).tobytes() for x in text_features(texts)], dtype=object)
 
     rows = (
-        labelled_sample(docs, labels, label, sample)
+        sample_of_each_label(docs, labels, label, sample)
         .select("doc_id", "label", F.pandas_udf(encoded, "binary")("text").alias("features")).toPandas()
     )
     rows = rows.sort_values("doc_id", key=lambda ids: mixed(ids.to_numpy(np.uint64)), kind="stable")

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -22,7 +23,8 @@ from postbook.llm.words import WordHasher, shingle_sets
 from postbook.session import Scratch
 
 PLACES = 128
-BANDS, BAND_PLACES = 25, 5
+BANDS, BAND_PLACES = 16, 5  # of texts with a similarity of 0.8, 998 in 1000 share a band
+MOST_BROADCAST = 2_000_000  # ids, of 8 bytes each
 
 
 class Fingerprinter:
@@ -51,24 +53,32 @@ def fingerprint(text: str, width: int = 5) -> Column:
     return F.pandas_udf(prints, "string")(text)
 
 
-def matching_documents(docs: DataFrame, scratch: Scratch, width: int = 5, similarity: float = 0.8) -> DataFrame:
+def matching_documents(
+    docs: DataFrame, scratch: Scratch, width: int = 5, similarity: float = 0.8, prints: DataFrame | None = None
+) -> DataFrame:
     """Pairs (a, b) of each document `a` with smaller ids `b` that it matches.
 
     Documents that agree in a whole band of their fingerprints meet in a bucket; each is
     compared with the bucket's smallest id, so a large group of copies gives as many pairs as
     it has members.  Those that do not match it are compared with all others of the bucket.
-    Pairs are confirmed by the Jaccard similarity of the full shingle sets.
+    Pairs are confirmed by the Jaccard similarity of the full shingle sets, so only the texts of
+    documents that share a bucket are read again.  `prints` (doc_id, fingerprint) saves computing them.
     """
-    texts = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("member"), "text")
-    prints = scratch.save(texts.where("text RLIKE '[^ \\\\t-\\\\r]'").select("member", fingerprint("text", width).alias("print")))
+    if prints is None:
+        prints = scratch.save(docs.where("doc_id IS NOT NULL").select("doc_id", fingerprint("text", width).alias("fingerprint")))
+    blank = Fingerprinter(width)([""])[0].tobytes().hex()
     step = 4 * BAND_PLACES
-    bands = F.array(*[F.concat(F.lit(f"{i}:"), F.substring("print", 1 + i * step, step)) for i in range(BANDS)])
-    placed = prints.select("member", F.explode(F.transform(bands, lambda band: F.xxhash64(band))).alias("bucket"))
+    bands = F.array(*[F.concat(F.lit(f"{i}:"), F.substring("fingerprint", 1 + i * step, step)) for i in range(BANDS)])
+    placed = prints.where(F.col("fingerprint") != blank).groupBy(F.col("doc_id").alias("member")).agg(F.min("fingerprint").alias("fingerprint")).select(
+        "member", F.explode(F.transform(bands, lambda band: F.xxhash64(band))).alias("bucket"))
     firsts = placed.groupBy("bucket").agg(F.min("member").alias("b"), F.count("*").alias("size")).where("size > 1")
     others = scratch.save(placed.join(firsts, "bucket").where("member != b").select("bucket", F.col("member").alias("a"), "b"))
     pairs = scratch.save(others.select("a", "b").distinct())
     wanted = pairs.select(F.col("a").alias("member")).union(pairs.select("b")).distinct()
-    sets = scratch.save(texts.join(wanted, "member").select("member", shingle_bytes(width)("text").alias("shingles")))
+    if wanted.count() <= MOST_BROADCAST:  # then other texts are passed over before any shuffle
+        wanted = F.broadcast(wanted)
+    texts = docs.withColumnRenamed("doc_id", "member").join(wanted, "member", "left_semi")
+    sets = scratch.save(texts.select("member", shingle_bytes(width)("text").alias("shingles")).dropDuplicates(["member"]))
     matched = scratch.save(confirmed_pairs(pairs, sets, similarity))
     apart = others.join(matched, ["a", "b"], "left_anti").select("bucket", F.col("a").alias("one"))
     rest = apart.join(others.select("bucket", F.col("a").alias("other")), "bucket").where("one != other")
@@ -82,6 +92,11 @@ _EDITED = (
 )
 
 
+def _compressed(texts: pa.Array) -> pa.Array:
+    pack = zstandard.ZstdCompressor().compress
+    return pa.array([pack(text.encode()) for text in texts.to_pylist()], pa.binary())
+
+
 def edited_fingerprints(docs: DataFrame, width: int = 5) -> DataFrame:
     """Fingerprints before and after an edit, to see how well they follow a known change.
 
@@ -90,10 +105,10 @@ def edited_fingerprints(docs: DataFrame, width: int = 5) -> DataFrame:
     Returns one row per document with n_chars, edited_sha256, both fingerprints, and how alike
     (0 to 1) the text's fingerprint is to that of the edited text (near_edited) and of the next
     document (near_next).  Null texts count as empty.  Rows without a doc_id have no place in
-    the order and are left out; rows that repeat one follow each other by text.
+    the order and are left out; rows that repeat one follow each other by a hash of their text.
 
     Documents are dealt out by ranges of doc_id, and the first of each range is also given to
-    the range before it, so texts are shuffled once and no task sees all of them.
+    the range before it, so texts are shuffled once, compressed, and no task sees all of them.
     """
     spark = docs.sparkSession
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -112,16 +127,16 @@ def edited_fingerprints(docs: DataFrame, width: int = 5) -> DataFrame:
     places = F.array_compact(F.array(own, F.when(F.col("earlier").isNotNull(), F.struct(F.col("earlier").alias("part"), F.lit(True).alias("lent")))))
     ordered = (
         dealt.join(lent, "doc_id", "left").select("doc_id", "text", F.explode(places).alias("at"))
-        .select("at.part", "at.lent", "doc_id", "text")
-        .repartition(ranges, "part").sortWithinPartitions("part", "lent", "doc_id", "text")
+        .select("at.part", "at.lent", "doc_id", F.xxhash64("text").alias("order"), F.arrow_udf(_compressed, "binary")("text").alias("text"))
+        .repartition(ranges, "part").sortWithinPartitions("part", "lent", "doc_id", "order")
     )
     names = [field.split()[0] for field in _EDITED.split(", ")]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finger = Fingerprinter(width)
+        finger, unpack = Fingerprinter(width), zstandard.ZstdDecompressor().decompress
         ids, texts, lent, prints = [], [], [], np.zeros((0, PLACES), ">u2")
         for batch in batches:
-            new = batch.column(3).to_pylist()
+            new = [unpack(text).decode() for text in batch.column(4).to_pylist()]
             ids, texts, lent = ids + batch.column(2).to_pylist(), texts + new, lent + batch.column(1).to_pylist()
             prints = np.concatenate((prints, finger(new)))
             here = [i for i in range(len(ids) - 1) if not lent[i]]

@@ -24,7 +24,7 @@ from postbook.llm.packing import token_ids
 from postbook.session import Scratch, checkpoint_root
 
 _SMOOTHING = 4.0
-_BITS = 20  # of a token id; a pair is the one before, shifted by these, plus the token
+_BITS = 18  # of a token id; a pair is the one before, shifted by these, plus the token
 _START = (1 << _BITS) - 1  # stands before the first token of a text
 _OWN = "text_key long, pair long, own long, context_target double, context_background double"
 
@@ -41,7 +41,7 @@ def _counted(docs: DataFrame, part: Column, rank_file: str) -> DataFrame:
     """How often each pair occurs in the texts of the target and of the background: parts 2, and 1 or 2."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, len(whole), 1000)):
             parts, found = np.asarray(batch.column(0)), list(_pairs(batch.column(1), rank_file))
             pairs, at = np.unique(np.concatenate(found), return_inverse=True)
             in_target = np.repeat(parts == 2, [len(x) for x in found])
@@ -85,7 +85,7 @@ def _own_pairs(docs: DataFrame, key: Column, part: Column, contexts: np.ndarray,
                 sums = [float(in_before @ np.log(x + _SMOOTHING)) for x in left]
                 none = np.zeros(len(pairs))
                 rows.append((np.full(len(pairs) + 1, text_key), np.append(pairs, -1), np.append(own, 0), *(np.append(none, x) for x in sums)))
-                if len(rows) >= 1000:
+                if len(rows) >= 200:
                     yield gathered(rows)
                     rows = []
             if rows:

@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 WINDOW = 2048
 END_ID = 1
 OPEN_WINDOWS = 4096  # most windows that a packer holds open
-_CACHED_WORDS = 800_000  # per worker process
+_CACHED_WORDS = 500_000  # per worker process
 _IS_NONE = partial(is_, None)
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPECIAL = "<|endoftext|>"

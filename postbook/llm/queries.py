@@ -27,6 +27,7 @@ from postbook.session import Scratch, checkpoint_root
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.7
+MOST_BROADCAST = 2_000_000  # ids, of 8 bytes each
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,9 +91,10 @@ def fingerprints_after_edits(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     checkpoint_root(spark)
     with Scratch(spark, "fingerprints") as scratch:
-        matches = matching_documents(documents, scratch).groupBy(F.col("a").alias("doc_id")).agg(F.sort_array(F.collect_list("b")).alias("matches"))
-        found = edited_fingerprints(documents).join(matches, "doc_id", "left")
-        return found.withColumn("matches", F.coalesce("matches", F.array().cast("array<long>"))).checkpoint()
+        found = scratch.save(edited_fingerprints(documents))
+        pairs = matching_documents(documents, scratch, prints=found.select("doc_id", "fingerprint"))
+        matches = pairs.groupBy(F.col("a").alias("doc_id")).agg(F.sort_array(F.collect_list("b")).alias("matches"))
+        return found.join(matches, "doc_id", "left").withColumn("matches", F.coalesce("matches", F.array().cast("array<long>"))).checkpoint()
 
 
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,6 +104,8 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    if good.count() <= MOST_BROADCAST:  # then the texts stay where they are
+        good = F.broadcast(good)
     return cross_entropy_difference(documents.select("doc_id", "text").join(good, "doc_id", "left"), "good").drop("good")
 
 

@@ -78,7 +78,9 @@ def matching_documents(
     if wanted.count() <= MOST_BROADCAST:  # then other texts are passed over before any shuffle
         wanted = F.broadcast(wanted)
     texts = docs.withColumnRenamed("doc_id", "member").join(wanted, "member", "left_semi")
-    sets = scratch.save(texts.select("member", shingle_bytes(width)("text").alias("shingles")).dropDuplicates(["member"]))
+    sets = scratch.save(texts.select("member", shingle_bytes(width)("text").alias("shingles")))
+    if not sets.groupBy("member").count().where("count > 1").isEmpty():
+        sets = scratch.save(sets.dropDuplicates(["member"]))
     matched = scratch.save(confirmed_pairs(pairs, sets, similarity))
     apart = others.join(matched, ["a", "b"], "left_anti").select("bucket", F.col("a").alias("one"))
     rest = apart.join(others.select("bucket", F.col("a").alias("other")), "bucket").where("one != other")

@@ -5,8 +5,8 @@ vocabulary of one tokenizer.  A document whose tokens cost the target model less
 background model resembles the target.
 
 Every pair of tokens in the collection has its own counts, in a table that grows with the collection
-and is joined to the pairs of each document; only the counts of single tokens, bounded by the
-vocabulary, go to every task.  What a document has itself added to a model is taken off before the model
+and is joined to the pairs of each document.  While that table is small, it goes to every task and the
+documents' pairs, which are many more, stay where they are.  What a document has itself added to a model is taken off before the model
 scores it, so that documents do not resemble a collection merely by being in it.
 """
 
@@ -23,6 +23,7 @@ from postbook.llm.columns import unused_name
 from postbook.llm.packing import token_ids
 from postbook.session import Scratch, checkpoint_root
 
+MOST_BROADCAST = 2_000_000  # pairs, of 24 bytes each; a larger table is joined by a shuffle
 _SMOOTHING = 4.0
 _BITS = 18  # of a token id; a pair is the one before, shifted by these, plus the token
 _START = (1 << _BITS) - 1  # stands before the first token of a text
@@ -138,7 +139,8 @@ def cross_entropy_difference(docs: DataFrame, target: str, learned: str = "true"
         # Equal texts of one part have equal losses, so they share a key.
         key, name = F.xxhash64("text", part), unused_name(docs, "text_key")
         losses = (
-            _own_pairs(docs, key, part, contexts, scale, rank_file).join(pairs, "pair", "left")
+            _own_pairs(docs, key, part, contexts, scale, rank_file)
+            .join(F.broadcast(pairs) if pairs.count() <= MOST_BROADCAST else pairs, "pair", "left")
             .withColumn("token", token.cast("int")).join(F.broadcast(single), "token", "left")
             .groupBy(F.col("text_key").alias(name)).agg(
                 loss("target", float(totals[0]), 1.0, kind == 2), loss("background", float(totals[1]), scale, kind > 0))

@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from postbook.llm.columns import unused_name
 from postbook.llm.components import connected_components
 from postbook.llm.minhash import MinHasher
 from postbook.llm.words import WordHasher, mixed, shingle_sets
@@ -231,7 +232,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest doc_id.
 
-    All columns are kept.  Of rows that repeat a doc_id one stays; rows without a doc_id go.
+    All columns are kept, and so are texts without words.  Where doc_ids are missing or repeat, each pair of id and
+    text is a document of its own: equal pairs leave one row, and any member of a group may be the one that stays.
     """
-    kept = near_duplicates(docs, width, similarity).where("kept").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.join(near_duplicates(docs, width, similarity).where("kept").select("doc_id"), "doc_id", "left_semi")
+    key = unused_name(docs, "document")
+    own = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+    keyed = docs.withColumn(key, own).dropDuplicates([key])
+    kept = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), width, similarity).where("kept")
+    return keyed.join(kept.select(F.col("doc_id").alias(key)), key, "left_semi").select(*docs.columns)

@@ -56,8 +56,8 @@ def test_documents_match_all_pairs(spark, prose):
 def test_odd_rows_and_empty_table(odd_docs):
     assert near_duplicates(odd_docs).count() == odd_docs.count()
     kept = drop_near_duplicates(odd_docs)
-    assert kept.columns == ["doc_id", *[c for c in odd_docs.columns if c != "doc_id"]]
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 5, 6]
+    assert kept.columns == odd_docs.columns
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 6]  # 0: the row without an id
     assert near_duplicates(odd_docs.limit(0)).count() == 0
 
 

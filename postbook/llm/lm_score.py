@@ -44,9 +44,9 @@ def _counted(docs: DataFrame, part: Column, rank_file: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, len(whole), 1000)):
             parts, found = np.asarray(batch.column(0)), list(_pairs(batch.column(1), rank_file))
-            pairs, at = np.unique(np.concatenate(found), return_inverse=True)
             in_target = np.repeat(parts == 2, [len(x) for x in found])
-            columns = [pairs, np.bincount(at[in_target], minlength=len(pairs)), np.bincount(at, minlength=len(pairs))]
+            marked, numbers = np.unique(2 * np.concatenate(found) + in_target, return_counts=True)
+            columns = [marked >> 1, numbers * (marked & 1), numbers]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["pair", "target", "background"])
 
     learned = docs.select(part.alias("part"), "text").where("part > 0")
@@ -71,7 +71,7 @@ def _own_pairs(docs: DataFrame, key: Column, part: Column, contexts: np.ndarray,
     counts = contexts[:, used]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, 1 << _BITS))
+        totals, tally = np.zeros((2, 1 << _BITS)), np.zeros(1 << _BITS, np.int64)
         totals[:, used] = counts
         for batch in batches:
             keys, parts = (np.asarray(batch.column(i)) for i in (0, 1))
@@ -79,9 +79,9 @@ def _own_pairs(docs: DataFrame, key: Column, part: Column, contexts: np.ndarray,
             for text_key, text_part, found in zip(keys, parts, _pairs(batch.column(2), rank_file)):
                 pairs, numbers = np.unique(found, return_counts=True)
                 before, in_before = np.unique(found >> _BITS, return_counts=True)
-                words, at = np.unique(pairs & _START, return_inverse=True)
-                in_words = np.bincount(at, weights=numbers, minlength=len(words)).astype(np.int64)
-                own = (numbers << 32) + (in_words[at] << 2) + text_part
+                words, in_words = np.unique(found & _START, return_counts=True)
+                tally[words] = in_words  # older entries are of words that this text does not have
+                own = (numbers << 32) + (tally[pairs & _START] << 2) + text_part
                 left = [totals[0, before] - in_before * (text_part == 2), (totals[1, before] - in_before * (text_part > 0)) * scale]
                 sums = [float(in_before @ np.log(x + _SMOOTHING)) for x in left]
                 none = np.zeros(len(pairs))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/postbook/{name}-{uuid.uuid4().hex}"
 
 
+# Removes the shuffle files of a query once it has ended (since Spark 4.1).
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `df` as Parquet and read it back; nothing needs its shuffle files any more then."""
+    conf = df.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP, None)
+    conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.partitionBy(*partition_by).option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            conf.set(_SHUFFLE_CLEANUP, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Scratch:
     """Intermediate tables of one job, in a new folder under the shared checkpoint folder.
 
@@ -64,9 +84,7 @@ class Scratch:
 
     def save(self, df: DataFrame) -> DataFrame:
         self._count += 1
-        path = f"{self.path}/{self._count}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return _written(df, f"{self.path}/{self._count}")
 
     def __enter__(self) -> "Scratch":
         return self
@@ -85,7 +103,4 @@ def materialize(df, name: str = "stage", partition_by: tuple[str, ...] = ()):
     choosing join strategies.  With `partition_by`, readers filtering on those
     columns read only the matching folders.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, scratch_path(df.sparkSession, name), partition_by)

@@ -17,8 +17,8 @@ import zstandard
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, functions as F
 
+from postbook.llm.components import connected_components
 from postbook.llm.minhash import MinHasher
-from postbook.llm.near_dedup import confirmed_pairs, shingle_bytes
 from postbook.llm.words import WordHasher, shingle_sets
 from postbook.session import Scratch
 
@@ -53,6 +53,37 @@ def fingerprint(text: str, width: int = 5) -> Column:
     return F.pandas_udf(prints, "string")(text)
 
 
+def _compressed(texts: pa.Array) -> pa.Array:
+    pack = zstandard.ZstdCompressor().compress
+    return pa.array([pack((text or "").encode()) for text in texts.to_pylist()], pa.binary())
+
+
+def _similar_texts(width: int, similarity: float):
+    """A function of two compressed texts: whether their shingle sets are this similar (Jaccard)."""
+
+    @F.pandas_udf("boolean")
+    def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        words, unpack = WordHasher(), zstandard.ZstdDecompressor().decompress
+        last, last_set = None, None
+        for ones, others in batches:
+            found = []
+            for one, other in zip(ones, others):
+                if other != last:  # pairs arrive sorted by their second text
+                    last, last_set = other, next(shingle_sets(words, [unpack(other).decode()], width))
+                own = next(shingle_sets(words, [unpack(one).decode()], width))
+                shared = len(np.intersect1d(own, last_set, assume_unique=True))
+                found.append(100 * shared >= round(100 * similarity) * (len(own) + len(last_set) - shared))
+            yield pd.Series(found, dtype=bool)
+
+    return similar
+
+
+def _low_bits(prints: pd.Series) -> pd.Series:
+    """The lowest bit of each place of a fingerprint, as a bitmap of two numbers."""
+    places = np.frombuffer(bytes.fromhex("".join(prints)), ">u2").reshape(-1, PLACES)
+    return pd.Series(list(np.packbits((places & 1).astype(np.uint8), axis=1).view(np.int64)))
+
+
 def matching_documents(
     docs: DataFrame, scratch: Scratch, width: int = 5, similarity: float = 0.8, prints: DataFrame | None = None
 ) -> DataFrame:
@@ -60,32 +91,55 @@ def matching_documents(
 
     Documents that agree in a whole band of their fingerprints meet in a bucket; each is
     compared with the bucket's smallest id, so a large group of copies gives as many pairs as
-    it has members.  Those that do not match it are compared with all others of the bucket.
-    Pairs are confirmed by the Jaccard similarity of the full shingle sets, so only the texts of
-    documents that share a bucket are read again.  `prints` (doc_id, fingerprint) saves computing them.
+    it has members.  Those that do not match it are held against the bucket's members that no
+    matches connect them with yet, first by one bit of each place of both fingerprints.
+    Matches therefore connect every group of similar documents, without listing all its pairs.
+    Pairs are confirmed by the Jaccard similarity of the full shingle sets.  Only texts of
+    documents that share a bucket are read again; they are shuffled compressed, which takes
+    about a third of the room of their sets.  `prints` (doc_id, fingerprint) saves computing them.
     """
     if prints is None:
         prints = scratch.save(docs.where("doc_id IS NOT NULL").select("doc_id", fingerprint("text", width).alias("fingerprint")))
     blank = Fingerprinter(width)([""])[0].tobytes().hex()
     step = 4 * BAND_PLACES
     bands = F.array(*[F.concat(F.lit(f"{i}:"), F.substring("fingerprint", 1 + i * step, step)) for i in range(BANDS)])
-    placed = prints.where(F.col("fingerprint") != blank).groupBy(F.col("doc_id").alias("member")).agg(F.min("fingerprint").alias("fingerprint")).select(
-        "member", F.explode(F.transform(bands, lambda band: F.xxhash64(band))).alias("bucket"))
-    firsts = placed.groupBy("bucket").agg(F.min("member").alias("b"), F.count("*").alias("size")).where("size > 1")
+    single = prints.where(F.col("fingerprint") != blank).groupBy(F.col("doc_id").alias("member")).agg(F.min("fingerprint").alias("fingerprint"))
+    placed = scratch.save(single.select("member", F.explode(F.transform(bands, lambda band: F.xxhash64(band))).alias("bucket")))
+    firsts = scratch.save(placed.groupBy("bucket").agg(F.min("member").alias("b"), F.max("member").alias("last")).where("b < last").drop("last"))
     others = scratch.save(placed.join(firsts, "bucket").where("member != b").select("bucket", F.col("member").alias("a"), "b"))
     pairs = scratch.save(others.select("a", "b").distinct())
-    wanted = pairs.select(F.col("a").alias("member")).union(pairs.select("b")).distinct()
+    wanted = scratch.save(pairs.select(F.col("a").alias("member")).union(pairs.select("b")).distinct())
     if wanted.count() <= MOST_BROADCAST:  # then other texts are passed over before any shuffle
         wanted = F.broadcast(wanted)
     texts = docs.withColumnRenamed("doc_id", "member").join(wanted, "member", "left_semi")
-    sets = scratch.save(texts.select("member", shingle_bytes(width)("text").alias("shingles")))
-    if not sets.groupBy("member").count().where("count > 1").isEmpty():
-        sets = scratch.save(sets.dropDuplicates(["member"]))
-    matched = scratch.save(confirmed_pairs(pairs, sets, similarity))
-    apart = others.join(matched, ["a", "b"], "left_anti").select("bucket", F.col("a").alias("one"))
-    rest = apart.join(others.select("bucket", F.col("a").alias("other")), "bucket").where("one != other")
-    rest = rest.select(F.greatest("one", "other").alias("a"), F.least("one", "other").alias("b")).distinct()
-    return matched.union(confirmed_pairs(rest.join(pairs, ["a", "b"], "left_anti"), sets, similarity))
+    texts = scratch.save(texts.select("member", F.arrow_udf(_compressed, "binary")("text").alias("packed")))
+    if not texts.groupBy("member").count().where("count > 1").isEmpty():
+        texts = scratch.save(texts.groupBy("member").agg(F.min("packed").alias("packed")))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        ones = texts.select(F.col("member").alias("a"), F.col("packed").alias("one"))
+        twos = texts.select(F.col("member").alias("b"), F.col("packed").alias("two"))
+        return scratch.save(pairs.join(ones, "a").join(twos, "b").where(_similar_texts(width, similarity)("one", "two")).select("a", "b"))
+
+    matched = confirmed(pairs)
+    apart = scratch.save(others.join(matched, ["a", "b"], "left_anti").select("bucket", F.col("a").alias("member")))
+    if apart.isEmpty():
+        return matched
+    bits = F.pandas_udf(_low_bits, "array<long>")("fingerprint").alias("bits")
+    known = scratch.save(
+        single.join(wanted, "member", "left_semi").select("member", bits)
+        .join(connected_components(matched, scratch).withColumnRenamed("id", "member"), "member", "left")
+        .select("member", "bits", F.coalesce("component", "member").alias("component"))
+    )
+    ones = apart.join(known, "member").select("bucket", F.struct("member", "bits", "component").alias("one"))
+    twos = others.select("bucket", F.col("a").alias("member")).join(apart.select("bucket").distinct(), "bucket", "left_semi")
+    twos = twos.join(known, "member").select("bucket", F.struct("member", "bits", "component").alias("two"))
+    share = (1 - similarity) / 2  # of bits that differ between texts of just this similarity
+    most = PLACES * share + 5 * (PLACES * share * (1 - share)) ** 0.5
+    differing = sum(F.bit_count(F.col("one.bits")[i].bitwiseXOR(F.col("two.bits")[i])) for i in range(PLACES // 64))
+    rest = ones.join(twos, "bucket").where((F.col("one.component") != F.col("two.component")) & (differing <= most))
+    rest = rest.select(F.greatest("one.member", "two.member").alias("a"), F.least("one.member", "two.member").alias("b")).distinct()
+    return matched.union(confirmed(rest.join(pairs, ["a", "b"], "left_anti")))
 
 
 _EDITED = (
@@ -94,11 +148,6 @@ _EDITED = (
 )
 
 
-def _compressed(texts: pa.Array) -> pa.Array:
-    pack = zstandard.ZstdCompressor().compress
-    return pa.array([pack(text.encode()) for text in texts.to_pylist()], pa.binary())
-
-
 def edited_fingerprints(docs: DataFrame, width: int = 5) -> DataFrame:
     """Fingerprints before and after an edit, to see how well they follow a known change.
 

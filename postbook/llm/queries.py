@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from postbook.llm.centroids import centroid_clusters
+from postbook.llm.components import connected_components
 from postbook.llm.fingerprints import edited_fingerprints, matching_documents
 from postbook.llm.folds import fold
 from postbook.llm.language import predicted_language, train_language
@@ -23,7 +24,7 @@ from postbook.llm.quality import quality_score, train_quality
 from postbook.llm.secret_scan import RULES, with_secrets
 from postbook.llm.toxicity import toxicity_score, train_toxicity
 from postbook.llm.whitening import whitened_vectors
-from postbook.session import Scratch, checkpoint_root
+from postbook.session import Scratch, checkpoint_root, materialize
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.7
@@ -85,16 +86,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprints_after_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents before and after a known edit, and how alike they are.
 
-    `matches` holds the smaller ids of documents that the fingerprints led to and whose shingles
-    are at least 80 percent alike.
+    `matches` holds smaller ids of documents that the fingerprints led to and whose shingles
+    are at least 80 percent alike; `component_id` is the smallest id that matches connect with.
     """
     documents = _table(spark, folder, "documents")
     checkpoint_root(spark)
-    with Scratch(spark, "fingerprints") as scratch:
-        found = scratch.save(edited_fingerprints(documents))
+    found = materialize(edited_fingerprints(documents), "fingerprints")
+    with Scratch(spark, "matches") as scratch:
         pairs = matching_documents(documents, scratch, prints=found.select("doc_id", "fingerprint"))
         matches = pairs.groupBy(F.col("a").alias("doc_id")).agg(F.sort_array(F.collect_list("b")).alias("matches"))
-        return found.join(matches, "doc_id", "left").withColumn("matches", F.coalesce("matches", F.array().cast("array<long>"))).checkpoint()
+        components = connected_components(pairs, scratch).withColumnRenamed("id", "doc_id")
+        linked = components.join(matches, "doc_id", "left").checkpoint()
+    return found.join(linked, "doc_id", "left").select(
+        *found.columns, F.coalesce("matches", F.array().cast("array<long>")).alias("matches"),
+        F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from postbook.llm.components import connected_components
 from postbook.llm.minhash import MinHasher
+from postbook.llm.near_dedup import similar, similar_by_centre
 from postbook.llm.words import WordHasher, shingle_sets
 from postbook.session import Scratch
 
@@ -58,24 +59,26 @@ def _compressed(texts: pa.Array) -> pa.Array:
     return pa.array([pack((text or "").encode()) for text in texts.to_pylist()], pa.binary())
 
 
-def _similar_texts(width: int, similarity: float):
-    """A function of two compressed texts: whether their shingle sets are this similar (Jaccard)."""
+def _differences(width: int):
+    """A function of two compressed texts: the sizes of their shingle sets, how many shingles they
+    share, and what the first lacks and adds."""
 
-    @F.pandas_udf("boolean")
-    def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.pandas_udf("size_a long, size_b long, shared long, lacks array<long>, adds array<long>")
+    def differences(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         words, unpack = WordHasher(), zstandard.ZstdDecompressor().decompress
         last, last_set = None, None
         for ones, others in batches:
-            found = []
+            rows = []
             for one, other in zip(ones, others):
                 if other != last:  # pairs arrive sorted by their second text
                     last, last_set = other, next(shingle_sets(words, [unpack(other).decode()], width))
                 own = next(shingle_sets(words, [unpack(one).decode()], width))
-                shared = len(np.intersect1d(own, last_set, assume_unique=True))
-                found.append(100 * shared >= round(100 * similarity) * (len(own) + len(last_set) - shared))
-            yield pd.Series(found, dtype=bool)
+                shared = np.intersect1d(own, last_set, assume_unique=True)
+                apart = [np.setdiff1d(found, shared, assume_unique=True).view(np.int64) for found in (last_set, own)]
+                rows.append((len(own), len(last_set), len(shared), *apart))
+            yield pd.DataFrame(rows, columns=["size_a", "size_b", "shared", "lacks", "adds"])
 
-    return similar
+    return differences
 
 
 def _low_bits(prints: pd.Series) -> pd.Series:
@@ -92,7 +95,8 @@ def matching_documents(
     Documents that agree in a whole band of their fingerprints meet in a bucket; each is
     compared with the bucket's smallest id, so a large group of copies gives as many pairs as
     it has members.  Those that do not match it are held against the bucket's members that no
-    matches connect them with yet, first by one bit of each place of both fingerprints.
+    matches connect them with yet: by one bit of each place of both fingerprints, then by how
+    both differ from the bucket's smallest id, so that only true matches come out.
     Matches therefore connect every group of similar documents, without listing all its pairs.
     Pairs are confirmed by the Jaccard similarity of the full shingle sets.  Only texts of
     documents that share a bucket are read again; they are shuffled compressed, which takes
@@ -116,30 +120,38 @@ def matching_documents(
     if not texts.groupBy("member").count().where("count > 1").isEmpty():
         texts = scratch.save(texts.groupBy("member").agg(F.min("packed").alias("packed")))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame) -> DataFrame:
         ones = texts.select(F.col("member").alias("a"), F.col("packed").alias("one"))
         twos = texts.select(F.col("member").alias("b"), F.col("packed").alias("two"))
-        return scratch.save(pairs.join(ones, "a").join(twos, "b").where(_similar_texts(width, similarity)("one", "two")).select("a", "b"))
+        found = pairs.join(ones, "a").join(twos, "b").select("a", "b", _differences(width)("one", "two").alias("d")).select("a", "b", "d.*")
+        return scratch.save(found.withColumn("alike", similar(F.col("shared"), F.col("size_a"), F.col("size_b"), similarity)))
 
-    matched = confirmed(pairs)
-    apart = scratch.save(others.join(matched, ["a", "b"], "left_anti").select("bucket", F.col("a").alias("member")))
-    if apart.isEmpty():
-        return matched
+    to_first = compared(pairs)
+    matched = to_first.where("alike").select("a", "b")
+    unlike = others.join(to_first.where("NOT alike").select("a", "b"), ["a", "b"], "left_semi").select("bucket").distinct()
+    component = connected_components(matched, scratch).withColumnRenamed("id", "member")
     bits = F.pandas_udf(_low_bits, "array<long>")("fingerprint").alias("bits")
     known = scratch.save(
-        single.join(wanted, "member", "left_semi").select("member", bits)
-        .join(connected_components(matched, scratch).withColumnRenamed("id", "member"), "member", "left")
+        single.join(wanted, "member", "left_semi").select("member", bits).join(component, "member", "left")
         .select("member", "bits", F.coalesce("component", "member").alias("component"))
     )
-    ones = apart.join(known, "member").select("bucket", F.struct("member", "bits", "component").alias("one"))
-    twos = others.select("bucket", F.col("a").alias("member")).join(apart.select("bucket").distinct(), "bucket", "left_semi")
-    twos = twos.join(known, "member").select("bucket", F.struct("member", "bits", "component").alias("two"))
+    versus = F.struct("size_a", "shared", "lacks", "adds").alias("versus")
+    members = scratch.save(
+        others.join(unlike, "bucket", "left_semi").join(to_first.select("a", "b", versus), ["a", "b"])
+        .join(known.withColumnRenamed("member", "a"), "a")
+        .join(known.select(F.col("member").alias("b"), F.col("component").alias("central")), "b")
+        .select("bucket", F.struct("a", "bits", "component", "versus").alias("two"), (F.col("component") != F.col("central")).alias("outside"))
+    )
     share = (1 - similarity) / 2  # of bits that differ between texts of just this similarity
-    most = PLACES * share + 5 * (PLACES * share * (1 - share)) ** 0.5
+    most = PLACES * share + 4 * (PLACES * share * (1 - share)) ** 0.5
     differing = sum(F.bit_count(F.col("one.bits")[i].bitwiseXOR(F.col("two.bits")[i])) for i in range(PLACES // 64))
-    rest = ones.join(twos, "bucket").where((F.col("one.component") != F.col("two.component")) & (differing <= most))
-    rest = rest.select(F.greatest("one.member", "two.member").alias("a"), F.least("one.member", "two.member").alias("b")).distinct()
-    return matched.union(confirmed(rest.join(pairs, ["a", "b"], "left_anti")))
+    by_first = similar_by_centre(F.col("two.versus"), F.col("one.versus"), similarity)
+    rest = members.where("outside").select("bucket", F.col("two").alias("one")).join(members.drop("outside"), "bucket").where(
+        (F.col("one.component") != F.col("two.component")) & (differing <= most) & by_first
+    )
+    rest = rest.select(F.greatest("one.a", "two.a").alias("a"), F.least("one.a", "two.a").alias("b")).distinct()
+    more = compared(rest.join(pairs, ["a", "b"], "left_anti"))
+    return matched.union(more.where("alike").select("a", "b"))
 
 
 _EDITED = (

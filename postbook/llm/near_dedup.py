@@ -119,23 +119,23 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     ).select("a", "b", "size_a", "size_b", "o.*")
 
 
-def _similar(shared: Column, size_a: Column, size_b: Column, similarity: float) -> Column:
+def similar(shared: Column, size_a: Column, size_b: Column, similarity: float) -> Column:
     return 100 * shared >= round(similarity * 100) * (size_a + size_b - shared)
 
 
 def confirmed_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full sets (member, shingles) reach the similarity."""
-    found = _similar(F.col("shared"), F.col("size_a"), F.col("size_b"), similarity)
+    found = similar(F.col("shared"), F.col("size_a"), F.col("size_b"), similarity)
     return _compared(pairs, sets).where(found).select("a", "b")
 
 
-def _similar_by_centre(one: Column, other: Column, similarity: float) -> Column:
+def similar_by_centre(one: Column, other: Column, similarity: float) -> Column:
     """Whether two sets are similar, from how each differs from a common third; null if unknown."""
     lacks = F.size(one["lacks"]) + F.size(other["lacks"]) - F.size(F.array_intersect(one["lacks"], other["lacks"]))
     centre = one["shared"] + F.size(one["lacks"])
     shared = centre - lacks + F.size(F.array_intersect(one["adds"], other["adds"]))
     known = one.isNotNull() & other.isNotNull()
-    return F.when(known, _similar(shared, one["size_a"], other["size_a"], similarity))
+    return F.when(known, similar(shared, one["size_a"], other["size_a"], similarity))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -186,7 +186,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
             near.where(_alike("sketch", "centre_sketch", similarity)).select(F.col("member").alias("a"), "b").distinct()
         )
         compared = scratch.save(_compared(tried, sets))
-        found = _similar(F.col("shared"), F.col("size_a"), F.col("size_b"), similarity)
+        found = similar(F.col("shared"), F.col("size_a"), F.col("size_b"), similarity)
         links = compared.where(found).select("a", "b")
 
         component = connected_components(links, scratch).withColumnRenamed("id", "member")
@@ -207,7 +207,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
         )
         rest = outside.join(labelled.where("member != b"), "bucket").where(
             (F.col("component") != F.col("a_component")) & _alike("a_sketch", "sketch", similarity)
-            & F.coalesce(_similar_by_centre(F.col("versus"), F.col("a_versus"), similarity), F.lit(True))
+            & F.coalesce(similar_by_centre(F.col("versus"), F.col("a_versus"), similarity), F.lit(True))
         )
         rest = rest.select("a", F.col("member").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
         more = scratch.save(confirmed_pairs(rest, sets, similarity))

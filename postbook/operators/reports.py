@@ -102,6 +102,39 @@ def monthly_balances(summary: DataFrame, by: Sequence[str] = ("ledger_label", "l
     )
 
 
+def account_register(latest: DataFrame) -> DataFrame:
+    """Every live posting with its account's balance after it, in all and for cleared postings alone.
+
+    `latest` is the latest ledger with version_from and source_id.  An account is one (label, account,
+    commodity).  Postings run by date (undated ones last), line, entry, version and source; missing
+    amounts count as 0.  Balances are carried from day to day over daily sums, so only the postings
+    of one day are ever sorted together, however busy an account is.
+    """
+    account = ["ledger_label", "ledger_account", "ledger_commodity"]
+    amount = F.coalesce("ledger_amount", F.lit(0))
+    measures = {"posting_no": F.lit(1), "balance": amount, "cleared_balance": F.when(F.col("ledger_cleared"), amount).otherwise(0)}
+    days = latest.groupBy(*account, "ledger_date").agg(*[F.sum(value).alias(name) for name, value in measures.items()])
+    earlier = Window.partitionBy(*account).orderBy(F.col("ledger_date").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    opening = days.select(
+        *[F.col(c).alias(f"_{c}") for c in [*account, "ledger_date"]],
+        *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in measures],
+    )
+    same_day = (
+        Window.partitionBy(*account, "ledger_date").orderBy("ledger_line", "ledger_entry", "version_from", "source_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = latest.select("*", *[F.sum(value).over(same_day).alias(name) for name, value in measures.items()])
+    on = F.lit(True)
+    for c in [*account, "ledger_date"]:
+        on = on & running[c].eqNullSafe(opening[f"_{c}"])
+    after = {name: F.col(name) + F.col(f"_{name}") for name in measures}
+    return running.join(opening, on).select(
+        *account, after["posting_no"].cast("bigint").alias("posting_no"), "ledger_date", "ledger_line", "ledger_entry", "ledger_payee",
+        "ledger_amount", "ledger_cleared", after["balance"].cast(TOTAL).alias("balance"),
+        after["cleared_balance"].cast(TOTAL).alias("cleared_balance"),
+    )
+
+
 def _monthly_movements(summary: DataFrame) -> DataFrame:
     return (
         summary.filter(F.col("ledger_month").isNotNull())
@@ -312,3 +345,15 @@ SELECT ledger_label, ledger_commodity, CAST(sum(ledger_amount) AS DECIMAL(38,2))
        coalesce(sum(ledger_amount) = 0, false) AS balanced
 FROM ({LATEST_LEDGER_SQL}) l GROUP BY ledger_label, ledger_commodity
 """
+
+ACCOUNT_REGISTER_SQL = """
+SELECT ledger_label, ledger_account, ledger_commodity, row_number() OVER w AS posting_no, ledger_date, ledger_line,
+       ledger_entry, ledger_payee, ledger_amount, ledger_cleared,
+       CAST(sum(coalesce(ledger_amount, 0)) OVER w AS DECIMAL(38, 2)) AS balance,
+       CAST(sum(CASE WHEN ledger_cleared THEN coalesce(ledger_amount, 0) ELSE 0 END) OVER w AS DECIMAL(38, 2)) AS cleared_balance
+FROM ledger_content JOIN ledger_sources USING (source_id)
+WHERE version_to IS NULL AND source_id IN (SELECT source_id FROM ledger_versions)
+WINDOW w AS (PARTITION BY ledger_label, ledger_account, ledger_commodity
+             ORDER BY ledger_date NULLS LAST, ledger_line, ledger_entry, version_from, source_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

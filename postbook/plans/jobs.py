@@ -81,6 +81,11 @@ def latest_ledger_all_versions(spark: SparkSession, root: str) -> DataFrame:
     return reports.latest_ledger_all_versions(w.ledger_content, w.ledger_sources, w.ledger_versions)
 
 
+def account_register(spark: SparkSession, root: str) -> DataFrame:
+    """Statement of every account with running balances, to check against bank statements."""
+    return reports.account_register(_latest(_wh(spark, root), keep=("version_from", "source_id")))
+
+
 def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_summary(_latest(_wh(spark, root)))
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from postbook.operators.copies import find_copied_transactions
 from postbook.operators.lifelines import posting_lifelines
+from postbook.operators.reports import account_register
 from postbook.operators.statement import consolidated_statement
 from postbook.schemas import LEDGER_CONTENT, LEDGER_SOURCES, LEDGER_VERSIONS
 from tests.test_transfers import LATEST_SCHEMA
@@ -98,3 +99,14 @@ def test_statement_of_a_parent_and_a_child(spark):
     for account, total in (("Assets", 21), ("Assets:Bank", 20), ("Assets:Bank:Main", 20)):
         expected |= {(account, 2019): (total, total)} | {(account, year): (0, total) for year in quiet}
     assert got == expected and len(found) == len(expected)
+
+
+def test_account_register_carries_balances_over_days(spark):
+    later = DAY + dt.timedelta(1)
+    rows = [posting("hub", 2, 1, DAY, "Bank", "5.00"), posting("hub", 1, 1, DAY, "Bank", "-2.00"), posting("hub", 9, 1, DAY, "Bank", None),
+            posting("hub", 1, 2, later, "Bank", "10.00"), posting("hub", 0, 1, None, "Bank", "1.00"), posting("hub", 3, 1, DAY, None, "7.00")]
+    rows[0] = (*rows[0][:10], False, *rows[0][11:])  # not cleared
+    latest = spark.createDataFrame(rows, LATEST_SCHEMA).selectExpr("*", "1L AS source_id")
+    found = account_register(latest).orderBy("ledger_account", "posting_no").collect()
+    assert [(r.ledger_account, r.posting_no, r.ledger_line, int(r.balance), int(r.cleared_balance)) for r in found] == [
+        (None, 1, 3, 7, 7), ("Bank", 1, 1, -2, -2), ("Bank", 2, 2, 3, -2), ("Bank", 3, 9, 3, -2), ("Bank", 4, 1, 13, 8), ("Bank", 5, 0, 14, 9)]

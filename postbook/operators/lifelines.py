@@ -28,7 +28,7 @@ def posting_lifelines(content: DataFrame, sources: DataFrame, versions: DataFram
             content.where("version_to IS NULL OR version_to > version_from")
             .join(sources.select("source_id", "ledger_label"), "source_id").withColumn("id", F.monotonically_increasing_id())
         )
-        links = scratch.save(_continuations(rows, hot_rows))
+        links = scratch.save(continuations(rows, hot_rows))
         reach = links.select("id", F.col("next").alias("last"), F.lit(1).cast("bigint").alias("moves"))
         while True:
             ahead = reach.select(F.col("id").alias("last"), F.col("last").alias("further"), F.col("moves").alias("more"))
@@ -54,7 +54,7 @@ def posting_lifelines(content: DataFrame, sources: DataFrame, versions: DataFram
         ).checkpoint()
 
 
-def _continuations(rows: DataFrame, hot_rows: int) -> DataFrame:
+def continuations(rows: DataFrame, hot_rows: int) -> DataFrame:
     """Each row `id` that goes on in another one, `next`."""
     columns = ["source_id", "id", "ledger_line", "version_from", "ledger_entry", *CONTENT]
     closed = rows.where("version_to IS NOT NULL").select(*columns, F.col("version_to").alias("at"), F.lit(True).alias("ends"))

@@ -87,7 +87,7 @@ def history_events(content: DataFrame, *extra: str) -> DataFrame:
 _EVER_LIVE = "version_to IS NULL OR version_to > version_from"
 
 
-def _known_versions(versions: DataFrame, sources: DataFrame) -> DataFrame:
+def known_versions(versions: DataFrame, sources: DataFrame) -> DataFrame:
     return versions.join(sources.select("source_id", "ledger_label"), "source_id").select(
         "source_id", "ledger_label", "ledger_version", "created_on"
     )
@@ -105,7 +105,7 @@ def version_changes(content: DataFrame, sources: DataFrame, versions: DataFrame)
             F.sum("signed_amount").cast(TOTAL).alias("net_amount"),
         )
     )
-    return per_version.join(_known_versions(versions, sources), ["source_id", "ledger_version"]).select(
+    return per_version.join(known_versions(versions, sources), ["source_id", "ledger_version"]).select(
         "ledger_label", "ledger_version", "created_on", "ledger_account", "ledger_commodity", "opened", "closed", "net_amount"
     )
 
@@ -115,7 +115,7 @@ def back_dated_changes(content: DataFrame, sources: DataFrame, versions: DataFra
     events = history_events(content, "ledger_account", "ledger_commodity", "ledger_date").filter(
         F.col("ledger_date").isNotNull()
     )
-    known = _known_versions(versions, sources)
+    known = known_versions(versions, sources)
     dated = events.join(known, ["source_id", "ledger_version"]).withColumn(
         "ledger_month", F.trunc("ledger_date", "month")
     )
@@ -145,7 +145,7 @@ def balance_history_by_version(content: DataFrame, sources: DataFrame, versions:
             F.when(F.col("ledger_amount").isNull(), 0).otherwise(F.col("opened") - F.col("closed"))
         ).alias("d_amounts"),
     )
-    known = _known_versions(versions, sources)
+    known = known_versions(versions, sources)
     grid = deltas.select(*keys).distinct().join(known, "source_id")
     stacked = grid.select(
         *keys, "ledger_version", "ledger_label", "created_on", F.lit(True).alias("is_version"),

@@ -20,8 +20,10 @@ from postbook.operators import (
     consolidation,
     copies,
     diff,
+    edits,
     history,
     lifelines,
+    links,
     reports,
     snapshots,
     statement,
@@ -501,6 +503,17 @@ def posting_lifelines(spark: SparkSession, root: str) -> DataFrame:
     return lifelines.posting_lifelines(w.ledger_content, w.ledger_sources, w.ledger_versions)
 
 
+def edited_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Audit trail of edits: what each load changed in which posting."""
+    w = _wh(spark, root)
+    return edits.edited_postings(w.ledger_content, w.ledger_sources, w.ledger_versions)
+
+
+def find_transfer_links(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts of different sources that mirror each other, as candidates for the table of links."""
+    return links.find_transfer_links(_latest(_wh(spark, root)))
+
+
 def diff_consecutive_snapshots(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     inputs = snapshots.Inputs.from_warehouse(w)

@@ -31,7 +31,7 @@ from postbook.operators import (
     transfers,
     typing,
 )
-from postbook.plans import load, refresh
+from postbook.plans import load, merge, refresh
 from postbook.session import checkpoint_root, materialize, scratch_path
 from postbook.sources import journal, register
 from postbook.streaming import manifests
@@ -593,6 +593,13 @@ def compact_store(spark: SparkSession, root: str) -> DataFrame:
     return load.history_by_snapshot(compacted)
 
 
+def merge_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the second office's store into the main one; the merged history by date."""
+    main = load.new_store(spark, root, scratch_path(spark, "store"))
+    merged = merge.merge_stores(main, _wh(spark, root).branch_store(), scratch_path(spark, "merged"), scratch_path(spark, "store"))
+    return merge.dated_history(merged)
+
+
 def resume_interrupted_load(spark: SparkSession, root: str) -> DataFrame:
     """Stop a load just before it commits its last round, then run it again to completion."""
     store = load.new_store(spark, root, scratch_path(spark, "store"))

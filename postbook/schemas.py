@@ -127,6 +127,11 @@ TABLE_SCHEMAS = {
     "ledger_metadata": LEDGER_METADATA,
     "ledger_stats": LEDGER_STATS,
     "org_links": ORG_LINKS,
+    "branch_content": LEDGER_CONTENT,
+    "branch_sources": LEDGER_SOURCES,
+    "branch_versions": LEDGER_VERSIONS,
+    "branch_metadata": LEDGER_METADATA,
+    "branch_stats": LEDGER_STATS,
 }
 
 # The five tables of the versioned store.

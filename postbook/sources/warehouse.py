@@ -43,7 +43,7 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name, required=name != "ledger_stats")
+            self._cache[name] = read_table(self.spark, self.root, name, required=not name.endswith("_stats"))
         return self._cache[name]
 
     @property
@@ -91,6 +91,10 @@ class Warehouse:
             content=self.ledger_content,
         )
 
+    def branch_store(self) -> "StoreTables":
+        """The store of a second office, kept beside the main one in tables named ``branch_*``."""
+        return StoreTables(**{part: self.table(f"branch_{part}") for part in ("sources", "versions", "metadata", "stats", "content")})
+
 
 @dataclass
 class StoreTables:

@@ -33,7 +33,7 @@ from postbook.operators import (
 )
 from postbook.plans import load, merge, refresh
 from postbook.session import checkpoint_root, materialize, scratch_path
-from postbook.sources import journal, register
+from postbook.sources import journal, register, restore
 from postbook.streaming import manifests
 from postbook.sources.warehouse import Warehouse
 
@@ -155,6 +155,16 @@ def postings_as_of_time(spark: SparkSession, root: str) -> DataFrame:
     return timetravel.postings_as_of_time(w.ledger_content, w.ledger_sources, w.ledger_versions, _utc(DEFAULT_AS_OF_TIME))
 
 
+def restore_journals(spark: SparkSession, root: str) -> DataFrame:
+    """Write every source's journal again as it stood at the newest version; the lines written."""
+    w = _wh(spark, root)
+    newest = w.ledger_versions.agg(F.max("ledger_version")).first()[0] or 0
+    postings = timetravel.postings_as_of_version(w.ledger_content, w.ledger_sources, newest)
+    lines = materialize(restore.journal_lines(postings), "journal-lines")
+    restore.write_journals(lines, scratch_path(spark, "journals"))
+    return lines
+
+
 def monthly_summary_as_of_time(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return timetravel.monthly_summary_as_of_time(

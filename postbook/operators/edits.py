@@ -4,6 +4,9 @@ A load closes the row of an edited posting and opens another that differs in one
 possible pairs are taken closest lines first, and no row twice.  They are never listed: a pair is
 certain as soon as each of its rows is the other's best choice, so every pass finds each row's
 nearest counterpart, keeps the pairs that choose each other, and goes on with the rest.
+
+Tables with a row for each posting are joined by sorting both sides.  Their compressed files look small
+enough to be sent to every task, which the driver would have to hold uncompressed.
 """
 
 from __future__ import annotations
@@ -56,12 +59,17 @@ def edited_postings(
         moves = scratch.save(continuations(rows, hot_rows))
         known = known_versions(versions, sources).groupBy("source_id", "ledger_label", F.col("ledger_version").alias("at")).agg(
             F.min("created_on").alias("created_on"))
-        closed = rows.where("version_to IS NOT NULL").join(moves.select("id"), "id", "left_anti").withColumn("at", F.col("version_to"))
-        opened = rows.join(moves.select(F.col("next").alias("id")), "id", "left_anti").withColumn("at", F.col("version_from"))
-        changed = closed.withColumn("old", F.lit(True)).unionByName(opened.withColumn("old", F.lit(False)))
-        choices = _by_unchanged_fields(changed.join(known, ["source_id", "at"], "left_semi"))
-        both = choices.groupBy(*_GROUP).agg(F.min("old").alias("low"), F.max("old").alias("high")).where("low <> high")
-        choices = choices.join(both, _GROUP, "left_semi")
+        closed = rows.where("version_to IS NOT NULL").withColumn("at", F.col("version_to"))
+        opened = rows.withColumn("at", F.col("version_from"))
+        # Only versions that closed and opened rows can have edited any.
+        at = ["source_id", "at"]
+        editing = scratch.save(closed.select(*at).distinct().join(opened.select(*at).distinct(), at).join(known, at, "left_semi"))
+        closed = closed.join(editing, at, "left_semi").join(moves.select("id").hint("merge"), "id", "left_anti")
+        opened = opened.join(editing, at, "left_semi").join(moves.select(F.col("next").alias("id")).hint("merge"), "id", "left_anti")
+        choices = _by_unchanged_fields(closed.withColumn("old", F.lit(True)).unionByName(opened.withColumn("old", F.lit(False))))
+        choices = scratch.save(choices.withColumn("key", F.xxhash64(*_GROUP)))
+        both = choices.groupBy("key").agg(F.min("old").alias("low"), F.max("old").alias("high")).where("low <> high")
+        choices = scratch.save(choices.join(both.hint("merge"), "key", "left_semi").drop("key"))
 
         pairs = None
         while True:
@@ -73,7 +81,7 @@ def edited_postings(
                 break
             pairs = kept if pairs is None else pairs.unionByName(kept)
             used = kept.select(F.col("old_id").alias("id"), F.lit(True).alias("old")).union(kept.select("new_id", F.lit(False)))
-            choices = choices.drop("best").join(used, ["id", "old"], "left_anti")
+            choices = choices.drop("best").join(used.hint("merge"), ["id", "old"], "left_anti")
         return _described(kept if pairs is None else pairs, rows, known).checkpoint()
 
 
@@ -128,15 +136,20 @@ def _with_nearest(choices: DataFrame, block_lines: int) -> DataFrame:
             new["line"].alias("new_line"), new["entry"].alias("new_entry"), old["id"].alias("old_id"), new["id"].alias("new_id"), "field",
         ))
 
-    return near.join(far, [*_GROUP, "block"]).select(*choices.columns, F.least(pair("before"), pair("after")).alias("best"))
+    return near.join(far.hint("merge"), [*_GROUP, "block"]).select(*choices.columns, F.least(pair("before"), pair("after")).alias("best"))
 
 
 def _described(pairs: DataFrame, rows: DataFrame, known: DataFrame) -> DataFrame:
     """The pairs with their version and the text of the edited field before and after."""
     shown = F.create_map(*[part for field, columns in FIELDS.items() for part in (F.lit(field), F.col(columns[0]).cast("string"))])
-    old = rows.select(F.col("id").alias("old_id"), "source_id", F.col("version_to").alias("at"), shown.alias("old_values"))
-    new = rows.select(F.col("id").alias("new_id"), shown.alias("new_values"))
-    return pairs.join(old, "old_id").join(new, "new_id").join(known, ["source_id", "at"]).select(
+    ends = F.explode(F.array(F.col("old_id"), F.col("new_id"))).alias("id")
+    # Both rows of a pair are looked up in one join, so the texts are shuffled once.
+    values = pairs.select("*", ends).hint("merge").join(rows, "id").withColumn("value", shown[F.col("field")])
+    is_old = F.col("id") == F.col("old_id")
+    return values.groupBy("old_id", "new_id", "field", "old_version_from", "old_line", "old_entry", "new_line", "new_entry").agg(
+        F.max("source_id").alias("source_id"), F.max(F.when(is_old, F.col("version_to"))).alias("at"),
+        F.max(F.when(is_old, F.col("value"))).alias("old_value"), F.max(F.when(~is_old, F.col("value"))).alias("new_value"),
+    ).join(known, ["source_id", "at"]).select(
         "source_id", "ledger_label", F.col("at").alias("ledger_version"), "created_on", "field", "old_version_from", "old_line", "old_entry",
-        "new_line", "new_entry", F.col("old_values")[F.col("field")].alias("old_value"), F.col("new_values")[F.col("field")].alias("new_value"),
+        "new_line", "new_entry", "old_value", "new_value",
     )

@@ -10,6 +10,7 @@ import pytest
 from postbook.operators.edits import FIELDS, edited_postings
 from postbook.operators.links import find_transfer_links
 from postbook.schemas import CONTENT, LEDGER_CONTENT, LEDGER_SOURCES, LEDGER_VERSIONS
+from postbook.session import Scratch
 from tests.test_tracing import DAY, posting
 from tests.test_transfers import LATEST_SCHEMA
 
@@ -73,6 +74,28 @@ def test_edits_equal_comparing_all_pairs(spark, block_lines):
     assert {r.created_on for r in result if r.ledger_version == 8} == {dt.datetime(2021, 1, 8)}
 
 
+@pytest.fixture
+def saved_plans(monkeypatch):
+    """Physical plans of the intermediate tables that a job saves."""
+    plans, save = [], Scratch.save
+
+    def recording(self, df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return save(self, df, *args)
+
+    monkeypatch.setattr(Scratch, "save", recording)
+    return plans
+
+
+def test_edits_never_send_all_postings_to_every_task(spark, saved_plans):
+    rows = [row(1, 2, 1, 1, "before"), row(2, None, 1, 2, "after")]
+    sources = spark.createDataFrame([(1, "one", dt.datetime(2020, 1, 1))], LEDGER_SOURCES)
+    versions = spark.createDataFrame([(1, dt.datetime(2021, 1, v), v) for v in (1, 2)], LEDGER_VERSIONS)
+    assert edited_postings(spark.createDataFrame(rows, LEDGER_CONTENT), sources, versions).count() == 1
+    by_id = [line for plan in saved_plans for line in plan.splitlines() if "Join [id#" in line]
+    assert by_id and all("SortMergeJoin" in line for line in by_id)
+
+
 def test_no_edits_in_an_empty_history(spark):
     tables = [spark.createDataFrame([], schema) for schema in (LEDGER_CONTENT, LEDGER_SOURCES, LEDGER_VERSIONS)]
     assert edited_postings(*tables).collect() == []

@@ -127,3 +127,9 @@ def test_mirrored_accounts_equal_comparing_all_pairs(spark):
         and min(n, mirrored[b, a]) >= 3 and 10 * n >= accounts[a] and 10 * mirrored[b, a] >= accounts[b]}
     found = {tuple(r) for r in find_transfer_links(spark.createDataFrame(rows, LATEST_SCHEMA)).collect()}
     assert found == expected and ("a", "To d", "d", "From a", 9, 8, 9, 8) in found
+
+
+def test_mirrored_accounts_never_send_all_postings_to_every_task(spark, saved_plans):
+    rows = [posting(label, n, 1, DAY, "Due", f"{sign}{n}.50") for n in range(1, 5) for label, sign in (("a", ""), ("b", "-"))]
+    assert find_transfer_links(spark.createDataFrame(rows, LATEST_SCHEMA)).count() == 1
+    assert any("SortMergeJoin" in plan for plan in saved_plans) and not any("BroadcastHashJoin" in plan for plan in saved_plans)

@@ -41,3 +41,19 @@ def test_entries_of_a_split_snapshot_do_not_depend_on_the_path(spark):
     split = {(r.export_file, r.file_row): r.ledger_entry for r in number_entries(df, hot_rows=50).collect()}
     assert windowed == split
     assert windowed[("exports/l/0001/f0.csv", 1)] == 1 and windowed[("exports/l/0001/f2.csv", 399)] == 3 * 399
+
+
+def test_numbered_files_are_counted_without_sorting_postings(spark):
+    from postbook.operators.snapshots import number_entries
+
+    schema = "ledger_label string, snapshot_seq bigint, export_file string, file_row bigint"
+    whole = [("l", 1, f"exports/l/0001/f{f}.csv", r) for f in (1, 0) for r in range(1, 60)]
+    numbered = number_entries(spark.createDataFrame(whole, schema))
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "row_number" not in plan
+    assert [r.ledger_entry for r in numbered.orderBy("export_file", "file_row").collect()] == list(range(1, 119))
+    # A missing, a repeated and a shifted row number: rows are then sorted, in large snapshots too.
+    for odd in (whole[:30] + whole[31:], whole[:30] + whole[31:] + whole[:1], [(*r[:3], r[3] + 5) for r in whole]):
+        for hot_rows in (50, 1000):
+            found = number_entries(spark.createDataFrame(odd, schema), hot_rows=hot_rows).orderBy("export_file", "file_row", "ledger_entry").collect()
+            assert [r.ledger_entry for r in found] == list(range(1, len(odd) + 1))

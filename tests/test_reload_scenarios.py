@@ -1,10 +1,13 @@
 """Reloading a small ledger with edits: counts and live rows, paired and with the original set semantics."""
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
 from postbook.operators import snapshots
 from postbook.plans import load
+from postbook.session import checkpoint_root
 from postbook.sources.warehouse import Warehouse
 from tests.ledger_builder import T0, write_warehouse
 
@@ -150,3 +153,10 @@ def test_history_as_of_each_version_is_that_snapshot(spark, tmp_path):
         as_of = timetravel.postings_as_of_version(t.content, t.sources, version).select("ledger_line", *CONTENT)
         batch = snapshots.snapshot_postings(inputs).filter(F.col("snapshot_seq") == seq).select("ledger_line", *CONTENT)
         assert as_of.exceptAll(batch).count() == 0 and batch.exceptAll(as_of).count() == 0, seq
+
+
+def test_rounds_leave_no_intermediate_postings(spark, tmp_path):
+    folder = pathlib.Path(checkpoint_root(spark).removeprefix("file://"), "postbook")
+    before = set(folder.glob("*"))
+    run_case(spark, tmp_path, "H", literal=True)
+    assert {path.name.rsplit("-", 1)[0] for path in set(folder.glob("*")) - before} <= {"file-sizes"}

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postbook.operators.consolidation import content_counts
-from postbook.operators.reports import latest_ledger, null_safe_on
+from postbook.functions.text import row_hash
+from postbook.operators.reports import latest_ledger
 from postbook.operators.sequence import DEFAULT_HOT_ROWS, sequence_within
 from postbook.schemas import CONTENT
+from postbook.session import materialize, materialize_bucketed
 from postbook.sources.warehouse import StoreTables
 
 
@@ -26,9 +27,9 @@ def joined_labels(main: StoreTables, branch: StoreTables) -> DataFrame:
     """
     labels = branch.sources.select("ledger_label").distinct()
     missing = labels.join(main.sources.select("ledger_label"), "ledger_label", "left_anti")
-    ours = content_counts(latest_ledger(main.content, main.sources, main.versions)).withColumnsRenamed({"ledger_label": "main_label", "n": "main_n"})
-    theirs = content_counts(latest_ledger(branch.content, branch.sources, branch.versions).join(missing, "ledger_label", "left_semi"))
-    shared = ours.join(theirs, null_safe_on(ours, theirs, CONTENT)).groupBy("ledger_label", "main_label").agg(
+    ours = _hashed_counts(latest_ledger(main.content, main.sources, main.versions)).withColumnsRenamed({"ledger_label": "main_label", "n": "main_n"})
+    theirs = _hashed_counts(latest_ledger(branch.content, branch.sources, branch.versions).join(F.broadcast(missing), "ledger_label", "left_semi"))
+    shared = ours.join(theirs, ["h1", "h2"]).groupBy("ledger_label", "main_label").agg(
         F.sum(F.least("main_n", "n")).alias("shared"))
     best = shared.groupBy("ledger_label").agg(F.min(F.struct((-F.col("shared")).alias("less"), "main_label")).alias("best")).select(
         "ledger_label", "best.main_label", (-F.col("best.less")).alias("shared"))
@@ -41,6 +42,12 @@ def joined_labels(main: StoreTables, branch: StoreTables) -> DataFrame:
         F.col("ledger_label").alias("branch_label"), F.coalesce("main_label", "ledger_label").alias("ledger_label"), "shared")
 
 
+def _hashed_counts(latest: DataFrame) -> DataFrame:
+    """Live rows per label and CONTENT, for which two independent 64-bit hashes stand."""
+    hashes = [row_hash(CONTENT).alias("h1"), row_hash(CONTENT, "shared").alias("h2")]
+    return latest.select("ledger_label", *hashes).groupBy("ledger_label", "h1", "h2").agg(F.count("*").alias("n"))
+
+
 def merged_loads(main: StoreTables, branch: StoreTables, labels: DataFrame, top_version: int) -> DataFrame:
     """All loads of both stores in their common order, with new version ids above `top_version`.
 
@@ -72,7 +79,7 @@ def merged_history(main: DataFrame, branch: DataFrame, loads: DataFrame, hot_row
     """
     stretches = loads.groupBy("ledger_label", "store", "source_id", "stretch").agg(
         F.min("place").alias("first"), F.sort_array(F.collect_list("ledger_version")).alias("loaded"))
-    rows = main.withColumn("store", F.lit(0)).unionByName(branch.withColumn("store", F.lit(1))).join(stretches, ["store", "source_id"])
+    rows = main.withColumn("store", F.lit(0)).unionByName(branch.withColumn("store", F.lit(1))).join(F.broadcast(stretches), ["store", "source_id"])
 
     def place_of(version: str):
         """Place of the first load of the stretch that is not before `version`."""
@@ -84,8 +91,11 @@ def merged_history(main: DataFrame, branch: DataFrame, loads: DataFrame, hot_row
     steps = F.array(
         F.struct(F.col("begin").alias("place"), F.lit(1).alias("step"), F.col("ledger_entry").alias("entry")),
         F.struct(F.col("end").alias("place"), F.lit(-1).alias("step"), F.lit(None).cast("bigint").alias("entry")))
+    held = rows.withColumns({"begin": begin, "end": end}).where("begin < end").select(*posting, "ledger_entry", "begin", "end")
+    # Written by place in the journal, which all steps on equal postings share.
+    held = materialize_bucketed(held, ["ledger_label", "ledger_line"], main.count() + branch.count())
     changes = (
-        rows.withColumns({"begin": begin, "end": end}).where("begin < end").select(*posting, F.explode(steps).alias("s"))
+        held.select(*posting, F.explode(steps).alias("s"))
         .groupBy(*posting, "s.place").agg(F.sum("s.step").alias("step"), F.min("s.entry").alias("entry")).where("step <> 0")
     )
     after = F.sum("step").over(Window.partitionBy(*posting).orderBy("place"))
@@ -98,7 +108,7 @@ def merged_history(main: DataFrame, branch: DataFrame, loads: DataFrame, hot_row
     runs = copies.withColumn("closing", closing).where("opens")
     opened = loads.select("ledger_label", "place", F.col("new_version").alias("version_from"))
     closed = loads.select("ledger_label", F.col("place").alias("closing"), F.col("new_version").alias("version_to"))
-    history = runs.join(opened, ["ledger_label", "place"]).join(closed, ["ledger_label", "closing"], "left")
+    history = runs.join(F.broadcast(opened), ["ledger_label", "place"]).join(F.broadcast(closed), ["ledger_label", "closing"], "left")
     return sequence_within(
-        history, ["ledger_label", "version_from"], ["ledger_line", "entry", *CONTENT, "copy"], "ledger_entry", hot_rows=hot_rows
+        materialize(history, "merged-history"), ["ledger_label", "version_from"], ["ledger_line", "entry", *CONTENT, "copy"], "ledger_entry", hot_rows=hot_rows
     ).select("ledger_label", "version_from", "version_to", "ledger_line", "ledger_entry", *CONTENT)

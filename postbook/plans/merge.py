@@ -36,7 +36,7 @@ def merge_stores(main: LedgerStore, branch: StoreTables, base_root: str, path: s
             new = both.join(ids.drop("created_on"), ["store", "source_id", "ledger_version"])
             return new.withColumns({"source_id": F.col("new_source"), "ledger_version": F.col("new_version")}).select(*getattr(tables, name).columns)
 
-        history = merged_history(tables.content, branch.content, loads).join(sources.select("ledger_label", "source_id"), "ledger_label")
+        history = merged_history(tables.content, branch.content, loads).join(F.broadcast(sources.select("ledger_label", "source_id")), "ledger_label")
         merged = StoreTables(
             sources=sources,
             versions=ids.select(F.col("new_source").alias("source_id"), "created_on", F.col("new_version").alias("ledger_version")),
@@ -67,5 +67,5 @@ def dated_history(store: LedgerStore) -> DataFrame:
     t = store.tables()
     opened = t.versions.select(F.col("ledger_version").alias("version_from"), F.col("created_on").alias("opened_on"))
     closed = t.versions.select(F.col("ledger_version").alias("version_to"), F.col("created_on").alias("closed_on"))
-    return t.content.join(t.sources.select("source_id", "ledger_label"), "source_id").join(opened, "version_from").join(
-        closed, "version_to", "left").select("ledger_label", "opened_on", "closed_on", "ledger_line", *CONTENT)
+    return t.content.join(F.broadcast(t.sources.select("source_id", "ledger_label")), "source_id").join(F.broadcast(opened), "version_from").join(
+        F.broadcast(closed), "version_to", "left").select("ledger_label", "opened_on", "closed_on", "ledger_line", *CONTENT)

@@ -1,5 +1,7 @@
 """Register rows written as CSV files and read back are unchanged, awkward text included."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +57,16 @@ def test_plain_export_folder(spark, tmp_path):
     assert register.read_register(back, manifests).count() == 3
 
 
+def test_written_files_are_compressed_and_read_back_without_a_shuffle(spark, tmp_path):
+    # Made-up rows: one file of many equal postings.
+    rows = [("exports/a/0001/r.csv", n, "1", "2016/01/05", "p", "a", "$", "1", "true", "false", "x", "1", "") for n in range(1, 1001)]
+    table = spark.createDataFrame(rows, REGISTER_ROWS)
+    register.write_register_csv(table, str(tmp_path / "csv"))
+    file, = (tmp_path / "csv").glob("*/part-*")
+    text = "".join(line.csv_line + "\n" for line in register.register_csv_lines(table).orderBy("file_row").collect())
+    assert gzip.decompress(file.read_bytes()).decode() == text and file.stat().st_size < len(text) / 10
+
+
 def test_file_stats_count_line_feeds_and_bytes(spark):
     rows = [
         ("exports/a/0001/r.csv", 1, "1", "d", "é", "a", "$", "1", "t", "f", "x\ny", "1", None),

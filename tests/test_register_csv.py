@@ -66,6 +66,14 @@ def test_written_files_are_compressed_and_read_back_without_a_shuffle(spark, tmp
     text = "".join(line.csv_line + "\n" for line in register.register_csv_lines(table).orderBy("file_row").collect())
     assert gzip.decompress(file.read_bytes()).decode() == text and file.stat().st_size < len(text) / 10
 
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = register.read_register_csv(spark, str(tmp_path / "csv"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
 
 def test_file_stats_count_line_feeds_and_bytes(spark):
     rows = [

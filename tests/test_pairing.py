@@ -88,10 +88,11 @@ def test_pairing_matches_brute_force(spark, seed, hot_rows):
 
 
 def test_pairing_shuffles_each_side_once_a_round(spark):
+    """The first round finds its rows in buckets, so only the second one shuffles."""
     batch_rows, live_rows = make(1)
     batch = spark.createDataFrame(batch_rows, COLS.format(extra=""))
     live = spark.createDataFrame(live_rows, COLS.format(extra="version_from bigint, "))
     plan = diff.paired_changes(batch, live)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 2
+    assert plan.count("Exchange") == 1
     assert plan.count("+- Window") == 2
     assert "Join" not in plan

@@ -78,7 +78,7 @@ def test_written_files_are_compressed_and_read_back_without_a_shuffle(spark, tmp
 def test_file_stats_count_line_feeds_and_bytes(spark):
     rows = [
         ("exports/a/0001/r.csv", 1, "1", "d", "é", "a", "$", "1", "t", "f", "x\ny", "1", None),
-        ("exports/a/0001/r.csv", 2, "1", "d", "p", "a", "$", "1", "t", "f", "", "1", ""),
+        ("exports/a/0001/r.csv", 2, "1", "d", 'p "q"', "a", "$", "1", "t", "f", "", "1", ""),
     ]
     df = spark.createDataFrame(rows, REGISTER_ROWS)
     manifests = spark.createDataFrame(

@@ -96,3 +96,14 @@ def test_pairing_shuffles_each_side_once_a_round(spark):
     assert plan.count("Exchange") == 1
     assert plan.count("+- Window") == 2
     assert "Join" not in plan
+
+
+def test_only_labels_above_the_bound_are_searched_for_hot_groups(spark, monkeypatch):
+    batch_rows, live_rows = make(1)
+    batch = spark.createDataFrame(batch_rows, COLS.format(extra=""))
+    live = spark.createDataFrame(live_rows, COLS.format(extra="version_from bigint, "))
+    both, total = diff._both_sides(batch, live), len(batch_rows) + len(live_rows)
+    largest = max(sum(r[0] == label for r in batch_rows + live_rows) for label in ("x", "y"))
+    assert 3 < diff._largest_group(both, (total, 0), 3) <= largest
+    monkeypatch.delattr(diff, "row_hash")  # no posting is hashed where no label is large enough
+    assert diff._largest_group(both, (total, 0), largest) == largest < total

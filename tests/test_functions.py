@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from postbook.functions import calendar, parsing, text
+from postbook.sources.register import snapshot_folder
 
 
 def _one(spark, expr, value, typ="string"):
@@ -105,3 +106,10 @@ def test_calendar_cases(spark):
     assert r["monthname"] == "January" and r["formatteddate"] == "03. 01. 2016"
     assert r["quartal"] == "Q1" and r["yearquartal"] == "2016/Q1" and r["yearmonth"] == "2016/01"
     assert r["weekend"] == "Weekend" and r["dayofyear"] == 3 and r["calendarweek"] == 53
+
+
+def test_folder_of_an_export_file_is_cut_off_without_a_pattern(spark):
+    folders = {"exports/a/1/x.csv": "exports/a/1/", "x.csv": "", "exports/a/": "exports/a/", "exports/a\nb/1/x.csv": "exports/a\nb/1/", None: None}
+    for file, folder in folders.items():
+        assert _one(spark, lambda _: snapshot_folder("v"), file) == folder
+    assert "regexp" not in str(snapshot_folder("v")).lower()
